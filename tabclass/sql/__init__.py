@@ -1,0 +1 @@
+"""Reference SQL (DuckDB) stating what each deterministic query returns."""

@@ -1,0 +1,3 @@
+"""Reference SQL."""
+
+ALL: dict[str, str] = {}
