@@ -69,6 +69,27 @@ def forest_node_table(
     )
 
 
+def check_tree(nodes: dict, tree: int, n_features: int) -> None:
+    """Raise when a tree cannot be walked: no root, an inner node without a
+    feature, threshold or child in the tree, or a leaf without a share."""
+    if 0 not in nodes:
+        raise ValueError(f"tree {tree} has no node 0")
+    for node, row in nodes.items():
+        inner = row["feature"] is not None or row["left_child"] is not None or row["right_child"] is not None
+        if inner:
+            ok = (
+                row["feature"] is not None
+                and 0 <= row["feature"] < n_features
+                and row["threshold"] is not None
+                and row["left_child"] in nodes
+                and row["right_child"] in nodes
+            )
+            if not ok:
+                raise ValueError(f"tree {tree} node {node} is a malformed inner node")
+        elif row["fraud_share"] is None or not 0.0 <= row["fraud_share"] <= 1.0:
+            raise ValueError(f"tree {tree} leaf {node} has no fraud share in [0, 1]")
+
+
 def _tree_expr(nodes: dict, node: int, cols: list[str], depth: int = 0) -> Column:
     row = nodes[node]
     if row["feature"] is None:
@@ -83,7 +104,8 @@ def _tree_expr(nodes: dict, node: int, cols: list[str], depth: int = 0) -> Colum
 
 def forest_probability(nodes: DataFrame, model_id: str, cols: list[str] | None = None) -> Column:
     """Mean leaf fraud share over the trees of ``model_id``. The node rows are
-    the model itself (bounded by trees x 2^depth) and are read once."""
+    the model itself (bounded by trees x 2^depth) and are read once. A
+    malformed forest is refused rather than scored."""
     cols = cols or FEATURES
     rows = (
         nodes.where(F.col("model_id") == model_id)
@@ -97,6 +119,7 @@ def forest_probability(nodes: DataFrame, model_id: str, cols: list[str] | None =
         raise ValueError(f"no forest named {model_id!r}")
     total = None
     for t in sorted(trees):
+        check_tree(trees[t], t, len(cols))
         e = _tree_expr(trees[t], 0, cols)
         total = e if total is None else total + e
     return total / F.lit(float(len(trees)))
