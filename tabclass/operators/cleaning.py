@@ -66,17 +66,26 @@ def scorable_transactions(card_txns: DataFrame, cols: list[str] | None = None) -
     return dedupe_txns(selected.where(features_finite()))
 
 
-def reject_reason() -> F.Column:
-    """The first cleaning test a row fails, or 'kept'."""
+# Cleaning outcomes in the order they are tested; a row gets the first that
+# applies. Codes keep the per-transaction aggregate on fixed-width buffers.
+REASONS = ["missing_feature", "infinite_feature", "missing_label", "bad_label", "kept"]
+
+
+def reject_code() -> F.Column:
+    """Index in REASONS of the first cleaning test a row fails."""
     return (
-        F.when(~features_present(), "missing_feature")
-        .when(~features_finite(), "infinite_feature")
-        .when(~is_present(F.col(LABEL)), "missing_label")
-        .when(~F.col(LABEL).isin(0.0, 1.0), "bad_label")
-        .otherwise("kept")
+        F.when(~features_present(), 0)
+        .when(~features_finite(), 1)
+        .when(~is_present(F.col(LABEL)), 2)
+        .when(~F.col(LABEL).isin(0.0, 1.0), 3)
+        .otherwise(4)
     )
 
 
+def reject_reason() -> F.Column:
+    return F.element_at(F.array(*[F.lit(r) for r in REASONS]), reject_code() + 1)
+
+
 def clean_reject_summary(card_txns: DataFrame) -> DataFrame:
     """Rows per reason they did not reach the clean table.
 
@@ -86,8 +95,8 @@ def clean_reject_summary(card_txns: DataFrame) -> DataFrame:
     """
     per_txn = card_txns.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first(reject_reason()).alias("reason"),
-    )
+        F.min(reject_code()).alias("code"),
+    ).withColumn("reason", F.element_at(F.array(*[F.lit(r) for r in REASONS]), F.col("code") + 1))
     counted = per_txn.select(
         F.explode(
             F.array(

@@ -4,8 +4,8 @@ A report's label is typed by people ('1', ' 1 ', '1.0', 'fraud', ...). It is
 read as a number after trimming; words give null. A valid report has label 0
 or 1 and names a known transaction. The winner for a transaction is the valid
 report with the latest ``reported_ts``, ties to the larger ``feedback_id``.
-Picking it is a ``max`` over a struct, which is associative, commutative and
-idempotent, so reports can be merged in any order, in several runs, and a
+Picking it is a maximum over (reported_ts, feedback_id), which is
+associative, commutative and idempotent, so reports can be merged in any order, in several runs, and a
 rerun changes nothing.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.columns import KEY, LABEL
+from tabclass.functions.latest import latest
 from tabclass.functions.numbers import parse_number
 from tabclass.operators.cleaning import dedupe_txns
 
@@ -41,10 +42,11 @@ def valid_reports(feedback: DataFrame, known_txns: DataFrame) -> DataFrame:
 
 def report_winners(reports: DataFrame) -> DataFrame:
     """Per transaction: the winning report and the number of valid reports."""
-    return reports.groupBy(KEY).agg(
-        F.max(F.struct("reported_ts", "feedback_id", "label")).alias("w"),
+    agg = reports.groupBy(KEY).agg(
+        *latest("reported_ts", "feedback_id", ["label"]),
         F.count(F.lit(1)).alias("n_reports"),
     )
+    return agg.select(KEY, F.struct("reported_ts", "feedback_id", "label").alias("w"), "n_reports")
 
 
 def current_labels(txns: DataFrame, winners: DataFrame) -> DataFrame:

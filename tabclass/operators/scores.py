@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.columns import KEY, LABEL
+from tabclass.functions.latest import latest
 from tabclass.operators.cleaning import dedupe_txns
 
 
@@ -21,16 +22,8 @@ def score_log_latest(score_log: DataFrame, partitioned: bool = True) -> DataFram
     logged = score_log.where(F.col("score").isNotNull())
     if partitioned:
         logged = logged.repartition(KEY)
-    best = logged.groupBy(KEY, "model_id").agg(
-        F.max(F.struct("scored_ts", "score_id", "score")).alias("b")
-    )
-    return best.select(
-        F.col("b.score_id").alias("score_id"),
-        F.col(KEY),
-        F.col("model_id"),
-        F.col("b.scored_ts").alias("scored_ts"),
-        F.col("b.score").alias("score"),
-    )
+    best = logged.groupBy(KEY, "model_id").agg(*latest("scored_ts", "score_id", ["score"]))
+    return best.select("score_id", KEY, "model_id", "scored_ts", "score")
 
 
 def labelled_txns(card_txns: DataFrame, extra: list[str] | None = None) -> DataFrame:
