@@ -12,8 +12,9 @@ parameter averaging (Zinkevich et al. 2010; McMahan et al. 2017):
    ``groupBy(shard).applyInPandas`` runs sequential Adam over mini-batches of
    each shard, in an order fixed by (seed, epoch, shard).
 3. Each shard returns its state, and Spark ML's ``Summarizer`` averages the
-   states weighted by shard size, with partial aggregation on the executors.
-   Only the averaged state (3 x parameter count) reaches the driver.
+   states weighted by shard size in two levels (about sqrt(shards) groups of
+   about sqrt(shards) shards), so no task receives every state. Only the
+   averaged state (3 x parameter count) reaches the driver.
 
 With one shard this is ordinary sequential Adam. Scoring broadcasts the
 weights to an Arrow-batched pandas UDF.
@@ -230,12 +231,23 @@ def dense_net_fit(
             shard_states = sharded.groupBy("shard").applyInPandas(
                 _epoch_fn(sizes, lr, batch_size, seed, epoch, bc), EPOCH_SCHEMA
             )
-            agg = shard_states.select(
+            # Two-level weighted average: about sqrt(shards) groups, each
+            # averaging about sqrt(shards) states, then the group means. No
+            # task ever receives more than ~sqrt(shards) states.
+            groups = max(1, int(math.isqrt(shards)))
+            partial = shard_states.groupBy((F.col("shard") % groups).alias("grp")).agg(
                 Summarizer.mean(array_to_vector("state"), F.col("n").cast("double")).alias("mean"),
                 F.sum("n").alias("n"),
                 F.sum("loss_sum").alias("loss_sum"),
                 F.sum("n_correct").alias("n_correct"),
                 F.sum(F.col("steps") * F.col("n")).alias("w_steps"),
+            )
+            agg = partial.select(
+                Summarizer.mean(F.col("mean"), F.col("n").cast("double")).alias("mean"),
+                F.sum("n").alias("n"),
+                F.sum("loss_sum").alias("loss_sum"),
+                F.sum("n_correct").alias("n_correct"),
+                F.sum("w_steps").alias("w_steps"),
             ).first()
         finally:
             bc.unpersist()
