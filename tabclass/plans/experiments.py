@@ -14,12 +14,12 @@ from __future__ import annotations
 import time
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.columns import FEATURES, KEY, LABEL
-from tabclass.functions.metrics import binary_summary, confusion_aggs, full_metrics, hard_auc_of, log_loss_term
-from tabclass.models.dense_net import DenseNet, dense_net_fit, net_probability
+from tabclass.functions.metrics import confusion_aggs, full_metrics, hard_auc_of, log_loss_term
+from tabclass.models.dense_net import DenseNet, dense_net_fit, history_table, net_probability
 from tabclass.models.forest import forest_estimator
 from tabclass.models.logreg import linear_probability, logreg_estimator, pipeline_fit, positive_probability
 from tabclass.operators.cleaning import clean_transactions, dedupe_txns, features_finite
@@ -34,22 +34,25 @@ from tabclass.operators.features import (
 from tabclass.operators.sampling import is_train
 from tabclass.runtime import run_dir, write_table
 
-MODEL_COLUMNS = [KEY, *FEATURES, LABEL]
-
-RESULT_SCHEMA_COLUMNS = ["model", "metric", "n_train", "n_test", "tp", "fp", "fn", "tn", "test_error"]
-
-
-def experiment_rows(card_txns: DataFrame, key: str = KEY) -> DataFrame:
-    """The model columns of the clean table, persisted for reuse by the
-    dictionary fit, the split counts and every model."""
-    projected = card_txns.select(key, *FEATURES, LABEL)
-    return clean_transactions(projected) if key == KEY else projected
+def experiment_rows(card_txns: DataFrame) -> DataFrame:
+    """The model columns of the clean table (key, 29 features, label),
+    projected before the de-duplicating shuffle."""
+    return clean_transactions(card_txns.select(KEY, *FEATURES, LABEL))
 
 
 def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def finish(result: DataFrame, path: str, *cached: DataFrame) -> DataFrame:
+    """Write the result table, then release the cached inputs it came from
+    (the written copy no longer depends on them)."""
+    out = write_table(result, path)
+    for df in cached:
+        df.unpersist()
+    return out
+
+
 def split_counts(rows: DataFrame, key: str, train_share: float, seed: int) -> DataFrame:
     train = is_train(F.col(key), train_share, seed)
     return rows.agg(
@@ -131,7 +134,7 @@ def logistic_experiment(
     out_dir = out_dir or run_dir(spark, model_name)
     test_scores = write_table(test_scores, f"{out_dir}/test_scores")
     result = hard_auc_report(model_name, split_counts(rows, key, train_share, seed), test_scores, extra)
-    return write_table(result, f"{out_dir}/result")
+    return finish(result, f"{out_dir}/result", rows)
 
 
 def logreg_experiment(spark: SparkSession, card_txns: DataFrame, train_share: float = 0.7, seed: int = 42,
@@ -156,7 +159,7 @@ def forest_experiment(spark: SparkSession, card_txns: DataFrame, train_share: fl
     out_dir = run_dir(spark, "forest")
     test_scores = write_table(test_scores, f"{out_dir}/test_scores")
     result = hard_auc_report("forest", split_counts(rows, KEY, train_share, seed), test_scores)
-    return write_table(result, f"{out_dir}/result")
+    return finish(result, f"{out_dir}/result", rows)
 
 
 def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, train_share: float = 0.7,
@@ -183,7 +186,7 @@ def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, trai
         test_scores,
         {"n_classes": F.lit(len(labels)).cast("int")},
     )
-    return write_table(result, f"{out_dir}/result")
+    return finish(result, f"{out_dir}/result", rows)
 
 
 def train_dense_net(train_rows: DataFrame, hidden=(128, 64), lr=0.001, epochs=10, batch_size=32, seed=42,
@@ -203,8 +206,6 @@ def dense_net_experiment(spark: SparkSession, card_txns: DataFrame, train_share:
     train_mask = is_train(F.col(KEY), train_share, seed)
     net = train_dense_net(rows.where(train_mask), hidden, lr, epochs, batch_size, seed)
     out_dir = run_dir(spark, "dense_net")
-    from tabclass.models.dense_net import history_table
-
     write_table(history_table(spark, net), f"{out_dir}/history")
     test = rows.where(~train_mask)
     p = net_probability(spark, net.sizes, net.params, feature_array())
@@ -227,7 +228,7 @@ def dense_net_experiment(spark: SparkSession, card_txns: DataFrame, train_share:
             "test_error"
         ),
     )
-    return write_table(result, f"{out_dir}/result")
+    return finish(result, f"{out_dir}/result", rows)
 
 
 def _score_test_rows(spark, model: str, rows: DataFrame, labels: list[str], train_share: float, seed: int,
@@ -275,8 +276,6 @@ def compare_models(spark: SparkSession, card_txns: DataFrame, models=("logreg",
         everything = everything.unionByName(t)
     metrics = full_metrics(everything, ["model"], "y", "probability")
     timing = spark.createDataFrame(seconds, "model string, seconds double")
-    from pyspark.sql import Window
-
     ranked = metrics.join(timing, "model", "left").withColumn(
         "auc_rank", F.rank().over(Window.orderBy(F.col("ranking_auc").desc_nulls_last())).cast("int")
     )
@@ -284,7 +283,7 @@ def compare_models(spark: SparkSession, card_txns: DataFrame, models=("logreg",
         "model", F.col("n").alias("n_test"), "tp", "fp", "fn", "tn", "hard_auc", "ranking_auc", "accuracy",
         "log_loss", "seconds", "auc_rank",
     )
-    return write_table(result, f"{out_dir}/result")
+    return finish(result, f"{out_dir}/result", rows)
 
 
 def experiment_test_scores(spark: SparkSession, card_txns: DataFrame, model: str = "logreg") -> DataFrame:
@@ -299,8 +298,4 @@ def experiment_test_scores(spark: SparkSession, card_txns: DataFrame, model: str
     scores = scores.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
     scores = label_decode(scores, labels)
     out = scores.select(KEY, LABEL, "indexedLabel", "probability", "prediction", "predictedLabel")
-    return write_table(out, f"{run_dir(spark, 'experiment_test_scores')}/{model}")
-
-
-def summary_of(scored: DataFrame, keys: list[str]) -> DataFrame:
-    return binary_summary(scored, keys, "y", "probability")
+    return finish(out, f"{run_dir(spark, 'experiment_test_scores')}/{model}", rows)

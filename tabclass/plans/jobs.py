@@ -91,7 +91,7 @@ def label_index_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = experiments.persist(_dictionary_rows(spark, base_dir))
+    rows = _dictionary_rows(spark, base_dir)
     labels = features.label_dictionary(features.label_index_fit(rows))
     return features.label_encode(rows.select(KEY, LABEL), labels)
 
@@ -463,6 +463,7 @@ def forest_experiment_reference_as_run(spark, base_dir):
     ).evaluate(scored)
     counts = scored.agg(F.count(F.lit(1)).cast("long").alias("n_test")).first()["n_test"]
     n_train = train.count()
+    rows.unpersist()
     return spark.createDataFrame(
         [("forest_reference_as_run", "hard_auc", len(indexer.labels), n_train, counts, 1.0 - auc)],
         "model string, metric string, n_classes int, n_train bigint, n_test bigint, test_error double",
