@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabclass.functions.joins import join_small
+
 CLIP = 1e-7
 
 
@@ -327,8 +329,10 @@ def ranking_auc_binned(
     edges = scored.groupBy(*group).agg(
         F.array_sort(F.array_distinct(F.percentile_approx(score, probs, accuracy))).alias("edges")
     )
-    # One row of at most ``bins`` edges per group, joined on the group keys.
-    binned = scored.join(edges, group, "inner")
+    # One row of at most ``bins`` edges per group; the rows meet their edges
+    # through a broadcast (or, for very many groups, a salted join), so a
+    # group holding most rows does not land in one task.
+    binned = join_small(scored, edges, group, "inner")
     # Bin of a score: the number of edges strictly below it, found by a
     # binary search over the sorted edges in log2(bins) steps.
     binned = binned.withColumn("bin", F.lit(0))

@@ -32,12 +32,11 @@ def cast_report_labels(feedback: DataFrame) -> DataFrame:
     )
 
 
-def valid_reports(feedback: DataFrame, known_txns: DataFrame) -> DataFrame:
-    """Reports with label 0 or 1 about a transaction in ``known_txns`` (a
-    table with column ``txn_id``), each delivered report once."""
+def valid_reports(feedback: DataFrame) -> DataFrame:
+    """Reports with label 0 or 1, each delivered report once. Whether the
+    transaction is known is settled when winners meet the feed."""
     labelled = cast_report_labels(feedback).where(F.col("label").isin(0.0, 1.0))
-    distinct_reports = labelled.dropDuplicates(["feedback_id"])
-    return distinct_reports.join(known_txns.select(KEY), KEY, "left_semi")
+    return labelled.dropDuplicates(["feedback_id"])
 
 
 def report_winners(reports: DataFrame) -> DataFrame:
@@ -65,7 +64,11 @@ def current_labels(txns: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def label_feedback_merge(card_txns: DataFrame, feedback: DataFrame) -> DataFrame:
-    """The current-label table: one row per distinct transaction."""
+    """The current-label table: one row per distinct transaction.
+
+    Reports are reduced to one winner per transaction (partial aggregation
+    first, so a transaction with very many reports is collapsed map-side)
+    before they meet the feed; winners for unknown transactions find no feed
+    row and drop out of the left join from the feed."""
     txns = dedupe_txns(card_txns.select(KEY, LABEL))
-    reports = valid_reports(feedback, txns)
-    return current_labels(txns, report_winners(reports))
+    return current_labels(txns, report_winners(valid_reports(feedback)))

@@ -1,7 +1,7 @@
 """Order-insensitive comparison of a Spark result with DuckDB rows.
 
 Rows are matched after sorting on their exact columns (text, integers,
-dates) and then on doubles rounded coarsely; doubles are then compared with
+dates) and then on doubles rounded to 9 places; doubles are then compared with
 a tolerance, because the two engines may add in a different order."""
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def _key(row):
         if isinstance(v, float):
             if math.isnan(v):
                 return (1, "nan")
-            return (1, round(v, 3))
+            return (1, round(v, 9))
         if isinstance(v, tuple):
             return (2, tuple(k(x) for x in v))
         return (0, repr(v))
