@@ -16,9 +16,9 @@ Two readers are provided:
   was quarantined ('blank', 'comment', 'field_count', 'unparsable').
 
 Parsing is plain Spark SQL (split, regexp and casts), evaluated where the
-lines are. The only shuffle joins each line with its file's header mapping
-(one row per file); adaptive execution broadcasts that side when it is small
-and splits a skewed file's lines across tasks when one file is huge.
+lines are. Each line meets its file's header mapping (one row per file)
+through a broadcast of the mappings, or a salted join when there are very
+many files, so one huge file never lands in a single task.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.columns import CSV_COLUMNS, FEATURES, HEADER_COLUMNS, LABEL
+from tabclass.functions.joins import join_small
 from tabclass.functions.numbers import all_of, is_finite, is_number_token, parse_number
 
 N_HEADER_FIELDS = len(HEADER_COLUMNS)  # 31
@@ -93,7 +94,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason, the first that applies of blank, comment, field_count and
     unparsable."""
     layouts = file_layouts(lines)
-    joined = lines.join(layouts, "batch_id", "left").withColumn(
+    joined = join_small(lines, layouts, ["batch_id"], "left").withColumn(
         "has_header", F.coalesce(F.col("has_header"), F.lit(False))
     )
     expected = F.when(F.col("has_header"), F.lit(N_HEADER_FIELDS)).otherwise(F.lit(N_PLAIN_FIELDS))
