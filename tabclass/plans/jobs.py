@@ -246,8 +246,9 @@ def logreg_fit_converged(spark, base_dir):
 def save_model_rows(spark: SparkSession, rows: DataFrame, models_dir: str) -> DataFrame:
     """Write model rows into a weights table partitioned by model_id; a save
     replaces an earlier save of the same model as a whole."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("model_id").parquet(models_dir)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(
+        models_dir
+    )
     model_ids = [r["model_id"] for r in rows.select("model_id").distinct().collect()]
     table = spark.read.parquet(models_dir)
     return table.where(F.col("model_id").isin(model_ids)).select(

@@ -22,6 +22,7 @@ from tabclass.functions.metrics import (
     ranking_auc_binned,
     roc_curve,
 )
+from tabclass.functions.numbers import utc_date
 from tabclass.operators.scores import scored_pairs
 
 
@@ -78,7 +79,7 @@ def model_metrics_from_log(pairs: DataFrame) -> DataFrame:
 def daily_model_metrics(pairs: DataFrame) -> DataFrame:
     """Per scorer and UTC day of the charge: n, frauds, ranking AUC, hard AUC
     and log loss."""
-    daily = pairs.withColumn("day", F.to_date("event_ts"))
+    daily = pairs.withColumn("day", utc_date(F.col("event_ts")))
     m = full_metrics(daily, ["model_id", "day"])
     return m.select(
         "model_id", "day", "n", (F.col("tp") + F.col("fn")).cast("long").alias("n_fraud"), "ranking_auc",

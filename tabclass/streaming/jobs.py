@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabclass.columns import FEEDBACK_SCHEMA, KEY, LABEL, LINES_SCHEMA, SCORE_LOG_SCHEMA, TXN_COLUMNS, TXN_SCHEMA
+from tabclass.functions.numbers import utc_date
 from tabclass.operators.cleaning import features_finite
 from tabclass.operators.reports import cast_report_labels
 from tabclass.sources import landing
@@ -286,7 +287,7 @@ def daily_counts(scores: DataFrame, labels: DataFrame) -> DataFrame:
     pred = F.col("score") > 0.5
     return (
         scores.join(labels, KEY)
-        .groupBy("model_id", F.to_date("scored_ts").alias("day"))
+        .groupBy("model_id", utc_date(F.col("scored_ts")).alias("day"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("n"),
             F.count_if(y & pred).cast("long").alias("tp"),
