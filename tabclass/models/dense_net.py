@@ -95,10 +95,51 @@ def forward_numpy(sizes: list[int], flat: np.ndarray, x: np.ndarray) -> np.ndarr
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
+def batch_gradient_fn(sizes):
+    """A function (theta, x, y) -> (loss per row, p, flat gradient of the mean
+    loss), self-contained so that it ships to the workers by value. The loss
+    is binary cross-entropy computed from the logit."""
+    sizes = [int(s) for s in sizes]
+    n_params = sum(sizes[i] * sizes[i + 1] + sizes[i + 1] for i in range(len(sizes) - 1))
+
+    def gradient(theta, x, y):
+        import numpy as np
+
+        grad = np.zeros(n_params)
+        ws, bs, gws, gbs, pos = [], [], [], [], 0
+        for i in range(len(sizes) - 1):
+            a, b = sizes[i], sizes[i + 1]
+            ws.append(theta[pos : pos + a * b].reshape(a, b))
+            gws.append(grad[pos : pos + a * b].reshape(a, b))
+            pos += a * b
+            bs.append(theta[pos : pos + b])
+            gbs.append(grad[pos : pos + b])
+            pos += b
+        nl = len(ws)
+        acts, zs = [x], []
+        for li in range(nl):
+            z = acts[-1] @ ws[li] + bs[li]
+            zs.append(z)
+            acts.append(np.maximum(z, 0.0) if li < nl - 1 else z)
+        logit = zs[-1][:, 0]
+        p = 0.5 * (1.0 + np.tanh(0.5 * logit))
+        loss = np.maximum(logit, 0.0) - logit * y + np.log1p(np.exp(-np.abs(logit)))
+        delta = ((p - y) / len(y))[:, None]
+        for li in range(nl - 1, -1, -1):
+            gws[li][...] = acts[li].T @ delta
+            gbs[li][...] = delta.sum(axis=0)
+            if li > 0:
+                delta = (delta @ ws[li].T) * (zs[li - 1] > 0.0)
+        return loss, p, grad
+
+    return gradient
+
+
 def _epoch_fn(sizes, lr, batch_size, seed, epoch, state_bc):
     """The per-shard training step of one epoch (self-contained for workers)."""
     n_params = sum(sizes[i] * sizes[i + 1] + sizes[i + 1] for i in range(len(sizes) - 1))
     beta1, beta2, eps = ADAM_BETA1, ADAM_BETA2, ADAM_EPS
+    gradient = batch_gradient_fn(sizes)
 
     def train_shard(pdf):
         import numpy as np
@@ -114,41 +155,15 @@ def _epoch_fn(sizes, lr, batch_size, seed, epoch, state_bc):
         y = pdf["label"].to_numpy(dtype=np.float64)
         shard = int(pdf["shard"].iloc[0])
         n = len(y)
-        # Views into the flat parameter and gradient vectors, layer by layer.
-        grad = np.zeros(n_params)
-        ws, bs, gws, gbs, pos = [], [], [], [], 0
-        for i in range(len(sizes) - 1):
-            a, b = sizes[i], sizes[i + 1]
-            ws.append(theta[pos : pos + a * b].reshape(a, b))
-            gws.append(grad[pos : pos + a * b].reshape(a, b))
-            pos += a * b
-            bs.append(theta[pos : pos + b])
-            gbs.append(grad[pos : pos + b])
-            pos += b
         rng = np.random.default_rng([int(seed), int(epoch), shard])
         order = rng.permutation(n)
         loss_sum, correct, steps = 0.0, 0, 0
-        nl = len(ws)
         for start in range(0, n, batch_size):
             idx = order[start : start + batch_size]
-            xb, yb = x[idx], y[idx]
-            bn = len(idx)
-            acts, zs = [xb], []
-            for li in range(nl):
-                z = acts[-1] @ ws[li] + bs[li]
-                zs.append(z)
-                acts.append(np.maximum(z, 0.0) if li < nl - 1 else z)
-            logit = zs[-1][:, 0]
-            p = 0.5 * (1.0 + np.tanh(0.5 * logit))
-            loss = np.maximum(logit, 0.0) - logit * yb + np.log1p(np.exp(-np.abs(logit)))
+            yb = y[idx]
+            loss, p, grad = gradient(theta, x[idx], yb)
             loss_sum += float(loss.sum())
             correct += int(((p > 0.5) == (yb == 1.0)).sum())
-            delta = ((p - yb) / bn)[:, None]
-            for li in range(nl - 1, -1, -1):
-                gws[li][...] = acts[li].T @ delta
-                gbs[li][...] = delta.sum(axis=0)
-                if li > 0:
-                    delta = (delta @ ws[li].T) * (zs[li - 1] > 0.0)
             t += 1
             steps += 1
             m *= beta1
