@@ -5,3 +5,5 @@ random forest and a dense network trained across the cluster, evaluation
 metrics as grouped aggregates, CSV landing, saved-model scoring and
 Structured Streaming jobs over the same tables.
 """
+
+__version__ = "0.1.0"

@@ -43,8 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def input_key(*paths: str) -> str:
-    """A short stable name for a set of inputs, used to namespace outputs."""
-    joined = "|".join(os.path.abspath(p) if "://" not in p else p for p in paths)
+    """A short stable name for a set of inputs and this library version, used
+    to namespace outputs that later runs resume from: a new version starts
+    afresh instead of reusing results an older one wrote."""
+    from tabclass import __version__
+
+    joined = "|".join([__version__] + [os.path.abspath(p) if "://" not in p else p for p in paths])
     return hashlib.sha1(joined.encode("utf-8")).hexdigest()[:12]
 
 
