@@ -5,15 +5,15 @@ before splitting, splits by a hash of the key (independent of partitioning),
 fits a model on the training rows, scores the test rows and reports
 confusion counts and a test error. Cleaned rows are projected to the key,
 the 29 features and the label before the one de-duplicating shuffle, and
-persisted once per experiment. Scored test rows are written as a table in
-the shared folder, and the metrics are computed from that table.
+written once per experiment to the shared workspace. Scored test rows are
+written as a table in the shared folder, and the metrics are computed from
+that table.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,17 +40,16 @@ def experiment_rows(card_txns: DataFrame) -> DataFrame:
     return clean_transactions(card_txns.select(KEY, *FEATURES, LABEL))
 
 
-def persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared workspace and read it
+    back. Every later pass (dictionary, counts, each model's fit and scoring)
+    reads these files: a lost executor costs a re-read, not a recomputed
+    de-duplicating shuffle, and nothing is pinned in executor memory."""
+    return write_table(df, f"{run_dir(df.sparkSession, name)}/table")
 
 
-def finish(result: DataFrame, path: str, *cached: DataFrame) -> DataFrame:
-    """Write the result table, then release the cached inputs it came from
-    (the written copy no longer depends on them)."""
-    out = write_table(result, path)
-    for df in cached:
-        df.unpersist()
-    return out
+def finish(result: DataFrame, path: str) -> DataFrame:
+    return write_table(result, path)
 
 
 def split_counts(rows: DataFrame, key: str, train_share: float, seed: int) -> DataFrame:
@@ -115,7 +114,7 @@ def logistic_experiment(
     rows whose features are finite; every test row is then scored with the
     fitted coefficients as a column expression (an infinite feature gives a
     probability of 0 or 1, an undefined one predicts genuine)."""
-    rows = persist(rows)
+    rows = materialize(rows)
     labels = label_dictionary(label_index_fit(rows))
     train_mask = is_train(F.col(key), train_share, seed)
     fit_rows = rows.where(train_mask & features_finite())
@@ -134,7 +133,7 @@ def logistic_experiment(
     out_dir = out_dir or run_dir(spark, model_name)
     test_scores = write_table(test_scores, f"{out_dir}/test_scores")
     result = hard_auc_report(model_name, split_counts(rows, key, train_share, seed), test_scores, extra)
-    return finish(result, f"{out_dir}/result", rows)
+    return finish(result, f"{out_dir}/result")
 
 
 def logreg_experiment(spark: SparkSession, card_txns: DataFrame, train_share: float = 0.7, seed: int = 42,
@@ -147,7 +146,7 @@ def logreg_experiment(spark: SparkSession, card_txns: DataFrame, train_share: fl
 def forest_experiment(spark: SparkSession, card_txns: DataFrame, train_share: float = 0.7, seed: int = 42,
                       num_trees: int = 10, max_depth: int = 5) -> DataFrame:
     """The same flow with a forest of ten Gini trees of depth five."""
-    rows = persist(experiment_rows(card_txns))
+    rows = materialize(experiment_rows(card_txns))
     labels = label_dictionary(label_index_fit(rows))
     est = forest_estimator(num_trees, max_depth, seed)
     _, scored = _fit_and_score_pipeline(rows, labels, est, KEY, train_share, seed)
@@ -159,7 +158,7 @@ def forest_experiment(spark: SparkSession, card_txns: DataFrame, train_share: fl
     out_dir = run_dir(spark, "forest")
     test_scores = write_table(test_scores, f"{out_dir}/test_scores")
     result = hard_auc_report("forest", split_counts(rows, KEY, train_share, seed), test_scores)
-    return finish(result, f"{out_dir}/result", rows)
+    return finish(result, f"{out_dir}/result")
 
 
 def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, train_share: float = 0.7,
@@ -169,7 +168,7 @@ def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, trai
     evaluator does."""
     projected = card_txns.select(KEY, *FEATURES, LABEL)
     kept = projected.where(features_finite() & F.col(LABEL).isNotNull() & ~F.isnan(LABEL))
-    rows = persist(dedupe_txns(kept))
+    rows = materialize(dedupe_txns(kept))
     labels = label_dictionary(label_index_fit(rows))
     est = forest_estimator(num_trees, max_depth, seed)
     _, scored = _fit_and_score_pipeline(rows, labels, est, KEY, train_share, seed)
@@ -186,7 +185,7 @@ def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, trai
         test_scores,
         {"n_classes": F.lit(len(labels)).cast("int")},
     )
-    return finish(result, f"{out_dir}/result", rows)
+    return finish(result, f"{out_dir}/result")
 
 
 def train_dense_net(train_rows: DataFrame, hidden=(128, 64), lr=0.001, epochs=10, batch_size=32, seed=42,
@@ -202,7 +201,7 @@ def dense_net_experiment(spark: SparkSession, card_txns: DataFrame, train_share:
     """Clean, split 80/20, train the network across the cluster, and report
     test loss and one minus accuracy. The per-epoch history and the scored
     test rows are written beside the result."""
-    rows = persist(experiment_rows(card_txns))
+    rows = materialize(experiment_rows(card_txns))
     train_mask = is_train(F.col(KEY), train_share, seed)
     net = train_dense_net(rows.where(train_mask), hidden, lr, epochs, batch_size, seed)
     out_dir = run_dir(spark, "dense_net")
@@ -228,7 +227,7 @@ def dense_net_experiment(spark: SparkSession, card_txns: DataFrame, train_share:
             "test_error"
         ),
     )
-    return finish(result, f"{out_dir}/result", rows)
+    return finish(result, f"{out_dir}/result")
 
 
 def _score_test_rows(spark, model: str, rows: DataFrame, labels: list[str], train_share: float, seed: int,
@@ -261,7 +260,7 @@ def compare_models(spark: SparkSession, card_txns: DataFrame, models=("logreg",
     """Every model on one shared split, compared on the same test rows: counts,
     hard AUC, ranking AUC, accuracy, log loss, seconds of fit and score, and
     rank by ranking AUC."""
-    rows = persist(experiment_rows(card_txns))
+    rows = materialize(experiment_rows(card_txns))
     labels = label_dictionary(label_index_fit(rows))
     out_dir = run_dir(spark, "compare_models")
     scored_tables, seconds = [], []
@@ -283,14 +282,14 @@ def compare_models(spark: SparkSession, card_txns: DataFrame, models=("logreg",
         "model", F.col("n").alias("n_test"), "tp", "fp", "fn", "tn", "hard_auc", "ranking_auc", "accuracy",
         "log_loss", "seconds", "auc_rank",
     )
-    return finish(result, f"{out_dir}/result", rows)
+    return finish(result, f"{out_dir}/result")
 
 
 def experiment_test_scores(spark: SparkSession, card_txns: DataFrame, model: str = "logreg") -> DataFrame:
     """The scored held-out rows of an experiment: Class, indexedLabel,
     probability of Class 1, prediction and predictedLabel."""
     share = 0.8 if model == "dense_net" else 0.7
-    rows = persist(experiment_rows(card_txns))
+    rows = materialize(experiment_rows(card_txns))
     labels = label_dictionary(label_index_fit(rows))
     scores = _score_test_rows(spark, model, rows, labels, share, 42, {})
     scores = scores.withColumnRenamed("y", LABEL)
@@ -298,4 +297,4 @@ def experiment_test_scores(spark: SparkSession, card_txns: DataFrame, model: str
     scores = scores.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
     scores = label_decode(scores, labels)
     out = scores.select(KEY, LABEL, "indexedLabel", "probability", "prediction", "predictedLabel")
-    return finish(out, f"{run_dir(spark, 'experiment_test_scores')}/{model}", rows)
+    return finish(out, f"{run_dir(spark, 'experiment_test_scores')}/{model}")

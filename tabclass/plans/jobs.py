@@ -217,7 +217,7 @@ def relabelled_logreg_experiment(spark, base_dir, train_share: float = 0.7, seed
         .where(F.col("label").isin(0.0, 1.0))
         .withColumn("_relabelled", ~F.col("label").eqNullSafe(F.col(LABEL)))
     )
-    rows = experiments.persist(rows)
+    rows = experiments.materialize(rows)
     n_relabelled = rows.agg(F.count_if("_relabelled").cast("long").alias("n")).first()["n"]
     model_rows = rows.select(KEY, *FEATURES, F.col("label").alias(LABEL))
     result = experiments.logistic_experiment(
@@ -453,7 +453,7 @@ def forest_experiment_reference_as_run(spark, base_dir):
     scan = _written_scan(spark, base_dir)
     # Infinite values pass the null drop but make every Spark ML fit fail;
     # they are dropped here so the job runs to the end.
-    rows = experiments.persist(cleaning.drop_missing(scan, CSV_COLUMNS).where(cleaning.features_finite()))
+    rows = experiments.materialize(cleaning.drop_missing(scan, CSV_COLUMNS).where(cleaning.features_finite()))
     indexer = StringIndexer(inputCol=LABEL, outputCol="indexedLabel", stringOrderType="frequencyDesc").fit(rows)
     assembled = feature_vector_assembler().transform(indexer.transform(rows))
     train, test = assembled.randomSplit([0.7, 0.3])
@@ -464,7 +464,6 @@ def forest_experiment_reference_as_run(spark, base_dir):
     ).evaluate(scored)
     counts = scored.agg(F.count(F.lit(1)).cast("long").alias("n_test")).first()["n_test"]
     n_train = train.count()
-    rows.unpersist()
     return spark.createDataFrame(
         [("forest_reference_as_run", "hard_auc", len(indexer.labels), n_train, counts, 1.0 - auc)],
         "model string, metric string, n_classes int, n_train bigint, n_test bigint, test_error double",

@@ -22,7 +22,7 @@ from tabclass.models.logreg import logreg_estimator, pipeline_fit, positive_prob
 from tabclass.operators import cleaning
 from tabclass.operators.features import feature_array, label_dictionary, label_index_fit
 from tabclass.operators.sampling import is_train
-from tabclass.plans.experiments import persist, train_dense_net
+from tabclass.plans.experiments import materialize, train_dense_net
 from tabclass.runtime import table_exists
 
 RESULT_COLUMNS = [
@@ -90,11 +90,9 @@ def run_spec_experiments(spark: SparkSession, run_specs: DataFrame, card_txns: D
             continue
         binary = bool(spec["binary_only"])
         if binary not in cache:
-            cache[binary] = persist(_rows_for(card_txns, binary))
+            cache[binary] = materialize(_rows_for(card_txns, binary))
         row = run_one(spark, spec, cache[binary])
         row.drop("run_id").write.mode("overwrite").parquet(f"{results_dir}/run_id={int(spec['run_id'])}")
-    for df in cache.values():
-        df.unpersist()
     out = spark.read.parquet(results_dir)
     return out.select(*[F.col(c) for c in RESULT_COLUMNS]).withColumn("run_id", F.col("run_id").cast("long"))
 
