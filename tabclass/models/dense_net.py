@@ -1,8 +1,8 @@
 """A dense feed-forward network trained across the cluster.
 
 The network is n_in -> hidden ReLU layers -> 1 sigmoid, trained on binary
-cross-entropy with Adam and mini-batches, as a single-machine Keras script
-would. Training rows never leave the executors; this uses local training with
+cross-entropy with Adam and mini-batches, as it would be trained on one
+machine. Training rows never leave the executors; this uses local training with
 parameter averaging (Zinkevich et al. 2010; McMahan et al. 2017):
 
 1. Each row gets a shard from a hash of its key; the shard count follows the

@@ -164,8 +164,8 @@ def forest_experiment(spark: SparkSession, card_txns: DataFrame, train_share: fl
 def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, train_share: float = 0.7,
                                  seed: int = 42, num_trees: int = 10, max_depth: int = 5) -> DataFrame:
     """The forest job without a label filter: every distinct numeric label is
-    a class, and any index above 0 counts as positive, as the reference
-    evaluator does."""
+    a class, and any index above 0 counts as positive, as a binary
+    evaluator over label indices counts it."""
     projected = card_txns.select(KEY, *FEATURES, LABEL)
     kept = projected.where(features_finite() & F.col(LABEL).isNotNull() & ~F.isnan(LABEL))
     rows = materialize(dedupe_txns(kept))

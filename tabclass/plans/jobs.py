@@ -427,7 +427,7 @@ def landing_logreg_experiment(spark, base_dir, train_share: float = 0.7, seed: i
 
 
 def _positional_training_rows(spark, base_dir) -> DataFrame:
-    """The headerless positional read, cleaned as the reference job does:
+    """The headerless positional read with the plain cleaning:
     rows with a null or NaN value dropped, labels 0 and 1 kept."""
     scan = _written_scan(spark, base_dir)
     return cleaning.filter_binary_label(cleaning.drop_missing(scan, CSV_COLUMNS))
@@ -445,8 +445,8 @@ def csv_logreg_experiment(spark, base_dir, train_share: float = 0.7, seed: int =
     return experiments.logistic_experiment(spark, rows, "logreg_csv", "line_id", train_share, seed, 10)
 
 
-def forest_experiment_reference_as_run(spark, base_dir):
-    """The forest job as first published: positional read (so header files
+def forest_experiment_unseeded_positional(spark, base_dir):
+    """The forest job in its original form: positional read (so header files
     shift by one column), no label filter, unseeded random split and forest,
     label indexed by frequency, and the AUC of the hard predictions in which
     every index above 0 counts as positive."""
@@ -465,7 +465,7 @@ def forest_experiment_reference_as_run(spark, base_dir):
     counts = scored.agg(F.count(F.lit(1)).cast("long").alias("n_test")).first()["n_test"]
     n_train = train.count()
     return spark.createDataFrame(
-        [("forest_reference_as_run", "hard_auc", len(indexer.labels), n_train, counts, 1.0 - auc)],
+        [("forest_unseeded_positional", "hard_auc", len(indexer.labels), n_train, counts, 1.0 - auc)],
         "model string, metric string, n_classes int, n_train bigint, n_test bigint, test_error double",
     )
 
