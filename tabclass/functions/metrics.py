@@ -355,7 +355,9 @@ def ranking_auc_binned(
     out = cells.groupBy(*group).agg(
         F.sum("pos").cast("long").alias("n_pos"),
         F.sum("neg").cast("long").alias("n_neg"),
-        F.sum(F.col("pos") * F.col("below").cast("double") + 0.5 * F.col("pos") * F.col("neg").cast("double")).alias("_won"),
+        F.sum(
+            F.col("pos") * F.col("below").cast("double") + 0.5 * F.col("pos") * F.col("neg").cast("double")
+        ).alias("_won"),
     )
     return out.select(
         *keys,
@@ -365,7 +367,9 @@ def ranking_auc_binned(
     )
 
 
-def full_metrics(df: DataFrame, keys=None, label: str = "y", score: str = "score", threshold: float = 0.5) -> DataFrame:
+def full_metrics(
+    df: DataFrame, keys=None, label: str = "y", score: str = "score", threshold: float = 0.5
+) -> DataFrame:
     """binary_summary joined with the exact ranking AUC, one row per group."""
     keys = _keys(keys)
     if not keys:

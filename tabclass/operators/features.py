@@ -71,7 +71,9 @@ def label_encode(df: DataFrame, labels: list[str], label: str = LABEL, out: str
     return df.withColumn(out, F.when(pos > 0, (pos - 1).cast("double")))
 
 
-def label_decode(df: DataFrame, labels: list[str], index_col: str = "prediction", out: str = "predictedLabel") -> DataFrame:
+def label_decode(
+    df: DataFrame, labels: list[str], index_col: str = "prediction", out: str = "predictedLabel"
+) -> DataFrame:
     """Add ``out``: the dictionary's text at index ``index_col``."""
     arr = F.array(*[F.lit(s) for s in labels])
     idx = F.col(index_col).cast("int")

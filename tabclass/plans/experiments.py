@@ -64,7 +64,9 @@ def with_unit_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1))
 
 
-def hard_auc_report(model: str, counts: DataFrame, scored: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def hard_auc_report(
+    model: str, counts: DataFrame, scored: DataFrame, extra: dict[str, Column] | None = None
+) -> DataFrame:
     """One result row: model, metric 'hard_auc', n_train, n_test, tp, fp, fn,
     tn and test_error = 1 - hard AUC (null when a class is absent)."""
     y = F.col("y")

@@ -78,7 +78,9 @@ def run_one(spark: SparkSession, spec: dict, rows: DataFrame) -> DataFrame:
     )
 
 
-def run_spec_experiments(spark: SparkSession, run_specs: DataFrame, card_txns: DataFrame, results_dir: str) -> DataFrame:
+def run_spec_experiments(
+    spark: SparkSession, run_specs: DataFrame, card_txns: DataFrame, results_dir: str
+) -> DataFrame:
     """Run every spec not yet in ``results_dir``; return the results table."""
     done: set[int] = set()
     if table_exists(spark, results_dir) or _has_parts(spark, results_dir):

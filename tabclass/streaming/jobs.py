@@ -69,7 +69,8 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     best = None
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        committed = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        if name.startswith("v=") and committed:
             if best is None or name > best:
                 best = name
     return f"{table_dir}/{best}" if best else None
@@ -278,7 +279,8 @@ def daily_confusion(
     drain(q)
     out = read_current(spark, f"{table_dir}/daily")
     if out is None:
-        return daily_counts(spark.createDataFrame([], "txn_id bigint, model_id string, scored_ts timestamp, score double"), labels)
+        empty = spark.createDataFrame([], "txn_id bigint, model_id string, scored_ts timestamp, score double")
+        return daily_counts(empty, labels)
     return out
 
 
