@@ -9,8 +9,9 @@ parameter averaging (Zinkevich et al. 2010; McMahan et al. 2017):
    row count so that one shard fits a Python worker. The sharded table is
    hash-partitioned by shard and checkpointed once into the shared folder.
 2. Each epoch broadcasts the weights, both Adam moments and the step count.
-   ``groupBy(shard).applyInPandas`` runs sequential Adam over mini-batches of
-   each shard, in an order fixed by (seed, epoch, shard).
+   ``mapInPandas`` over the shard-partitioned table runs sequential Adam over
+   mini-batches of each shard, in an order fixed by (seed, epoch, shard); the
+   training rows are read where they lie and never shuffled again.
 3. Each shard returns its state, and Spark ML's ``Summarizer`` averages the
    states weighted by shard size in two levels (about sqrt(shards) groups of
    about sqrt(shards) shards), so no task receives every state. Only the
@@ -186,7 +187,19 @@ def _epoch_fn(sizes, lr, batch_size, seed, epoch, state_bc):
             }
         )
 
-    return train_shard
+    def train_partition(batches):
+        """All rows of a partition (one or a few whole shards, as the table
+        was hash-partitioned by shard); each shard trains on its own rows."""
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        for _, shard_rows in rows.groupby("shard", sort=True):
+            yield train_shard(shard_rows)
+
+    return train_partition
 
 
 EPOCH_SCHEMA = T.StructType(
@@ -243,9 +256,9 @@ def dense_net_fit(
     for epoch in range(1, epochs + 1):
         bc = sc.broadcast(state)
         try:
-            shard_states = sharded.groupBy("shard").applyInPandas(
-                _epoch_fn(sizes, lr, batch_size, seed, epoch, bc), EPOCH_SCHEMA
-            )
+            # The table is already partitioned by shard, so the epoch reads it
+            # in place: no shuffle of training rows.
+            shard_states = sharded.mapInPandas(_epoch_fn(sizes, lr, batch_size, seed, epoch, bc), EPOCH_SCHEMA)
             # Two-level weighted average: about sqrt(shards) groups, each
             # averaging about sqrt(shards) states, then the group means. No
             # task ever receives more than ~sqrt(shards) states.
