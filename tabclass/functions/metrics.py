@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabclass.functions.joins import join_small
+from tabclass.runtime import run_dir, write_table
 
 CLIP = 1e-7
 
@@ -285,7 +286,9 @@ def roc_curve(df: DataFrame, keys=None, label: str = "y", score: str = "score")
         ]
     )
     curve = _ranged_levels(levels, keys).mapInPandas(_roc_fn(len(keys)), schema)
-    curve = curve.persist()
+    # Written once: the level rows and the per-partition totals below must
+    # come from the same pass, and the curve has one row per distinct score.
+    curve = write_table(curve, f"{run_dir(df.sparkSession, 'roc_curve')}/levels")
     totals = curve.where("is_total").select(*keys, "part", F.col("s").alias("lo"), "ge_pos", "ge_neg")
     above = Window.partitionBy(*keys).orderBy(F.col("lo").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
