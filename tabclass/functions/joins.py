@@ -3,17 +3,19 @@
 When one key of the large side holds a large share of its rows (one scorer,
 one merchant, one delivered file), a shuffle join on that key sends the
 share to one task. The small side is therefore materialised once and
-counted: under a row bound it is broadcast, so the large side is not
+counted (it is written once, so the count and the join read the same
+rows): under a row bound it is broadcast, so the large side is not
 shuffled at all; above it, both sides are salted so every key is spread over
 ``buckets`` tasks, the small side being repeated ``buckets`` times.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabclass.runtime import run_dir, write_table
+
 BROADCAST_MAX_ROWS = 200_000
 SALT_BUCKETS = 64
 
@@ -26,7 +28,7 @@ def join_small(
     max_rows: int = BROADCAST_MAX_ROWS,
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = write_table(small, f"{run_dir(small.sparkSession, 'join_small')}/table")
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), keys, how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)).cast("int")
