@@ -434,8 +434,8 @@ def _positional_training_rows(spark, base_dir) -> DataFrame:
 
 
 def _written_scan(spark, base_dir) -> DataFrame:
-    """The positional scan, written once. Filtering the written table keeps
-    the optimizer from copying the 30 parse expressions into each filter."""
+    """The positional scan, written once, so the cleaning, the split counts
+    and the fit all read the same parsed rows without parsing again."""
     scan = landing.positional_scan(_lines(spark, base_dir))
     return write_table(scan, f"{run_dir(spark, 'positional_scan')}/scan")
 

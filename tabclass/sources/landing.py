@@ -59,15 +59,27 @@ def positional_scan(lines: DataFrame) -> DataFrame:
     toks = lines.where(~is_blank(F.col("line"))).select(
         "line_id", F.array(*_field_tokens(fields, N_PLAIN_FIELDS, r" \r")).alias("_tok")
     )
-    return toks.select(
-        "line_id",
-        *[
-            F.when(t != "", parse_number(t)).alias(name)
-            for t, name in ((F.element_at(F.col("_tok"), i + 1), name) for i, name in enumerate(CSV_COLUMNS))
+    return parsed_rows(
+        toks,
+        [F.col("line_id")]
+        + [
+            F.when(F.col("_tok")[i] != "", parse_number(F.col("_tok")[i])).alias(name)
+            for i, name in enumerate(CSV_COLUMNS)
         ],
     )
 
 
+def parsed_rows(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """``df.select(cols)`` emitted as one generated row per input row.
+
+    A filter on a generated column cannot be pushed below the generator, so
+    later filters on the parsed values (null, NaN, finite, label) run on the
+    parsed rows instead of being rewritten into copies of the thirty parse
+    expressions each, which would multiply the generated code.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file from its line 1: has_header, and for header files the
     1-based field position of each of Time, V1..V28, Amount, Class."""
@@ -133,15 +145,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         tok = F.element_at(F.col("_ord"), k + 1)
         return F.when((F.col("status") == "parsed") & (tok != ""), parse_number(tok)).cast("double")
 
-    return classified.select(
-        "line_id",
-        "batch_id",
-        "line_no",
-        "line",
-        "has_header",
-        "expected_fields",
-        "status",
-        *[value(k).alias(name) for k, name in enumerate(HEADER_COLUMNS)],
+    keep = ["line_id", "batch_id", "line_no", "line", "has_header", "expected_fields", "status"]
+    return parsed_rows(
+        classified,
+        [F.col(c) for c in keep] + [value(k).alias(name) for k, name in enumerate(HEADER_COLUMNS)],
     )
 
 
