@@ -209,11 +209,16 @@ def experiment_test_scores(spark, base_dir, model: str = "logreg"):
 
 def relabelled_logreg_experiment(spark, base_dir, train_share: float = 0.7, seed: int = 42):
     """The logistic experiment on labels corrected by later fraud reports."""
-    txns = read_card_txns(spark, base_dir)
-    current = reports.label_feedback_merge(txns, read_table(spark, base_dir, "label_feedback"))
-    feats = cleaning.dedupe_txns(txns.select(KEY, *FEATURES, LABEL).where(cleaning.features_finite()))
+    # One de-duplicating shuffle of the feed; reports are reduced to one
+    # winner per transaction before they meet it.
+    feats = cleaning.dedupe_txns(
+        read_card_txns(spark, base_dir).select(KEY, *FEATURES, LABEL).where(cleaning.features_finite())
+    )
+    winners = reports.report_winners(reports.valid_reports(read_table(spark, base_dir, "label_feedback")))
+    current = F.when(F.col("w").isNotNull(), F.col("w.label")).otherwise(F.col(LABEL))
     rows = (
-        feats.join(current.select(KEY, "label"), KEY)
+        feats.join(winners.select(KEY, "w"), KEY, "left")
+        .withColumn("label", current)
         .where(F.col("label").isin(0.0, 1.0))
         .withColumn("_relabelled", ~F.col("label").eqNullSafe(F.col(LABEL)))
     )
