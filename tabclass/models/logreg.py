@@ -45,9 +45,11 @@ def pipeline_fit(train: DataFrame, labels: list[str], estimator) -> PipelineMode
 
 
 def positive_probability(labels: list[str], positive: str = "1.0", col: str = "probability") -> Column:
-    """Probability of the positive label, read from its dictionary slot."""
-    slot = labels.index(positive)
-    return vector_to_array(F.col(col))[slot]
+    """Probability of the positive label, read from its dictionary slot; 0
+    when the dictionary has no positive label (no fraud was ever seen)."""
+    if positive not in labels:
+        return F.lit(0.0)
+    return vector_to_array(F.col(col))[labels.index(positive)]
 
 
 def fit_logreg(train: DataFrame, max_iter: int = 10, label: str = LABEL) -> LogisticRegressionModel:

@@ -119,14 +119,19 @@ def logistic_experiment(
     rows = materialize(rows)
     labels = label_dictionary(label_index_fit(rows))
     train_mask = is_train(F.col(key), train_share, seed)
-    fit_rows = rows.where(train_mask & features_finite())
-    fitted = pipeline_fit(fit_rows, labels, logreg_estimator(max_iter))
-    lr_model = fitted.stages[-1]
-    coefs = list(lr_model.coefficients)
-    intercept = float(lr_model.intercept)
-    if labels.index("1.0") != 1:
-        coefs, intercept = [-c for c in coefs], -intercept
-    p = linear_probability(intercept, coefs)
+    if "1.0" in labels and len(labels) > 1:
+        fit_rows = rows.where(train_mask & features_finite())
+        fitted = pipeline_fit(fit_rows, labels, logreg_estimator(max_iter))
+        lr_model = fitted.stages[-1]
+        coefs = list(lr_model.coefficients)
+        intercept = float(lr_model.intercept)
+        if labels.index("1.0") != 1:
+            coefs, intercept = [-c for c in coefs], -intercept
+        p = linear_probability(intercept, coefs)
+    else:
+        # A single class: every row belongs to it, so the fraud probability
+        # is 1 when that class is fraud and 0 otherwise.
+        p = F.lit(1.0 if labels == ["1.0"] else 0.0)
     test_scores = rows.where(~train_mask).select(
         F.col(key), F.col(LABEL).alias("y"), p.alias("probability")
     ).withColumn(
