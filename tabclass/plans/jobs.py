@@ -53,22 +53,30 @@ def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows per reason they miss the clean table (repeat, missing or infinite feature, missing
+    or bad label, kept)."""
     return cleaning.clean_reject_summary(read_card_txns(spark, base_dir))
 
 
 def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows with no null or NaN among the 29 features and the label; infinities and repeats
+    stay."""
     return cleaning.drop_missing(read_card_txns(spark, base_dir))
 
 
 def filter_binary_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows whose label is exactly 0 or 1; repeats stay."""
     return cleaning.filter_binary_label(read_card_txns(spark, base_dir))
 
 
 def cast_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud-report labels as numbers: trimmed text read as a decimal or scientific number, else
+    null."""
     return reports.cast_report_labels(read_table(spark, base_dir, "label_feedback"))
 
 
 def training_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per clean transaction with its 29-feature array and its label."""
     clean = cleaning.clean_transactions(read_card_txns(spark, base_dir).select(KEY, *FEATURES, LABEL))
     return features.training_matrix(clean)
 
@@ -82,15 +90,18 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _dictionary_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transaction once, with no null or NaN among features and label."""
     txns = read_card_txns(spark, base_dir).select(KEY, *FEATURES, LABEL)
     return cleaning.dedupe_txns(cleaning.drop_missing(txns))
 
 
 def label_index_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The label dictionary: every label value ranked by descending row count, ties by text."""
     return features.label_index_fit(_dictionary_rows(spark, base_dir))
 
 
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transaction's label replaced by its index in the fitted dictionary."""
     rows = _dictionary_rows(spark, base_dir)
     labels = features.label_dictionary(features.label_index_fit(rows))
     return features.label_encode(rows.select(KEY, LABEL), labels)
@@ -108,6 +119,7 @@ def label_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, base_dir: str, train_share: float = 0.7, seed: int = 42) -> DataFrame:
+    """The subset, train or test, of each clean transaction, from its key and the seed alone."""
     clean = cleaning.clean_transactions(read_card_txns(spark, base_dir).select(KEY, *FEATURES, LABEL))
     return sampling.with_subset(clean.select(KEY), KEY, train_share, seed)
 
@@ -127,56 +139,69 @@ def label_feedback_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, base_dir: str, extra=None) -> DataFrame:
+    """Current score of each (transaction, scorer) with the feed's 0/1 label."""
     return scores.scored_pairs(
         read_table(spark, base_dir, "score_log"), read_card_txns(spark, base_dir), extra
     )
 
 
 def score_log_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current (latest non-null) score of each transaction under each scorer."""
     return scores.score_log_latest(read_table(spark, base_dir, "score_log"))
 
 
 def hard_auc(spark, base_dir):
+    """Confusion counts and ROC area of the 0/1 predictions (score > 0.5) per scorer."""
     return monitoring.hard_auc(_pairs(spark, base_dir))
 
 
 def ranking_auc(spark, base_dir):
+    """Exact ROC area of the scores per scorer, ties counting half."""
     return monitoring.ranking_auc_by_model(_pairs(spark, base_dir))
 
 
 def ranking_auc_binned(spark, base_dir):
+    """ROC area per scorer from about a thousand quantile thresholds, in one aggregation."""
     return monitoring.ranking_auc_binned_by_model(_pairs(spark, base_dir))
 
 
 def binary_accuracy(spark, base_dir):
+    """Share of pairs whose thresholded score matches the label, per scorer."""
     return monitoring.accuracy_by_model(_pairs(spark, base_dir))
 
 
 def binary_cross_entropy(spark, base_dir):
+    """Mean log loss of the scores per scorer."""
     return monitoring.log_loss_by_model(_pairs(spark, base_dir))
 
 
 def holdout_error(spark, base_dir):
+    """One minus hard AUC and one minus accuracy per scorer."""
     return monitoring.holdout_error(_pairs(spark, base_dir))
 
 
 def confusion_counts(spark, base_dir):
+    """Confusion counts, precision and recall per scorer at thresholds 0.1 to 0.9."""
     return monitoring.confusion_counts(_pairs(spark, base_dir))
 
 
 def roc_curve(spark, base_dir):
+    """True and false positive rates per scorer at every distinct score."""
     return monitoring.roc_by_model(_pairs(spark, base_dir))
 
 
 def model_metrics_from_log(spark, base_dir):
+    """Every metric per scorer side by side, ranked by ranking AUC."""
     return monitoring.model_metrics_from_log(_pairs(spark, base_dir))
 
 
 def daily_model_metrics(spark, base_dir):
+    """Per scorer and UTC day of the charge: counts, ranking AUC, hard AUC and log loss."""
     return monitoring.daily_model_metrics(_pairs(spark, base_dir, ["event_ts"]))
 
 
 def merchant_capture_rates(spark, base_dir):
+    """Per scorer and merchant: frauds caught and genuine charges flagged."""
     return monitoring.merchant_capture_rates(_pairs(spark, base_dir, ["merchant_id"]))
 
 
@@ -184,26 +209,32 @@ def merchant_capture_rates(spark, base_dir):
 
 
 def logreg_experiment(spark, base_dir):
+    """Logistic regression, ten iterations, 70/30 split: one minus the hard-prediction AUC."""
     return experiments.logreg_experiment(spark, read_card_txns(spark, base_dir))
 
 
 def forest_experiment(spark, base_dir):
+    """Ten-tree forest of depth five, 70/30 split: one minus the hard-prediction AUC."""
     return experiments.forest_experiment(spark, read_card_txns(spark, base_dir))
 
 
 def forest_experiment_all_labels(spark, base_dir):
+    """The forest over every numeric label as a class, any index above 0 positive."""
     return experiments.forest_experiment_all_labels(spark, read_card_txns(spark, base_dir))
 
 
 def dense_net_experiment(spark, base_dir):
+    """The 29-128-64-1 network trained across the cluster, 80/20 split: test loss and error."""
     return experiments.dense_net_experiment(spark, read_card_txns(spark, base_dir))
 
 
 def compare_models(spark, base_dir):
+    """The three models on one shared 80/20 split, with the same held-out metrics and run time."""
     return experiments.compare_models(spark, read_card_txns(spark, base_dir))
 
 
 def experiment_test_scores(spark, base_dir, model: str = "logreg"):
+    """The scored held-out rows of one experiment (model: logreg, forest or dense_net)."""
     return experiments.experiment_test_scores(spark, read_card_txns(spark, base_dir), model)
 
 
@@ -235,15 +266,18 @@ def relabelled_logreg_experiment(spark, base_dir, train_share: float = 0.7, seed
 
 
 def _clean_rows(spark, base_dir):
+    """The clean table projected to the key, the 29 features and the label."""
     return cleaning.clean_transactions(read_card_txns(spark, base_dir).select(KEY, *FEATURES, LABEL))
 
 
 def logreg_fit(spark, base_dir, max_iter: int = 10):
+    """Coefficients of the ten-iteration logistic regression on all clean rows."""
     model = fit_logreg(_clean_rows(spark, base_dir), max_iter)
     return coefficient_rows(spark, model.intercept, list(model.coefficients))
 
 
 def logreg_fit_converged(spark, base_dir):
+    """Maximum-likelihood logistic coefficients on all clean rows."""
     intercept, weights = fit_logreg_converged(_clean_rows(spark, base_dir))
     return coefficient_rows(spark, intercept, weights)
 
@@ -262,6 +296,7 @@ def save_model_rows(spark: SparkSession, rows: DataFrame, models_dir: str) -> Da
 
 
 def logreg_train_save(spark, base_dir, model_id: str = "lr-trained"):
+    """Fit the logistic model on all clean rows and save it in the weights layout."""
     model = fit_logreg(_clean_rows(spark, base_dir), 10)
     rows = weight_rows(spark, model_id, model.intercept, list(model.coefficients))
     models_dir = f"{job_dir(spark, 'saved_models', input_key(base_dir))}/model_weights"
@@ -284,6 +319,7 @@ def score_pending_transactions(spark, base_dir):
 
 
 def forest_fit(spark, base_dir, num_trees: int = 10, max_depth: int = 5, seed: int = 42):
+    """Fit the ten-tree forest on all clean rows and return it in the node layout."""
     clean = _clean_rows(spark, base_dir)
     assembled = feature_vector_assembler().transform(clean.select(*FEATURES, F.col(LABEL).alias("label")))
     est = forest_estimator(num_trees, max_depth, seed, label_col="label")
@@ -294,6 +330,7 @@ def forest_fit(spark, base_dir, num_trees: int = 10, max_depth: int = 5, seed: i
 
 
 def _fit_net_on_clean(spark, base_dir, epochs=10):
+    """Train the network on all clean rows."""
     clean = _clean_rows(spark, base_dir)
     return dense_net_fit(features.training_matrix(clean), epochs=epochs)
 
@@ -307,6 +344,7 @@ def dense_net_fit_job(spark, base_dir, model_id: str = "dense-net-trained"):
 
 
 def dense_net_weights(spark, base_dir, model_id: str = "dense-net-trained"):
+    """Train the network on all clean rows and return its saved weights."""
     net = _fit_net_on_clean(spark, base_dir)
     models_dir = f"{job_dir(spark, 'saved_models', input_key(base_dir))}/model_weights"
     return save_model_rows(spark, net_weight_rows(spark, model_id, net), models_dir)
@@ -316,23 +354,27 @@ def dense_net_weights(spark, base_dir, model_id: str = "dense-net-trained"):
 
 
 def _scorable(spark, base_dir, extra=None):
+    """Each transaction once with finite features, label not looked at."""
     cols = [KEY, *(extra or []), *FEATURES]
     return cleaning.scorable_transactions(read_card_txns(spark, base_dir), cols)
 
 
 def logreg_score_saved(spark, base_dir, model_id: str = "lr-2026-02"):
+    """Fraud probability and prediction of every scorable transaction under a saved linear model."""
     p = saved.logreg_probability_saved(read_table(spark, base_dir, "model_weights"), model_id)
     out = saved.scored(_scorable(spark, base_dir), p)
     return write_table(out, f"{run_dir(spark, 'logreg_score_saved')}/scored")
 
 
 def dense_net_score_saved(spark, base_dir, model_id: str = "nn-2026-02"):
+    """Fraud probability and prediction of every scorable transaction under the saved network."""
     p = saved.net_probability_saved(read_table(spark, base_dir, "model_weights"), model_id)
     out = saved.scored(_scorable(spark, base_dir), p)
     return write_table(out, f"{run_dir(spark, 'dense_net_score_saved')}/scored")
 
 
 def forest_score_saved(spark, base_dir, model_id: str = "rf-2026-02"):
+    """Fraud probability and prediction of every scorable transaction under the saved forest."""
     p = saved.forest_probability_saved(read_table(spark, base_dir, "forest_nodes"), model_id)
     out = saved.scored(_scorable(spark, base_dir), p)
     return write_table(out, f"{run_dir(spark, 'forest_score_saved')}/scored")
@@ -364,6 +406,7 @@ def score_all_saved_models(spark, base_dir):
 
 
 def saved_model_validate(spark, base_dir):
+    """Whether each saved model is complete and well formed, with the first problem found."""
     return saved.saved_model_validate(
         read_table(spark, base_dir, "model_weights"), read_table(spark, base_dir, "forest_nodes")
     )
@@ -373,10 +416,12 @@ def saved_model_validate(spark, base_dir):
 
 
 def _lines(spark, base_dir):
+    """The delivered CSV lines."""
     return read_table(spark, base_dir, "txn_lines")
 
 
 def landing_positional_scan(spark, base_dir):
+    """Every non-blank delivered line bound by position to the 30-double schema."""
     return landing.positional_scan(_lines(spark, base_dir))
 
 
@@ -397,22 +442,26 @@ def append_new_rows(spark: SparkSession, df: DataFrame, path: str, key: str) ->
 
 
 def landing_parse(spark, base_dir):
+    """Typed rows of the lines that parse, appended to a table once per line."""
     parsed, _ = landing.split_classified(_classified(spark, base_dir))
     path = f"{job_dir(spark, 'landing', input_key(base_dir))}/parsed"
     return append_new_rows(spark, parsed, path, "line_id")
 
 
 def landing_quarantine(spark, base_dir):
+    """Lines that yield no row, with the reason, appended to their own table."""
     _, quarantined = landing.split_classified(_classified(spark, base_dir))
     path = f"{job_dir(spark, 'landing', input_key(base_dir))}/quarantine"
     return append_new_rows(spark, quarantined, path, "line_id")
 
 
 def landing_batch_layout(spark, base_dir):
+    """Per delivered file: header, expected field count and line outcomes."""
     return landing.landing_batch_layout(_lines(spark, base_dir))
 
 
 def landing_clean(spark, base_dir):
+    """Parsed rows with finite features and label 0 or 1, written as a table."""
     parsed, quarantined = landing.split_classified(_classified(spark, base_dir))
     out_dir = run_dir(spark, "landing_clean")
     write_table(quarantined, f"{out_dir}/quarantine")
@@ -446,6 +495,7 @@ def _written_scan(spark, base_dir) -> DataFrame:
 
 
 def csv_logreg_experiment(spark, base_dir, train_share: float = 0.7, seed: int = 42):
+    """The logistic experiment on the positional read of every delivered line."""
     rows = _positional_training_rows(spark, base_dir).select("line_id", *FEATURES, LABEL)
     return experiments.logistic_experiment(spark, rows, "logreg_csv", "line_id", train_share, seed, 10)
 
