@@ -24,8 +24,9 @@ from tabclass.sources.tables import read_card_txns
 
 @pytest.fixture(scope="module")
 def clean(spark, sf001):
-    rows = cleaning.clean_transactions(read_card_txns(spark, sf001).select(KEY, *FEATURES, LABEL))
-    return rows.cache()
+    rows = cleaning.clean_transactions(read_card_txns(spark, sf001).select(KEY, *FEATURES, LABEL)).cache()
+    yield rows
+    rows.unpersist()
 
 
 def test_saved_logistic_weights_reproduce_the_model(spark, clean):

@@ -52,6 +52,7 @@ def test_label_stage_refuses_unseen_labels(spark):
 
 
 def test_preparation_pushes_the_label_filter_and_stays_in_the_jvm(spark, sf001):
+    spark.catalog.clearCache()  # a cached copy of the same rows would hide the scan
     before = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
