@@ -31,3 +31,24 @@ def test_clean_ingest_drops_redeliveries_across_batches_and_restarts(spark):
     spark.createDataFrame(third, TXN_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "c0002"))
     out = streams.clean_ingest(spark, os.path.join(src, "c*"), sink, ck)  # a restart
     assert sorted(r.txn_id for r in out.collect()) == [1, 2, 5, 6]
+
+
+def test_label_merge_keeps_the_newest_report_whatever_the_arrival_order(spark):
+    from tabclass.columns import FEEDBACK_SCHEMA
+
+    base = tempfile.mkdtemp(prefix="stream-merge-")
+    src, table, ck = (os.path.join(base, p) for p in ("in", "labels", "ck"))
+    feed = spark.createDataFrame([txn(1, 0.0, 1), txn(2, 0.0, 2), txn(3, None, 3)], TXN_SCHEMA)
+    t = dt.datetime(2026, 3, 5, 12, 0)
+    # Made-up fraud reports for the test.
+    newer = [(10, 1, t + dt.timedelta(days=2), " 1 ", "chargeback", None), (11, 3, t, "fraud", "analyst", None)]
+    older = [(12, 1, t, "0", "analyst", None), (10, 1, t + dt.timedelta(days=2), " 1 ", "chargeback", None),
+             (13, 9, t, "1", "analyst", None)]
+    spark.createDataFrame(newer, FEEDBACK_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "c0000"))
+    streams.label_merge(spark, os.path.join(src, "c*"), feed, table, ck)
+    spark.createDataFrame(older, FEEDBACK_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "c0001"))
+    rows = {r.txn_id: r for r in streams.label_merge(spark, os.path.join(src, "c*"), feed, table, ck).collect()}
+    assert set(rows) == {1, 2, 3}  # the report on unknown transaction 9 is ignored
+    assert rows[1].label == 1.0 and rows[1].feedback_id == 10 and rows[1].n_reports == 2
+    assert rows[2].label_source == "feed" and rows[2].n_reports == 0
+    assert rows[3].label is None and rows[3].label_source == "feed"  # 'fraud' is not a number
