@@ -9,11 +9,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabclass.llm.language_id import fit_languages, predict_languages
+from tabclass.llm.licenses import scan_licenses
 from tabclass.llm.line_dedup import dedup_lines
 from tabclass.llm.near_dup import near_duplicates
 from tabclass.llm.packing import place_pieces, tokenize_pieces
+from tabclass.llm.pieces import encode_documents
 from tabclass.llm.pseudonyms import replace_personal_values
 from tabclass.llm.quality import fit_quality, judge_quality
+from tabclass.llm.top_k import nearest_vectors
+from tabclass.llm.url_filter import apply_rules, fit_addresses, judge_addresses
 from tabclass.sources.tables import read_table
 
 # Anyone who may undo or link pseudonyms must know this; give your own.
@@ -54,3 +59,30 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict for each document, by a model of its labelled ones."""
     docs = read_table(spark, base_dir, "documents")
     return judge_quality(docs, fit_quality(docs, read_table(spark, base_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The predicted language of each document, learned from labelled ones."""
+    docs = read_table(spark, base_dir, "documents")
+    return predict_languages(docs, fit_languages(docs))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return nearest_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    judged = apply_rules(read_table(spark, base_dir, "pages"))
+    return judge_addresses(judged, fit_addresses(judged))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Token ids of each document, and whether they decode to its text."""
+    return encode_documents(read_table(spark, base_dir, "documents"), model_file or tokenizer_path("piece_bpe_32k.model"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return scan_licenses(read_table(spark, base_dir, "documents"))

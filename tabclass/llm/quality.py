@@ -33,6 +33,7 @@ BUCKET_BITS = 13
 GRAM_BYTES = 4
 SHARE_SCALE = 100.0  # shares of a text are small numbers; the penalty expects values near 1
 SAMPLE_ROWS = 6_000
+FIT_PARTS = 8  # the sample is small however many parts the corpus has
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -101,7 +102,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     width = 2 << BUCKET_BITS
     vector = F.udf(lambda at, shares: Vectors.sparse(width, at, shares), VectorUDT())
     rows = texts.mapInArrow(_training_rows, "label double, fold long, at array<int>, shares array<double>")
-    rows = rows.select("label", "fold", vector("at", "shares").alias("features")).persist()
+    rows = rows.repartition(FIT_PARTS).select("label", "fold", vector("at", "shares").alias("features")).persist()
     try:
         kinds = {(r.fold == 0, r.label) for r in rows.groupBy("fold", "label").count().collect()}
         if len(kinds) < 4:
