@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabclass.llm import textbytes as tb
+from tabclass.llm.word_memory import WordMemory
 from tabclass.runtime import run_dir, write_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
 ROUNDS = 12
-CACHED_WORDS = 1_000_000
 TRAILING = ".,!?;:%$*&#"
 # Byte-level tokenizers spell bytes that are no printable character as letters from code point 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -44,39 +44,39 @@ class WordEncoder:
 
     For byte-level merge tokenizers that drop white space, set letters apart from
     punctuation and ignore case, a text's ids are those of its words in turn. Each word is
-    encoded once and remembered, up to a bound. Punctuation after a letter is
+    encoded once and remembered for a while. Punctuation after a letter is
     looked up by itself, except apostrophes, which may belong to the letters."""
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {"": b""}
+        self.memory = WordMemory()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
         # Special tokens are told by their exact case.
         split = [(t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
+        self.memory.start_batch()
         parts = {}
-        for word in set().union(*split) - self.known.keys():
+        for word in self.memory.missing(set().union(*split)):
             core = word.rstrip(TRAILING)
             parts[word] = (core, word[len(core) :]) if core[-1:].lower().isalpha() else (word, "")
-        self._learn([w for w in {p for pair in parts.values() for p in pair} if w not in self.known])
+        self._learn(self.memory.missing({p for pair in parts.values() for p in pair}))
+        known = self.memory.known
         for word, (core, tail) in parts.items():
-            self.known[word] = self.known[core] + self.known[tail]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            known[word] = known[core] + known[tail]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Words of lower-case letters go straight to the
         merge table; for all others the tokenizer normalises and splits first."""
-        other, tokenize = [], self.tokenizer.model.tokenize
+        other, tokenize, known = [], self.tokenizer.model.tokenize, self.memory.known
         for word in words:
             if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
                 spelled = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-                self.known[word] = array("I", [t.id for t in tokenize(spelled)]).tobytes()
+                known[word] = array("I", [t.id for t in tokenize(spelled)]).tobytes()
             else:
                 other.append(word)
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+            known[word] = array("I", found.ids).tobytes()
 
 
 _encoders: dict[str, WordEncoder] = {}

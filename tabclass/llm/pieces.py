@@ -22,11 +22,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from tabclass.llm import textbytes as tb
+from tabclass.llm.word_memory import WordMemory
 
 SPACE = "▁"
-BATCH_BYTES = 4_000_000  # searching the whole vocabulary pays off over many words
-CACHED_WORDS = 1_000_000
-WORDS_AT_ONCE = 60_000
+BATCH_BYTES = 3_000_000  # searching the whole vocabulary pays off over many words
+WORDS_AT_ONCE = 30_000
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 
 
@@ -64,7 +64,7 @@ class Vocabulary:
 class PieceEncoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.v = vocabulary
-        self.known: dict[str, bytes] = {}
+        self.memory = WordMemory()
         self.agreed: dict[int, bool] = {}
         chars = sorted({c for t in vocabulary.ids for c in t})
         self.code = np.zeros(0x110000, np.int32)  # characters of no piece are 0
@@ -181,17 +181,16 @@ class PieceEncoder:
                 else:
                     ids += [v.bytes[b] for b in reversed(chr(points[at - 1]).encode("utf-8", "surrogatepass"))]
                 at = origin[at]
-            self.known[word] = array("i", ids[::-1]).tobytes()
+            self.memory.known[word] = array("i", ids[::-1]).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; a space is put before a text that is not empty."""
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
+        self.memory.start_batch()
+        new = self.memory.missing(set().union(*split))
         for i in range(0, len(new), WORDS_AT_ONCE):
             self._learn(new[i : i + WORDS_AT_ONCE])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.memory.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding put before it."""

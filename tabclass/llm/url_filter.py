@@ -90,8 +90,8 @@ def fit_addresses(judged: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AddressM
     errors = np.r_[0, np.cumsum(good[order])] + np.r_[0, np.cumsum(~good[order])][-1] - np.r_[0, np.cumsum(~good[order])]
     best = int(errors.argmin())
     edges = np.r_[-np.inf, margin[order], np.inf]
-    middle = (edges[best] + edges[best + 1]) / 2
-    return AddressModel(contexts, float(middle) if np.isfinite(middle) else 0.0)
+    # Of the thresholds between two margins, the one nearest to equal likelihood.
+    return AddressModel(contexts, float(np.clip(0.0, np.nextafter(edges[best], np.inf), edges[best + 1])))
 
 
 def judge_addresses(judged: DataFrame, model: AddressModel | None) -> DataFrame:
