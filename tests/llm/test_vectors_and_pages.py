@@ -45,7 +45,7 @@ def test_address_rules_and_model(spark):
     got = {r.page_id: r for r in judged.collect()}
     for i, (_, host, path, rule, verdict) in enumerate(urls):
         assert (got[i].host, got[i].path, got[i].rule, got[i].verdict) == (host, path, rule, verdict)
-    out = {r.page_id: r.verdict for r in judge_addresses(judged, fit_addresses(judged)).collect()}
+    out = {r.page_id: r.verdict for r in judge_addresses(judged, fit_addresses(judged.where(f"page_id >= {len(urls)}"))).collect()}
     n = len(urls) + len(made)
     assert len(out) == n + 2 and (out[n], out[n + 1], out[6]) == ("allow", "block", "block")
     assert fit_addresses(judged.limit(0)) is None
