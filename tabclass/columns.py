@@ -45,7 +45,6 @@ TXN_SCHEMA = T.StructType(
 # The declared schema of a headerless delivery: 30 doubles, read by position.
 CSV_SCHEMA = T.StructType([T.StructField(c, T.DoubleType()) for c in CSV_COLUMNS])
 
-LANDING_COLUMNS: list[str] = ["line_id", "batch_id", "line_no", "Time", *CSV_COLUMNS]
 
 SCORE_LOG_SCHEMA = T.StructType(
     [

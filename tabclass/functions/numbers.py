@@ -54,18 +54,6 @@ def all_of(conds: list[Column]) -> Column:
     return out
 
 
-def any_of(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
-def strip_spaces(c: Column) -> Column:
-    """Remove leading and trailing spaces only (not other white space)."""
-    return F.regexp_replace(c, r"^ +| +$", "")
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -214,10 +214,6 @@ EPOCH_SCHEMA = T.StructType(
 )
 
 
-def shard_count(n_rows: int, max_rows_per_shard: int = 250_000, min_shards: int = 4) -> int:
-    return max(int(min_shards), int(math.ceil(n_rows / max_rows_per_shard)))
-
-
 def dense_net_fit(
     matrix: DataFrame,
     hidden=(128, 64),
@@ -226,27 +222,25 @@ def dense_net_fit(
     batch_size: int = 32,
     seed: int = 42,
     key: str = "txn_id",
-    max_rows_per_shard: int = 250_000,
-    min_shards: int = 4,
+    shards: int = 4,
 ) -> DenseNet:
     """Train on ``matrix`` (key, features array<double>, label) and return the
     averaged network with one history row per epoch (epoch, n_rows, loss,
-    accuracy)."""
+    accuracy). ``shards`` is the number of workers that train side by side; each
+    holds its share of the rows, so choose more of them for larger tables."""
     spark = matrix.sparkSession
     shared_dir(spark)
-    first = matrix.select(F.size("features").alias("k")).first()
-    if first is None:
-        raise ValueError("no training rows")
-    sizes = layer_sizes(first["k"], hidden)
-    n_rows = matrix.count()
-    shards = shard_count(n_rows, max_rows_per_shard, min_shards)
     sharded = matrix.select(
         F.col(key).alias("key"),
         "features",
         F.col("label").cast("double").alias("label"),
         F.pmod(F.xxhash64(F.col(key), F.lit(int(seed))), F.lit(shards)).cast("int").alias("shard"),
-    ).repartition(shards, "shard")
-    sharded = sharded.checkpoint(eager=True)
+    )
+    sharded = sharded.repartitionById(shards, "shard").checkpoint(eager=True)
+    first = sharded.select(F.size("features").alias("k")).first()
+    if first is None:
+        raise ValueError("no training rows")
+    sizes = layer_sizes(first["k"], hidden)
 
     n_params = param_count(sizes)
     theta = glorot_init(sizes, seed)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,11 @@ def logreg_estimator(max_iter: int = 10, label_col: str = "indexedLabel") -> Log
 
 
 def pipeline_fit(train: DataFrame, labels: list[str], estimator) -> PipelineModel:
-    """Encode the label, assemble the features and fit ``estimator``, as one
-    unit. ``labels`` is the dictionary fitted before the split."""
-    stages = [label_indexer(labels), feature_vector_assembler(), estimator]
+    """Encode the label, assemble the features, fit ``estimator`` and decode its
+    prediction to ``predictedLabel``, as one unit. ``labels`` is the dictionary
+    fitted before the split."""
+    decode = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels)
+    stages = [label_indexer(labels), feature_vector_assembler(), estimator, decode]
     return Pipeline(stages=stages).fit(train)
 
 

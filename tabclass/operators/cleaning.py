@@ -82,10 +82,6 @@ def reject_code() -> F.Column:
     )
 
 
-def reject_reason() -> F.Column:
-    return F.element_at(F.array(*[F.lit(r) for r in REASONS]), reject_code() + 1)
-
-
 def clean_reject_summary(card_txns: DataFrame) -> DataFrame:
     """Rows per reason they did not reach the clean table.
 

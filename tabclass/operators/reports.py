@@ -23,7 +23,7 @@ from tabclass.operators.cleaning import dedupe_txns
 def cast_report_labels(feedback: DataFrame) -> DataFrame:
     """(feedback_id, txn_id, reported_ts, label): label_text trimmed of white
     space and read as a decimal or scientific number, else null."""
-    text = F.trim(F.col("label_text"))
+    text = F.regexp_replace("label_text", r"(?U)^\s+|\s+$", "")
     return feedback.select(
         "feedback_id",
         KEY,

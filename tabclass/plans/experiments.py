@@ -122,7 +122,7 @@ def logistic_experiment(
     if "1.0" in labels and len(labels) > 1:
         fit_rows = rows.where(train_mask & features_finite())
         fitted = pipeline_fit(fit_rows, labels, logreg_estimator(max_iter))
-        lr_model = fitted.stages[-1]
+        lr_model = fitted.stages[-2]
         coefs = list(lr_model.coefficients)
         intercept = float(lr_model.intercept)
         if labels.index("1.0") != 1:

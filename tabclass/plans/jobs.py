@@ -8,6 +8,8 @@ named by ``spark.checkpoint.dir``, and the written copy is returned.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
@@ -29,7 +31,7 @@ from tabclass.models.logreg import (
 from tabclass.operators import cleaning, features, reports, sampling, scores
 from tabclass.operators.features import feature_vector_assembler
 from tabclass.plans import experiments, monitoring
-from tabclass.runtime import input_key, job_dir, run_dir, table_exists, write_table
+from tabclass.runtime import commit_part, committed_parts, input_key, job_dir, run_dir, write_table
 from tabclass.sources import landing
 from tabclass.sources.tables import read_card_txns, read_table
 
@@ -289,7 +291,8 @@ def save_model_rows(spark: SparkSession, rows: DataFrame, models_dir: str) -> Da
         models_dir
     )
     model_ids = [r["model_id"] for r in rows.select("model_id").distinct().collect()]
-    table = spark.read.parquet(models_dir)
+    # A declared schema keeps names such as 0012 text.
+    table = spark.read.schema("layer int, unit int, input int, weight double, model_id string").parquet(models_dir)
     return table.where(F.col("model_id").isin(model_ids)).select(
         "model_id", "layer", "unit", "input", "weight"
     )
@@ -401,7 +404,8 @@ def score_all_saved_models(spark, base_dir):
             ])
         ).alias("m"),
     ).select(KEY, "y", "m.model_id", "m.score")
-    m = full_metrics(long, ["model_id"])
+    # Written once: the metrics read the scores several times.
+    m = full_metrics(write_table(long, f"{run_dir(spark, 'score_all_saved_models')}/scores"), ["model_id"])
     return m.select("model_id", "n", "tp", "fp", "fn", "tn", "hard_auc", "ranking_auc", "accuracy", "log_loss")
 
 
@@ -433,12 +437,12 @@ def _classified(spark, base_dir) -> DataFrame:
 
 def append_new_rows(spark: SparkSession, df: DataFrame, path: str, key: str) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at
-    ``path``; rerunning after a stop therefore adds no row twice."""
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(key)
-        df = df.join(existing, key, "left_anti")
-    df.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    ``path``, as one part that counts only once it is whole; rerunning after a
+    stop therefore neither adds a row twice nor loses one."""
+    if committed_parts(spark, path, "run"):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(key), key, "left_anti").select(*df.columns)
+    commit_part(df, path, "run", uuid.uuid4().hex)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def landing_parse(spark, base_dir):

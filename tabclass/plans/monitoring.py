@@ -98,7 +98,3 @@ def merchant_capture_rates(pairs: DataFrame) -> DataFrame:
         F.count_if(~y & flagged).cast("long").alias("false_alarms"),
     )
     return agg.withColumn("capture_rate", F.try_divide(F.col("caught").cast("double"), F.col("n_fraud")))
-
-
-def pairs_of(score_log: DataFrame, card_txns: DataFrame, extra=None) -> DataFrame:
-    return scored_pairs(score_log, card_txns, extra)

@@ -23,12 +23,16 @@ from tabclass.operators import cleaning
 from tabclass.operators.features import feature_array, label_dictionary, label_index_fit
 from tabclass.operators.sampling import is_train
 from tabclass.plans.experiments import materialize, train_dense_net
-from tabclass.runtime import table_exists
+from tabclass.runtime import commit_part, committed_parts
 
 RESULT_COLUMNS = [
     "run_id", "model", "n_train", "n_test", "tp", "fp", "fn", "tn", "hard_auc", "ranking_auc", "accuracy",
     "log_loss",
 ]
+RESULT_SCHEMA = (
+    "model string, n_train long, n_test long, tp long, fp long, fn long, tn long, hard_auc double, "
+    "ranking_auc double, accuracy double, log_loss double, run_id long"
+)
 
 
 def _rows_for(card_txns: DataFrame, binary_only: bool) -> DataFrame:
@@ -65,7 +69,7 @@ def run_one(spark: SparkSession, spec: dict, rows: DataFrame) -> DataFrame:
         fitted = pipeline_fit(train, labels, est)
         test = fitted.transform(test)
         p = positive_probability(labels) if "1.0" in labels else F.lit(0.0)
-    scored = test.where(F.col(LABEL).isin(0.0, 1.0)).select(F.col(LABEL).alias("y"), p.alias("score"))
+    scored = materialize(test.where(F.col(LABEL).isin(0.0, 1.0)).select(F.col(LABEL).alias("y"), p.alias("score")))
     metrics = full_metrics(scored)
     counts = rows.agg(F.count_if(train_mask).cast("long").alias("n_train")).withColumn("_one", F.lit(1))
     row = metrics.withColumn("_one", F.lit(1)).join(counts, "_one")
@@ -82,9 +86,7 @@ def run_spec_experiments(
     spark: SparkSession, run_specs: DataFrame, card_txns: DataFrame, results_dir: str
 ) -> DataFrame:
     """Run every spec not yet in ``results_dir``; return the results table."""
-    done: set[int] = set()
-    if table_exists(spark, results_dir) or _has_parts(spark, results_dir):
-        done = {int(r["run_id"]) for r in spark.read.parquet(results_dir).select("run_id").collect()}
+    done = {int(run_id) for run_id in committed_parts(spark, results_dir, "run_id")}
     specs = [r.asDict() for r in run_specs.orderBy("requested_ts", "run_id").collect()]
     cache: dict[bool, DataFrame] = {}
     for spec in specs:
@@ -94,15 +96,5 @@ def run_spec_experiments(
         if binary not in cache:
             cache[binary] = materialize(_rows_for(card_txns, binary))
         row = run_one(spark, spec, cache[binary])
-        row.drop("run_id").write.mode("overwrite").parquet(f"{results_dir}/run_id={int(spec['run_id'])}")
-    out = spark.read.parquet(results_dir)
-    return out.select(*[F.col(c) for c in RESULT_COLUMNS]).withColumn("run_id", F.col("run_id").cast("long"))
-
-
-def _has_parts(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(s.getPath().getName().startswith("run_id=") for s in fs.listStatus(p))
+        commit_part(row.select(*RESULT_COLUMNS[1:]), results_dir, "run_id", str(int(spec["run_id"])))
+    return spark.read.schema(RESULT_SCHEMA).parquet(results_dir).select(*RESULT_COLUMNS)

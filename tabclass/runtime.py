@@ -34,9 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     if spark.sparkContext.master.startswith("local"):
         # A single-machine session: its own disk is the shared disk.
         folder = tempfile.mkdtemp(prefix="tabclass-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
-        return folder
+        return os.path.dirname(spark.sparkContext.getCheckpointDir())
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
@@ -73,14 +72,27 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def committed_parts(spark: SparkSession, table: str, column: str) -> list[str]:
+    """Values of ``column`` for which ``table`` has a finished part."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (never a local one)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(n.partition("=")[2] for n in names if n.startswith(f"{column}="))
+
+
+def commit_part(df: DataFrame, table: str, column: str, value: str) -> None:
+    """Add ``df`` to ``table`` as the part ``column=value``. It is written under
+    a name that readers skip and then renamed, so a stopped write leaves nothing
+    that counts, whether or not the cluster writes success markers."""
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    unfinished, part = f"{table}/_writing-{uuid.uuid4().hex}", f"{table}/{column}={value}"
+    df.write.parquet(unfinished)
+    path = jvm.org.apache.hadoop.fs.Path(unfinished)
+    if not path.getFileSystem(conf).rename(path, jvm.org.apache.hadoop.fs.Path(part)):
+        raise RuntimeError(f"could not finish {part}")
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()

@@ -10,9 +10,11 @@ is exactly-once under restarts:
   per micro-batch id (``v=<batch id>``); a replayed batch rewrites the same
   version, and readers take the newest committed one.
 
-Redelivered transactions are dropped with ``dropDuplicatesWithinWatermark``
-on ``txn_id``; copies of a transaction are identical, so the state for a key
-only has to live until the copies have arrived, which the watermark bounds.
+Redelivered transactions are dropped by ``txn_id`` against all earlier ones,
+without a watermark: however late a row is, it is kept or counted, and results do
+not depend on where micro-batches end. The keys are state; on large feeds set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which
+keeps them on disk.
 ``drain`` runs a query with ``availableNow`` so it processes what has arrived
 and stops; running it again resumes from the checkpoint.
 """
@@ -27,16 +29,17 @@ from tabclass.columns import FEEDBACK_SCHEMA, KEY, LABEL, LINES_SCHEMA, SCORE_LO
 from tabclass.functions.numbers import utc_date
 from tabclass.operators.cleaning import features_finite
 from tabclass.operators.reports import cast_report_labels
+from tabclass.runtime import committed_parts
 from tabclass.sources import landing
 
-REDELIVERY_WINDOW = "3 days"
+FILES_PER_BATCH = 1_000
 LATE_CLOSE = "2 hours"
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
 
@@ -49,7 +52,7 @@ def drain(query: StreamingQuery) -> None:
 
 def deduped_txns(stream: DataFrame) -> DataFrame:
     """Each txn_id once across micro-batches and restarts."""
-    return stream.withWatermark("ingest_ts", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark([KEY])
+    return stream.dropDuplicates([KEY])
 
 
 # ------------------------------------------------------- versioned tables
@@ -88,8 +91,10 @@ def write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
 def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
     """New version = previous rows whose key is not updated + the updates."""
     prev = _previous(spark, table_dir, batch_id)
+    updates = updates.persist()
     merged = updates if prev is None else prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     write_version(merged, table_dir, batch_id)
+    updates.unpersist()
 
 
 def _previous(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
@@ -112,9 +117,9 @@ def _previous(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame |
 # -------------------------------------------------------------- the jobs
 
 
-def clean_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> DataFrame:
+def clean_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the clean training table current from the arriving feed."""
-    stream = read_stream(spark, source_dir, TXN_SCHEMA)
+    stream = read_stream(spark, source_dir, TXN_SCHEMA, files_per_batch)
     clean = deduped_txns(stream.where(features_finite() & F.col(LABEL).isin(0.0, 1.0)))
     q = (
         clean.select(*TXN_COLUMNS)
@@ -129,11 +134,11 @@ def clean_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint
 
 
 def score_stream(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, probability: Column
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, probability: Column, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Score each arriving transaction once with ``probability`` (built from a
     saved model before the stream starts)."""
-    stream = read_stream(spark, source_dir, TXN_SCHEMA)
+    stream = read_stream(spark, source_dir, TXN_SCHEMA, files_per_batch)
     scorable = deduped_txns(stream.where(features_finite()))
     scored = scorable.select(KEY, "event_ts", probability.alias("probability")).withColumn(
         "prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)
@@ -149,49 +154,42 @@ def score_stream(
     return spark.read.parquet(sink_dir)
 
 
-def hourly_monitor(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str) -> DataFrame:
+def hourly_monitor(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per UTC hour of the charge: counted transactions, frauds and amount,
     and the transactions that arrived two hours or more after the hour ended
-    (late, dropped from the counts but counted themselves). The hourly table
-    is updated in place after every micro-batch; the watermark (longer than
-    the feed's lateness) lets Spark forget hours that can no longer change."""
-    stream = read_stream(spark, source_dir, TXN_SCHEMA)
-    deduped = stream.withWatermark("event_ts", "3 days 3 hours").dropDuplicatesWithinWatermark([KEY])
-    hour = F.window("event_ts", "1 hour")
+    (late: not in the counts but counted themselves, however late). Each
+    micro-batch adds its own sums as one part, which a replay replaces; the
+    hours are the sums of the parts."""
     late = F.col("ingest_ts") >= F.col("w.end") + F.expr(f"INTERVAL {LATE_CLOSE}")
-    agg = (
-        deduped.withColumn("w", hour)
-        .withColumn("late", late)
-        .groupBy("w")
-        .agg(
-            F.count_if(~F.col("late")).cast("long").alias("n_txn"),
-            F.count_if(~F.col("late") & (F.col(LABEL) == 1.0)).cast("long").alias("n_fraud"),
-            F.sum(F.when(~F.col("late"), F.col("Amount"))).alias("amount_sum"),
-            F.count_if(F.col("late")).cast("long").alias("n_late"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "n_txn", "n_fraud", "amount_sum", "n_late",
-        )
-    )
+    sums = ["n_txn", "n_fraud", "amount_sum", "n_late"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table_dir, batch, ["window_start"], batch_id)
+        hours = batch.withColumn("w", F.window("event_ts", "1 hour")).withColumn("late", late).groupBy("w").agg(
+            F.count_if(~F.col("late")).alias("n_txn"),
+            F.count_if(~F.col("late") & (F.col(LABEL) == 1.0)).alias("n_fraud"),
+            F.sum(F.when(~F.col("late"), F.col("Amount"))).alias("amount_sum"),
+            F.count_if(F.col("late")).alias("n_late"),
+        )
+        hours = hours.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *sums)
+        hours.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
 
+    columns = ["event_ts", "ingest_ts", LABEL, "Amount"]
     q = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        deduped_txns(read_stream(spark, source_dir, TXN_SCHEMA, files_per_batch)).select(*columns)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
     drain(q)
-    return _current_or_empty(spark, table_dir, agg.schema)
+    p, fs = _fs(spark, table_dir)
+    schema = "window_start timestamp, window_end timestamp, n_txn long, n_fraud long, amount_sum double, n_late long"
+    parts = spark.read.schema(schema).parquet(table_dir) if fs.exists(p) else spark.createDataFrame([], schema)
+    return parts.groupBy("window_start", "window_end").agg(*(F.sum(c).alias(c) for c in sums))
 
 
 def label_merge(
-    spark: SparkSession, feedback_dir: str, card_txns: DataFrame, table_dir: str, checkpoint: str
+    spark: SparkSession, feedback_dir: str, card_txns: DataFrame, table_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Apply arriving fraud reports to the current-label table. Per
     transaction the state keeps the winning report (latest reported_ts, ties
@@ -199,7 +197,7 @@ def label_merge(
     not matter; redelivered reports are dropped by feedback_id first. Each
     micro-batch upserts the transactions whose winner changed."""
     txns = card_txns.select(KEY, LABEL).dropDuplicates([KEY])
-    stream = read_stream(spark, feedback_dir, FEEDBACK_SCHEMA)
+    stream = read_stream(spark, feedback_dir, FEEDBACK_SCHEMA, files_per_batch)
     valid = (
         cast_report_labels(stream)
         .where(F.col("label").isin(0.0, 1.0))
@@ -251,14 +249,14 @@ def current_labels(spark: SparkSession, txns: DataFrame, table_dir: str) -> Data
 
 
 def daily_confusion(
-    spark: SparkSession, score_dir: str, card_txns: DataFrame, table_dir: str, checkpoint: str
+    spark: SparkSession, score_dir: str, card_txns: DataFrame, table_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Daily confusion counts per scorer from the arriving score log. The
     current score of each (transaction, scorer) is state kept by Spark; each
     micro-batch upserts the changed pairs into the current-score table and
     recounts the days of the scorers it touched from that table."""
     labels = card_txns.select(KEY, LABEL).where(F.col(LABEL).isin(0.0, 1.0)).dropDuplicates([KEY])
-    stream = read_stream(spark, score_dir, SCORE_LOG_SCHEMA).where(F.col("score").isNotNull())
+    stream = read_stream(spark, score_dir, SCORE_LOG_SCHEMA, files_per_batch).where(F.col("score").isNotNull())
     latest = stream.groupBy(KEY, "model_id").agg(F.max(F.struct("scored_ts", "score_id", "score")).alias("b"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -301,33 +299,46 @@ def daily_counts(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def landing_parse_stream(
-    spark: SparkSession, lines_dir: str, parsed_dir: str, quarantine_dir: str, checkpoint: str
+    spark: SparkSession, lines_dir: str, parsed_dir: str, quarantine_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse arriving delivered files. A file's lines arrive together, so
-    each micro-batch is classified on its own (its header lines are in it).
-    Each micro-batch writes its rows under ``batch=<id>`` of both tables, so a
-    replayed batch replaces its own output instead of adding to it."""
-    stream = read_stream(spark, lines_dir, LINES_SCHEMA)
+    """Parse arriving delivered files, however their lines are spread over
+    stored files and micro-batches. A file's first line says how to read the
+    others, so lines that arrive before it are held back, and first lines are
+    kept for the lines still to come. Each micro-batch writes its rows under
+    ``batch=<id>``, so a replayed batch replaces its own output. Lines whose file
+    has no first line so far are read as they stand in the returned tables only."""
+    heads_dir, held_dir = f"{parsed_dir}-heads", f"{parsed_dir}-held"
+
+    def earlier(folder: str, batch_id: int, last_only: bool) -> DataFrame:
+        parts = [b for b in committed_parts(spark, folder, "batch") if int(b) < batch_id]
+        parts = [f"{folder}/batch={b}" for b in (parts[-1:] if last_only else parts)]
+        return spark.read.schema(LINES_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], LINES_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        classified = landing.classify_lines(batch).persist()
+        name = f"batch={batch_id:012d}"
+        lines = batch.unionByName(earlier(held_dir, batch_id, True)).persist()
+        new_heads = lines.where("line_no = 1")
+        known = earlier(heads_dir, batch_id, False).join(lines.select("batch_id").distinct(), "batch_id", "left_semi").select(*lines.columns)
+        ready = new_heads.select("batch_id").unionByName(known.select("batch_id")).distinct()
+        context = lines.join(ready, "batch_id", "left_semi").select(*lines.columns).unionByName(known)
+        classified = landing.classify_lines(context).join(known.select("line_id"), "line_id", "left_anti").persist()
         parsed, quarantined = landing.split_classified(classified)
-        parsed.write.mode("overwrite").parquet(f"{parsed_dir}/batch={batch_id:012d}")
-        quarantined.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id:012d}")
+        parsed.write.mode("overwrite").parquet(f"{parsed_dir}/{name}")
+        quarantined.write.mode("overwrite").parquet(f"{quarantine_dir}/{name}")
+        new_heads.write.mode("overwrite").parquet(f"{heads_dir}/{name}")
+        lines.join(ready, "batch_id", "left_anti").select(*lines.columns).write.mode("overwrite").parquet(f"{held_dir}/{name}")
         classified.unpersist()
+        lines.unpersist()
 
     q = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
+        read_stream(spark, lines_dir, LINES_SCHEMA, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
     drain(q)
-    parsed = spark.read.parquet(parsed_dir).drop("batch")
-    quarantined = spark.read.parquet(quarantine_dir).drop("batch")
-    return parsed.select(*landing.PARSED_COLUMNS), quarantined
-
-
-def _current_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    cur = read_current(spark, table_dir)
-    return cur if cur is not None else spark.createDataFrame([], schema)
+    waiting = landing.split_classified(landing.classify_lines(earlier(held_dir, 1 << 62, True)))
+    stored = [spark.read.parquet(folder) for folder in (parsed_dir, quarantine_dir)]
+    parsed, quarantined = (s.select(*w.columns).unionByName(w) for s, w in zip(stored, waiting))
+    return parsed, quarantined

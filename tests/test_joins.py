@@ -11,6 +11,6 @@ def test_broadcast_and_salted_paths_agree(spark):
     small = spark.createDataFrame([(k, f"s{k}") for k in range(7)], "k int, name string")
     plain = sorted(big.join(small, ["k"], "left").collect())
     via_broadcast = sorted(join_small(big, small, ["k"], "left").collect())
-    via_salt = sorted(join_small(big, small, ["k"], "left", max_rows=0, buckets=5).collect())
+    via_salt = sorted(join_small(big, small, ["k"], "left", max_bytes=0, buckets=5).collect())
     assert plain == via_broadcast == via_salt
     assert len(via_salt) == 3001

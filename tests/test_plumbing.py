@@ -40,7 +40,7 @@ def test_one_shard_equals_local_adam(spark):
         [(int(k), [float(a) for a in row], float(lbl)) for k, row, lbl in zip(keys, x, y)],
         "txn_id long, features array<double>, label double",
     ).repartition(3)
-    net = dense_net_fit(df, hidden=(4,), lr=0.01, epochs=2, batch_size=16, seed=7, min_shards=1)
+    net = dense_net_fit(df, hidden=(4,), lr=0.01, epochs=2, batch_size=16, seed=7, shards=1)
     want = local_adam(x, y, keys, [3, 4, 1], 0.01, 2, 16, 7)
     assert np.allclose(net.params, want, rtol=1e-9, atol=1e-12)
 

@@ -52,3 +52,32 @@ def test_label_merge_keeps_the_newest_report_whatever_the_arrival_order(spark):
     assert rows[1].label == 1.0 and rows[1].feedback_id == 10 and rows[1].n_reports == 2
     assert rows[2].label_source == "feed" and rows[2].n_reports == 0
     assert rows[3].label is None and rows[3].label_source == "feed"  # 'fraud' is not a number
+
+
+def test_very_late_rows_are_kept_and_counted_whatever_the_micro_batches(spark):
+    rows = [txn(i, float(i % 2), i + 1) for i in range(6)]
+    late = txn(9, 1.0, 10 * 24 * 60)  # charged ten days before it arrived
+    for files_per_batch in (1, 3, 8):
+        base = tempfile.mkdtemp(prefix="stream-late-")
+        src = os.path.join(base, "in")
+        for i, row in enumerate([*rows, txn(8, 0.0, 11 * 24 * 60), late]):
+            spark.createDataFrame([row], TXN_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"c{i:04d}"))
+        hours = streams.hourly_monitor(spark, f"{src}/c*", f"{base}/hours", f"{base}/ck", files_per_batch).collect()
+        assert [(r.n_txn, r.n_fraud, r.n_late) for r in hours] == [(6, 3, 2)]
+        clean = streams.clean_ingest(spark, f"{src}/c*", f"{base}/clean", f"{base}/ck2", files_per_batch)
+        assert clean.count() == 8
+
+
+def test_a_delivery_spread_over_micro_batches_parses_like_a_whole_one(spark):
+    from tabclass.columns import CSV_COLUMNS, LINES_SCHEMA
+    from tabclass.sources import landing
+
+    header = ",".join(["Time", *reversed(CSV_COLUMNS)])
+    lines = [(1, "a.csv", 1, header)] + [(k, "a.csv", k, ",".join(str(k + j) for j in range(31))) for k in (2, 3, 4)]
+    lines += [(5, "b.csv", 2, "1," * 29 + "0"), (6, "b.csv", 1, "2," * 29 + "1"), (7, "c.csv", 2, "3," * 29 + "1")]
+    base = tempfile.mkdtemp(prefix="stream-lines-")
+    for i, k in enumerate([2, 0, 3, 1, 4, 5, 6]):  # two lines come before the header
+        spark.createDataFrame([lines[k]], LINES_SCHEMA).coalesce(1).write.parquet(f"{base}/in/c{i:04d}")
+    got = streams.landing_parse_stream(spark, f"{base}/in/c*", f"{base}/parsed", f"{base}/bad", f"{base}/ck", 1)
+    want = landing.split_classified(landing.classify_lines(spark.createDataFrame(lines, LINES_SCHEMA)))
+    assert [sorted(g.collect()) for g in got] == [sorted(w.collect()) for w in want]
