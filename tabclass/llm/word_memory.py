@@ -22,7 +22,8 @@ class WordMemory:
 
     def missing(self, words: set[str]) -> list[str]:
         """Those of ``words`` that neither generation knows."""
-        absent = words - self.known.keys()
-        back = absent & self.older.keys()
+        # difference() looks words up in the dictionary; subtracting its keys would walk all of them.
+        absent = words.difference(self.known)
+        back = {w for w in absent if w in self.older}
         self.known.update((w, self.older[w]) for w in back)
         return list(absent - back)
