@@ -31,8 +31,10 @@ from tabclass.runtime import run_dir, write_table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
+BATCH_BYTES = 2_000_000
 ROUNDS = 12
-TRAILING = ".,!?;:%$*&#"
+# Punctuation that always starts a new token after a letter; apostrophes and the signs of special tokens may not.
+IS_MARK = np.isin(np.arange(256), list(b".,!?;:%$*&#"))
 # Byte-level tokenizers spell bytes that are no printable character as letters from code point 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -44,26 +46,43 @@ class WordEncoder:
 
     For byte-level merge tokenizers that drop white space, set letters apart from
     punctuation and ignore case, a text's ids are those of its words in turn. Each word is
-    encoded once and remembered for a while. Punctuation after a letter is
-    looked up by itself, except apostrophes, which may belong to the letters."""
+    encoded once and remembered for a while."""
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memory = WordMemory()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # Special tokens are told by their exact case.
-        split = [(t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Null texts have no ids. Equal words of the batch are told by their
+        hashes, so only different ones become strings."""
+        data, offsets = tb.flat(texts)
+        whole = data.tobytes()
+        if b"<|" not in whole:  # special tokens are told by their exact case
+            data = tb.ASCII_LOWER[data]
+            whole = data.tobytes()
+        starts, ends, by_text = self._words(data, offsets)
+        _, first, which = np.unique(tb.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        words = [whole[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         self.memory.start_batch()
-        parts = {}
-        for word in self.memory.missing(set().union(*split)):
-            core = word.rstrip(TRAILING)
-            parts[word] = (core, word[len(core) :]) if core[-1:].lower().isalpha() else (word, "")
-        self._learn(self.memory.missing({p for pair in parts.values() for p in pair}))
-        known = self.memory.known
-        for word, (core, tail) in parts.items():
-            known[word] = known[core] + known[tail]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._learn(self.memory.missing(set(words)))
+        found = [self.memory.known[word] for word in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        table, length = np.frombuffer(b"".join(found), "<u4"), sizes[which]
+        until = np.cumsum(length)
+        at = np.arange(length.sum()) + np.repeat((np.cumsum(sizes) - sizes)[which] - until + length, length)
+        ids, edges = table[at], np.concatenate([[0], until])[by_text].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+
+    @staticmethod
+    def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``textbytes.words``, with punctuation after a letter as a word of its own."""
+        starts, ends, _ = tb.words(data, offsets)
+        cuts = (data[:-1] >= 97) & (data[:-1] <= 122) & IS_MARK[data[1:]]
+        first, last = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+        first[1:-1] = last[1:-1] = cuts
+        first[starts] = last[ends] = True
+        starts = np.flatnonzero(first)
+        return starts, np.flatnonzero(last), np.searchsorted(starts, offsets)
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Words of lower-case letters go straight to the
@@ -102,9 +121,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, encode = TaskContext.get().partitionId(), Counter(), encoder(shared.value).encode
-        for batch in tb.pieces(batches):
+        for batch in tb.pieces(batches, limit=BATCH_BYTES):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()])):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * limit)):
                     own = ids[at : at + 4 * limit]
