@@ -230,42 +230,32 @@ def ranking_auc(df: DataFrame, keys=None, label: str = "y", score: str = "score"
 
 
 def _roc_fn(nkeys: int):
-    """Per partition: for every level, positives and negatives at or above it
-    within the partition; plus one total row per group."""
+    """Per partition, with levels from the highest down: positives and negatives
+    at or above each level within the partition, then one total row per group.
+    Running totals pass from batch to batch, so one batch is held at a time."""
 
     def curve(batches):
-        import numpy as np
         import pandas as pd
         from pyspark import TaskContext
 
-        part = TaskContext.get().partitionId()
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        key_cols = list(pdf.columns[:nkeys])
-        groups = pdf.groupby(key_cols, sort=False, dropna=False) if key_cols else [((), pdf)]
-        outs = []
-        for key, sub in groups:
-            pos = sub["pos"].to_numpy(dtype=np.int64)
-            neg = sub["neg"].to_numpy(dtype=np.int64)
-            ge_pos = np.cumsum(pos[::-1])[::-1]
-            ge_neg = np.cumsum(neg[::-1])[::-1]
-            o = sub[key_cols].copy()
-            o["s"] = sub["s"].to_numpy()
-            o["ge_pos"] = ge_pos
-            o["ge_neg"] = ge_neg
-            o["part"] = part
-            o["is_total"] = False
-            tot = sub[key_cols].iloc[:1].copy()
-            tot["s"] = float(sub["s"].iloc[0])
-            tot["ge_pos"] = int(pos.sum())
-            tot["ge_neg"] = int(neg.sum())
-            tot["part"] = part
-            tot["is_total"] = True
-            outs.append(o)
-            outs.append(tot)
-        yield pd.concat(outs, ignore_index=True)
+        part, totals = TaskContext.get().partitionId(), {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            key_cols = list(pdf.columns[:nkeys])
+            groups = pdf.groupby(key_cols, sort=False, dropna=False) if key_cols else [((), pdf)]
+            outs = []
+            for key, sub in groups:
+                before = totals.get(key)
+                out = sub[[*key_cols, "s"]].copy()
+                for name in ("pos", "neg"):
+                    out[f"ge_{name}"] = sub[name].cumsum() + (0 if before is None else int(before[f"ge_{name}"].iloc[0]))
+                out["part"], out["is_total"] = part, False
+                totals[key] = out.iloc[-1:]
+                outs.append(out)
+            yield pd.concat(outs, ignore_index=True)
+        if totals:
+            yield pd.concat(totals.values(), ignore_index=True).assign(is_total=True)
 
     return curve
 
@@ -285,7 +275,8 @@ def roc_curve(df: DataFrame, keys=None, label: str = "y", score: str = "score")
             T.StructField("is_total", T.BooleanType()),
         ]
     )
-    curve = _ranged_levels(levels, keys).mapInPandas(_roc_fn(len(keys)), schema)
+    ranged = levels.repartitionByRange(*keys, "s").sortWithinPartitions(*keys, F.col("s").desc())
+    curve = ranged.mapInPandas(_roc_fn(len(keys)), schema)
     # Written once: the level rows and the per-partition totals below must
     # come from the same pass, and the curve has one row per distinct score.
     curve = write_table(curve, f"{run_dir(df.sparkSession, 'roc_curve')}/levels")

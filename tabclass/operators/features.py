@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.columns import FEATURES, KEY, LABEL
+from tabclass.functions.joins import join_small
+
+MAX_CLASSES = 10_000
 
 
 def feature_array(cols: list[str] | None = None) -> Column:
@@ -60,8 +63,11 @@ def label_index_fit(df: DataFrame, label: str = LABEL) -> DataFrame:
 
 def label_dictionary(dictionary: DataFrame) -> list[str]:
     """The fitted labels in index order. This is a model parameter, one entry
-    per class, and is the only thing that reaches the driver."""
-    rows = dictionary.orderBy("label_index").select("label").collect()
+    per class, and is the only thing that reaches the driver. More than
+    ``MAX_CLASSES`` labels are no classes to fit and raise an error."""
+    rows = dictionary.orderBy("label_index").select("label").limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct labels; filter the label column before fitting")
     return [r["label"] for r in rows]
 
 
@@ -71,6 +77,12 @@ def label_encode(df: DataFrame, labels: list[str], label: str = LABEL, out: str
     return df.withColumn(out, F.when(pos > 0, (pos - 1).cast("double")))
 
 
+def label_encode_by_table(df: DataFrame, dictionary: DataFrame, label: str = LABEL, out: str = "indexedLabel") -> DataFrame:
+    """``label_encode`` with the dictionary as a table, however many labels it has."""
+    index = dictionary.select(F.col("label").alias("_text"), F.col("label_index").cast("double").alias(out))
+    return join_small(df.withColumn("_text", label_text(F.col(label))), index, ["_text"], "left").drop("_text")
+
+
 def label_decode(
     df: DataFrame, labels: list[str], index_col: str = "prediction", out: str = "predictedLabel"
 ) -> DataFrame:

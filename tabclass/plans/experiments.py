@@ -239,10 +239,16 @@ def dense_net_experiment(spark: SparkSession, card_txns: DataFrame, train_share:
 
 def _score_test_rows(spark, model: str, rows: DataFrame, labels: list[str], train_share: float, seed: int,
                      settings: dict) -> DataFrame:
+    """``fit_and_score`` with the rows split by key and seed."""
+    train_mask = is_train(F.col(KEY), train_share, seed)
+    return fit_and_score(spark, model, rows.where(train_mask), rows.where(~train_mask), labels, seed, settings)
+
+
+def fit_and_score(spark: SparkSession, model: str, train: DataFrame, test: DataFrame, labels: list[str], seed: int,
+                  settings: dict | None = None) -> DataFrame:
     """(txn_id, y, probability) of the test rows under one model fitted on
     the training rows."""
-    train_mask = is_train(F.col(KEY), train_share, seed)
-    train, test = rows.where(train_mask), rows.where(~train_mask)
+    settings = settings or {}
     if model == "dense_net":
         net = train_dense_net(
             train, settings.get("hidden", (128, 64)), settings.get("lr", 0.001), settings.get("epochs", 10),
@@ -257,9 +263,9 @@ def _score_test_rows(spark, model: str, rows: DataFrame, labels: list[str], trai
     else:
         raise ValueError(f"unknown model {model!r}")
     fitted = pipeline_fit(train, labels, est)
-    return fitted.transform(test).select(
-        KEY, F.col(LABEL).alias("y"), positive_probability(labels).alias("probability")
-    )
+    # Without the label column the encoding stage passes rows on, so labels that training lacked are no error.
+    scored = fitted.transform(test.withColumnRenamed(LABEL, "y"))
+    return scored.select(KEY, "y", positive_probability(labels).alias("probability"))
 
 
 def compare_models(spark: SparkSession, card_txns: DataFrame, models=("logreg", "forest", "dense_net"),

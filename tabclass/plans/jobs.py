@@ -105,8 +105,7 @@ def label_index_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each transaction's label replaced by its index in the fitted dictionary."""
     rows = _dictionary_rows(spark, base_dir)
-    labels = features.label_dictionary(features.label_index_fit(rows))
-    return features.label_encode(rows.select(KEY, LABEL), labels)
+    return features.label_encode_by_table(rows.select(KEY, LABEL), features.label_index_fit(rows))
 
 
 def label_decode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_card_txns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The transaction feed against its declared schema."""
-    return spark.read.schema(TXN_SCHEMA).parquet(table_path(base_dir, "card_txns"))
+def read_card_txns(spark: SparkSession, base_dir: str, name: str = "card_txns") -> DataFrame:
+    """The transaction feed, or a table laid out like it, against its declared schema."""
+    return spark.read.schema(TXN_SCHEMA).parquet(table_path(base_dir, name))

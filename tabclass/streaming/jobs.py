@@ -6,9 +6,10 @@ is exactly-once under restarts:
 
 * append-only outputs use Spark's file sink, whose commit log makes a
   replayed micro-batch invisible;
-* outputs updated in place are written by ``foreachBatch`` as one version
-  per micro-batch id (``v=<batch id>``); a replayed batch rewrites the same
-  version, and readers take the newest committed one.
+* tables updated by key grow by the rows that each micro-batch changed, as one
+  part per batch id (``batch=<id>``) written by ``foreachBatch``; a replayed batch
+  replaces its part, and readers take the newest row of each key. So a batch costs
+  what it changes, however large the table is.
 
 Redelivered transactions are dropped by ``txn_id`` against all earlier ones,
 without a watermark: however late a row is, it is kept or counted, and results do
@@ -29,7 +30,7 @@ from tabclass.columns import FEEDBACK_SCHEMA, KEY, LABEL, LINES_SCHEMA, SCORE_LO
 from tabclass.functions.numbers import utc_date
 from tabclass.operators.cleaning import features_finite
 from tabclass.operators.reports import cast_report_labels
-from tabclass.runtime import committed_parts
+from tabclass.runtime import committed_parts, write_table
 from tabclass.sources import landing
 
 FILES_PER_BATCH = 1_000
@@ -55,7 +56,7 @@ def deduped_txns(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates([KEY])
 
 
-# ------------------------------------------------------- versioned tables
+# ------------------------------------------------------ tables of changes
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,54 +65,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest committed version of a versioned table."""
-    p, fs = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        committed = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        if name.startswith("v=") and committed:
-            if best is None or name > best:
-                best = name
-    return f"{table_dir}/{best}" if best else None
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    v = latest_version(spark, table_dir)
-    return spark.read.parquet(v) if v else None
-
-
-def write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id:012d}")
-
+def write_changes(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Append the rows that a micro-batch changed as one part; a replayed batch
+    replaces its own part."""
+    rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
 
-def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-    """New version = previous rows whose key is not updated + the updates."""
-    prev = _previous(spark, table_dir, batch_id)
-    updates = updates.persist()
-    merged = updates if prev is None else prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    write_version(merged, table_dir, batch_id)
-    updates.unpersist()
 
-
-def _previous(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """The newest committed version older than ``batch_id`` (a replayed
-    batch must not read its own earlier attempt)."""
+def read_newest(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest row of each key in a table of changes."""
     p, fs = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return None
-    mine = f"v={batch_id:012d}"
-    names = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(p)
-        if st.getPath().getName().startswith("v=")
-        and st.getPath().getName() < mine
-        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    return spark.read.parquet(f"{table_dir}/{names[-1]}") if names else None
+    schema = f"{schema}, batch long"
+    rows = spark.read.schema(schema).parquet(table_dir) if fs.exists(p) else spark.createDataFrame([], schema)
+    changed = F.struct(*(c for c in rows.columns if c not in (*keys, "batch")))
+    return rows.groupBy(*keys).agg(F.max_by(changed, "batch").alias("row")).select(*keys, "row.*")
 
 
 # -------------------------------------------------------------- the jobs
@@ -195,30 +161,17 @@ def label_merge(
     transaction the state keeps the winning report (latest reported_ts, ties
     to the larger feedback_id) and the report count, so arrival order does
     not matter; redelivered reports are dropped by feedback_id first. Each
-    micro-batch upserts the transactions whose winner changed."""
-    txns = card_txns.select(KEY, LABEL).dropDuplicates([KEY])
+    micro-batch writes the transactions whose winner changed."""
     stream = read_stream(spark, feedback_dir, FEEDBACK_SCHEMA, files_per_batch)
-    valid = (
-        cast_report_labels(stream)
-        .where(F.col("label").isin(0.0, 1.0))
-        .join(txns.select(KEY), KEY, "left_semi")
-        .dropDuplicates(["feedback_id"])
-    )
+    valid = cast_report_labels(stream).where(F.col("label").isin(0.0, 1.0)).dropDuplicates(["feedback_id"])
     winners = valid.groupBy(KEY).agg(
         F.max(F.struct("reported_ts", "feedback_id", "label")).alias("w"),
         F.count(F.lit(1)).cast("long").alias("n_reports"),
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            KEY,
-            F.col("w.label").alias("label"),
-            F.lit("feedback").alias("label_source"),
-            F.col("w.feedback_id").alias("feedback_id"),
-            F.col("w.reported_ts").alias("label_ts"),
-            "n_reports",
-        )
-        upsert(spark, f"{table_dir}/winners", rows, [KEY], batch_id)
+        rows = batch.select(KEY, "w.label", "w.feedback_id", F.col("w.reported_ts").alias("label_ts"), "n_reports")
+        write_changes(rows, f"{table_dir}/winners", batch_id)
 
     q = (
         winners.writeStream.outputMode("update")
@@ -228,24 +181,23 @@ def label_merge(
         .start()
     )
     drain(q)
-    return current_labels(spark, txns, table_dir)
+    return current_labels(spark, card_txns, table_dir)
 
 
-def current_labels(spark: SparkSession, txns: DataFrame, table_dir: str) -> DataFrame:
+def current_labels(spark: SparkSession, card_txns: DataFrame, table_dir: str) -> DataFrame:
     """The current-label table: the feed's rows with the reported winners
-    laid over them."""
-    winners = read_current(spark, f"{table_dir}/winners")
-    base = txns.select(
+    laid over them. Reports on transactions that the feed lacks do not show."""
+    schema = f"{KEY} long, label double, feedback_id long, label_ts timestamp, n_reports long"
+    winners = read_newest(spark, f"{table_dir}/winners", [KEY], schema)
+    reported = F.col("feedback_id").isNotNull()
+    return card_txns.select(KEY, LABEL).dropDuplicates([KEY]).join(winners, KEY, "left").select(
         KEY,
-        F.col(LABEL).alias("label"),
-        F.lit("feed").alias("label_source"),
-        F.lit(None).cast("long").alias("feedback_id"),
-        F.lit(None).cast("timestamp").alias("label_ts"),
-        F.lit(0).cast("long").alias("n_reports"),
+        F.when(reported, F.col("label")).otherwise(F.col(LABEL)).alias("label"),
+        F.when(reported, "feedback").otherwise("feed").alias("label_source"),
+        "feedback_id",
+        "label_ts",
+        F.coalesce("n_reports", F.lit(0).cast("long")).alias("n_reports"),
     )
-    if winners is None:
-        return base
-    return base.join(winners.select(KEY), KEY, "left_anti").unionByName(winners)
 
 
 def daily_confusion(
@@ -253,19 +205,14 @@ def daily_confusion(
 ) -> DataFrame:
     """Daily confusion counts per scorer from the arriving score log. The
     current score of each (transaction, scorer) is state kept by Spark; each
-    micro-batch upserts the changed pairs into the current-score table and
-    recounts the days of the scorers it touched from that table."""
+    micro-batch writes the pairs that changed. Once all that arrived is read, the
+    days are counted from the newest score of each pair."""
     labels = card_txns.select(KEY, LABEL).where(F.col(LABEL).isin(0.0, 1.0)).dropDuplicates([KEY])
     stream = read_stream(spark, score_dir, SCORE_LOG_SCHEMA, files_per_batch).where(F.col("score").isNotNull())
     latest = stream.groupBy(KEY, "model_id").agg(F.max(F.struct("scored_ts", "score_id", "score")).alias("b"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            KEY, "model_id", F.col("b.scored_ts").alias("scored_ts"), F.col("b.score").alias("score")
-        )
-        upsert(spark, f"{table_dir}/current_scores", rows, [KEY, "model_id"], batch_id)
-        scores = spark.read.parquet(f"{table_dir}/current_scores/v={batch_id:012d}")
-        write_version(daily_counts(scores, labels), f"{table_dir}/daily", batch_id)
+        write_changes(batch.select(KEY, "model_id", "b.scored_ts", "b.score"), f"{table_dir}/current_scores", batch_id)
 
     q = (
         latest.writeStream.outputMode("update")
@@ -275,11 +222,9 @@ def daily_confusion(
         .start()
     )
     drain(q)
-    out = read_current(spark, f"{table_dir}/daily")
-    if out is None:
-        empty = spark.createDataFrame([], "txn_id bigint, model_id string, scored_ts timestamp, score double")
-        return daily_counts(empty, labels)
-    return out
+    schema = f"{KEY} long, model_id string, scored_ts timestamp, score double"
+    scores = read_newest(spark, f"{table_dir}/current_scores", [KEY, "model_id"], schema)
+    return write_table(daily_counts(scores, labels), f"{table_dir}/daily")
 
 
 def daily_counts(scores: DataFrame, labels: DataFrame) -> DataFrame:
