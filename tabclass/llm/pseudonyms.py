@@ -1,10 +1,11 @@
 """Personal values in texts replaced by keyed pseudonyms of the same format.
 
 Each value is permuted within its format by a Feistel network keyed with a
-secret: a card number becomes another number of the same length and check-digit
-validity, a date another date, an address another address. Equal values get
-equal pseudonyms in every document, so links survive, and without the secret
-nobody can undo them. Everything is made of Spark SQL expressions.
+secret: a card number becomes another valid number of the same length, a date
+another date, an address another address. Numbers that look like a card's but have
+no valid check digit are no card numbers and stay. Equal values get equal
+pseudonyms in every document, so links survive, and without the secret nobody can
+undo them. Everything is made of Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}(?:[ -]?\d{1,4})?(?:[ -]?\d{1,3})?(?!\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{8,15}(?!\d)"
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
-PERSONAL = "|".join([EMAIL, DATE, ADDRESS, TOKEN, CARD, SOCIAL, PHONE])
+# Numbers from one that may start a card number up to the next value of another kind:
+# only check digits tell which of them make a card number.
+NUMBERS = rf"(?={CARD})\d{{4,19}}(?!\d)(?:(?![ -](?:{'|'.join([EMAIL, DATE, ADDRESS, TOKEN, SOCIAL, PHONE])}))[ -]\d{{1,19}}(?!\d))*+"
+PERSONAL = "|".join([EMAIL, DATE, ADDRESS, TOKEN, NUMBERS, SOCIAL, PHONE])
 
 DIGITS = "0123456789"
 LETTERS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåæçèéêëìíîïñòóôõöøùúûüýßœ")
@@ -109,13 +113,39 @@ def luhn(digits: Column) -> Column:
 def _card(value: Column, secret: str) -> Column:
     def check(old: Column) -> Column:
         def finish(body: Column) -> Column:
-            return F.concat(body, F.pmod(luhn(old) - luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+            return F.concat(body, F.pmod(-luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
         return _let(permute_characters(F.substring(old, F.lit(1), F.length(old) - 1), secret, (DIGITS,)), finish)
 
     return _fill(value, _let(F.regexp_replace(value, "[^0-9]", ""), check))
 
 
+def _cards(value: Column, secret: str) -> Column:
+    """``value``, numbers in a row, with the valid card numbers among them changed.
+    A card number is written as one to five numbers; four and one are usual."""
+    sizes = F.array(*(F.lit(n) for n in (4, 1, 5, 3, 2)))
+
+    def scan(numbers: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            def joined(n: Column) -> Column:
+                return F.array_join(F.slice(numbers, i, n), "")
+
+            def valid(n: Column) -> Column:
+                return joined(n).rlike(f"^[ -]?{CARD}$") & (luhn(F.regexp_replace(joined(n), "[^0-9]", "")) == 0)
+
+            def take(n: Column) -> Column:
+                new = F.when(n.isNull(), F.element_at(numbers, i)).otherwise(_card(joined(n), secret))
+                return F.struct(F.concat(state["text"], new).alias("text"), (i + F.coalesce(n, F.lit(1))).alias("next"))
+
+            fitting = F.filter(sizes, lambda n: (i + n <= F.size(numbers) + 1) & valid(n))
+            return F.when(i < state["next"], state).otherwise(_let(F.get(fitting, F.lit(0)), take))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(numbers)), start, step, lambda state: state["text"])
+
+    return _let(F.split(value, r"(?<=\d)(?=[ -])"), scan)
+
+
 def _phone(value: Column, secret: str) -> Column:
     """The last ten digits are permuted, so a country code before them stays."""
 
@@ -170,7 +200,7 @@ def pseudonym(value: Column, secret: str) -> Column:
         (f"^(?:{DATE})$", _date(value, secret)),
         (f"^(?:{ADDRESS})$", _address(value, secret)),
         (f"^(?:{TOKEN})$", token.otherwise(permute_characters(value, secret, ("0123456789ABCDEF",)))),
-        (f"^(?:{CARD})$", _card(value, secret)),
+        (r"^\d{4}", _cards(value, secret)),
     ]
     out = _phone(value, secret)
     for pattern, new in reversed(kinds):
@@ -179,7 +209,7 @@ def pseudonym(value: Column, secret: str) -> Column:
 
 
 def replace_personal_values(docs: DataFrame, secret: str) -> DataFrame:
-    """``docs`` with all columns; in ``text``, e-mail addresses, phone, card and
+    """``docs`` with all columns; in ``text``, e-mail addresses, phone, valid card and
     social-security numbers, IPv4 addresses, dates and long hexadecimal access
     tokens are replaced by their pseudonyms. Texts without any, null and empty
     texts stay as they are, and so do all other columns and repeated rows."""

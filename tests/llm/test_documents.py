@@ -217,6 +217,23 @@ def test_pseudonyms(spark):
     assert other[4] != out[4]
 
 
+def test_only_valid_card_numbers_change(spark):
+    # Numbers made up for the test; 4111111111111111 has a valid check digit.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    stay = ["order 4111111111111112", "at 1700000000001", "4111 1111 1111 1112", "2024 2025 2026 2027 2028 2029"]
+    change = [f"{spaced} 123", f"2023 {spaced}", f"{spaced} 12/27", f"{card} 4111111111111112", f"{spaced} 2024-01-05", f"{spaced} 017 555-7713"]
+    df = spark.createDataFrame(list(enumerate([*stay, *change, card])), "doc_id long, text string")
+    out = [r.text for r in replace_personal_values(df, "k").orderBy("doc_id").collect()]
+    assert out[: len(stay)] == stay
+    new = out[-1]
+    new_spaced = " ".join(new[i : i + 4] for i in range(0, 16, 4))
+    assert new != card
+    got = out[len(stay) : -1]
+    assert got[:4] == [t.replace(spaced, new_spaced).replace(card, new) for t in change[:4]]
+    assert got[4].startswith(new_spaced) and "2024-01-05" not in got[4]
+    assert got[5].startswith(new_spaced) and "017 555-7713" not in got[5]
+
+
 def test_pseudonyms_are_one_to_one(spark):
     days = spark.range(3000).select("id", F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert replace_personal_values(days, "k").select("text").distinct().count() == 3000
