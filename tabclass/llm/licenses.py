@@ -1,7 +1,8 @@
 """Licences named or quoted in documents, recognised by their sentences.
 
-Texts are cut into sentences, normalised and looked up among known licence
-sentences. A licence is a rule: known sentences that follow each other in a given
+Texts are cut where sentences or lines end, and the normalised pieces, alone or
+joined with those after them, are looked up among known licence sentences. So it
+does not matter how a text is wrapped or commented out. A licence is a rule: known sentences that follow each other in a given
 order, with any other text between them. Longer rules are tried first, and a
 sentence serves one rule only, so a text under three clauses is not also reported
 under two.
@@ -39,10 +40,13 @@ SENTENCES = {
     "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission",
     "gpl-3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-3-header": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-2-header": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "lgpl-3-title": "gnu lesser general public license version 3 29 june 2007",
+    "mpl-2-form": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "cc0-title": "cc0 1 0 universal",
+    "cc0-code": "creative commons legal code cc0 1 0 universal",
+    "cc0-short": "licensed under cc0 1 0",
+    "cc0-dedicated": "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights "
+    "to this software to the public domain worldwide",
     "cc-by-4": "licensed under cc by 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
@@ -52,6 +56,16 @@ SENTENCES = {
     "reserved": "all rights reserved",
 }
 
+# GNU licences: identifier, licence, word before "general" in its name, and version.
+GNU = [
+    ("gpl-2", "GPL-2.0", "", "2"),
+    ("gpl-3", "GPL-3.0", "", "3"),
+    ("lgpl-2", "LGPL-2.0", "library ", "2"),
+    ("lgpl-2-1", "LGPL-2.1", "lesser ", "2 1"),
+    ("lgpl-3", "LGPL-3.0", "lesser ", "3"),
+    ("agpl-3", "AGPL-3.0", "affero ", "3"),
+]
+
 # Licence and the sentences that make it, in order.
 RULES = [
     ("BSD-3-Clause", ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-endorse")),
@@ -64,8 +78,14 @@ RULES = [
     ("MIT", ("mit-licensed",)),
     ("ISC", ("isc-grant",)),
     ("GPL-3.0-only", ("gpl-3-short",)),
-    ("GPL-3.0-or-later", ("gpl-3-header",)),
-    ("GPL-2.0-or-later", ("gpl-2-header",)),
+    *((f"{licence}-or-later", (f"{name}-header",)) for name, licence, _, _ in GNU),
+    *((f"{licence}-only", (f"{name}-only",)) for name, licence, _, _ in GNU),
+    ("LGPL-3.0-only", ("lgpl-3-title",)),
+    ("MPL-2.0", ("mpl-2-form",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("CC0-1.0", ("cc0-code",)),
+    ("CC0-1.0", ("cc0-short",)),
+    ("CC0-1.0", ("cc0-dedicated",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-4.0", ("cc-by-4-long",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
@@ -76,37 +96,59 @@ RULES = [
 ]
 
 # Every known sentence has one of these; texts without any are not cut up.
-MARKERS = re.compile(r"licen[sc]ed|license|permission|redistribution|all\s+rights", re.IGNORECASE)
-
-_IDS = {sentence: name for name, sentence in SENTENCES.items()}
-_LONGEST = 2 * max(map(len, SENTENCES.values()))
-# A sentence ends at its sign before white space or quotes, or at a list item or an empty line.
-_ENDS = re.compile(r"[.!?;:]+(?=[\s\"')\]]|$)|\n[ \t]*(?=\n|[*\-•] |\(?\d{1,2}[.)] )")
+MARKERS = re.compile(r"licen[sc]ed|license|permission|redistribution|all[^a-z0-9]+rights|public[^a-z0-9]+domain|cc0", re.IGNORECASE)
+
+
+def _gnu_sentences() -> Iterator[tuple[str, str]]:
+    """(sentence, identifier) of the notices that put a program under a GNU licence.
+    They name the program first, which most texts set off by a sign."""
+    for name, _, kind, version in GNU:
+        for subject in ("", "this program is free software ", "this library is free software "):
+            terms = f"{subject}you can redistribute it and or modify it under the terms of the gnu {kind}general public license "
+            published = "as published by the free software foundation"
+            yield f"{terms}{published} either version {version} of the license or at your option any later version", f"{name}-header"
+            for only in (f"{published} version {version}", f"{published} version {version} of the license", f"version {version} {published}"):
+                yield terms + only, f"{name}-only"
+
+
+_IDS = {sentence: name for name, sentence in SENTENCES.items()} | dict(_gnu_sentences())
+# Known sentences by their first two words.
+_BY_START: dict[str, list[str]] = {}
+for _sentence in _IDS:
+    _BY_START.setdefault(" ".join(_sentence.split()[:2]), []).append(_sentence)
+# A sentence ends at its sign before white space or quotes, or with its line, and starts there or after a list letter.
+_EDGES = re.compile(r"[.!?;:]+(?=[\s\"')\]]|$)|\n(?:[^a-z0-9\n]{0,40}(?:\d{1,2}|[a-z])\))?", re.IGNORECASE)
 _OTHER = re.compile(r"[^a-z0-9]+")
-_ITEM = re.compile(r"^\s*(?:\(?\d{1,2}[.)]|[*\-•])\s+")
+_STARTS = re.compile(rf"[^a-z0-9]{{0,80}}+({'|'.join(words.replace(' ', '[^a-z0-9]+') for words in _BY_START)})(?![a-z0-9])", re.IGNORECASE)
 
 
-def _normal(sentence: str) -> str:
-    return _OTHER.sub(" ", _ITEM.sub("", sentence).lower()).strip()
+def _normal(text: str) -> str:
+    return _OTHER.sub(" ", text.lower()).strip()
 
 
 def known_sentences(text: str) -> list[tuple[int, str]]:
     """(place, identifier) of the known sentences in order. A sentence may run
-    over several lines or be a line of its own."""
+    over several lines, which may start with comment signs, or be a line of its own."""
     if not MARKERS.search(text):
         return []
-    found = {}
-    edges = [0, *(m.end() for m in _ENDS.finditer(text)), len(text)]
-    spans = list(zip(edges, edges[1:]))
-    lines, start = [], 0
-    for line in text.split("\n"):
-        lines.append((start, start + len(line)))
-        start += len(line) + 1
-    for a, b in spans + lines:
-        if b - a <= _LONGEST and (name := _IDS.get(_normal(text[a:b]))):
-            # The same sentence found both ways starts after the same white space.
-            found[a + len(text[a:b]) - len(text[a:b].lstrip())] = name
-    return sorted(found.items())
+    found: list[tuple[int, str]] = []
+    edges = sorted({0, len(text)}.union(*(m.span() for m in _EDGES.finditer(text))))
+    done = 0
+    for i, edge in enumerate(edges):
+        start = _STARTS.match(text, edge)
+        if not start or start.start(1) < done:
+            continue
+        place, name = start.start(1), None
+        known = _BY_START[_normal(start[1])]
+        for k in range(i + 1, len(edges)):
+            words = _normal(text[place : edges[k]])
+            if not any(sentence.startswith(words) for sentence in known):
+                break
+            if words in _IDS:
+                name, done = _IDS[words], edges[k]
+        if name:
+            found.append((place, name))
+    return found
 
 
 def match_rules(names: list[str]) -> list[tuple[int, str]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabclass.llm import jobs
 from tabclass.llm.language_id import fit_languages, predict_languages
-from tabclass.llm.licenses import scan_licenses
+from tabclass.llm.licenses import known_sentences, match_rules, scan_licenses
 from tabclass.llm.line_dedup import add_documents, dedup_lines, drop_shared_lines, remove_documents
 from tabclass.llm.near_dup import keep_one_of_each_group, near_duplicates
 from tabclass.llm.packing import place_pieces, plan_packing, tokenize_pieces
@@ -268,6 +269,30 @@ modification, are permitted provided that the following conditions are met:
     assert got == {0: ["BSD-2-Clause"], 1: ["MIT", "all rights reserved"], 2: [], 3: [], 4: []}
 
 
+GNU_NOTICE = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+NOTICES = {
+    "GPL-2.0-or-later": GNU_NOTICE.format("program", ";", "", ";", "2"),
+    "GPL-3.0-or-later": GNU_NOTICE.format("program", ":", "", ",", "3"),
+    "LGPL-2.1-or-later": GNU_NOTICE.format("library", ";", "Lesser ", ";", "2.1"),
+    "AGPL-3.0-or-later": GNU_NOTICE.format("program", ":", "Affero ", ",", "3"),
+    "GPL-2.0-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. This software is distributed without any warranty.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "MIT": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.',
+}
+
+
+@pytest.mark.parametrize("licence", NOTICES)
+@pytest.mark.parametrize("sign", ["", " * ", "// ", "# "])
+def test_wrapped_and_commented_licences(licence, sign):
+    lines = [line for part in NOTICES[licence].split("\n") for line in textwrap.wrap(part, 70) or [""]]
+    text = "\n".join(sign + line for line in ["Copyright 2020 A. Name", *lines, "", "Other words."])
+    found = known_sentences(text)
+    assert [name for _, name in match_rules([s for _, s in found])] == [licence]
+    assert len({name for _, name in found}) == len(found)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     path = jobs.tokenizer_path("word_bpe_49k.json")
