@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 ROUNDS = 6
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d"
+_DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+MONTH_FIRST = rf"{_MONTH}/(?:1[3-9]|2\d|3[01])/{_YEAR}"  # other dates with slashes are read day first
 
 EMAIL = r"[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-DATE = rf"(?<!\d)(?:{_YEAR}-{_MONTH}-{_DAY}|{_DAY}\.{_MONTH}\.{_YEAR}|{_DAY}/{_MONTH}/{_YEAR})(?!\d)"
+DATE = rf"(?<!\d)(?:{_YEAR}-{_MONTH}-{_DAY}|{_DAY}\.{_MONTH}\.{_YEAR}|{_DAY}/{_MONTH}/{_YEAR}|{MONTH_FIRST})(?!\d)"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
-CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}(?:[ -]?\d{1,4})?(?:[ -]?\d{1,3})?(?!\d)"
-PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{8,15}(?!\d)"
+CARD = r"(?<!\d)\d{4}(?:(?:[ -]?\d{4}){2}(?:[ -]?\d{1,4})?(?:[ -]?\d{1,3})?|[ -]\d{6}[ -]\d{4,5})(?!\d)"
+# International numbers have 8 to 15 digits in groups of any size, which end where a date or card number starts.
+_ABROAD = rf"\+\d(?:(?![ .-](?:{DATE}|{ADDRESS}|{CARD}))(?:[ .-]|\)[ .-]?)?\(?\d){{7,14}}(?!\d)"
+PHONE = rf"{_ABROAD}|" r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 # Numbers from one that may start a card number up to the next value of another kind:
 # only check digits tell which of them make a card number.
@@ -34,7 +37,7 @@ PERSONAL = "|".join([EMAIL, DATE, ADDRESS, TOKEN, NUMBERS, SOCIAL, PHONE])
 
 DIGITS = "0123456789"
 LETTERS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåæçèéêëìíîïñòóôõöøùúûüýßœ")
-FIRST_DAY = "1920-01-01"  # dates are permuted within the 65,536 days from here
+FIRST_DAY, DAYS = "1900-01-01", 73_049  # to the end of 2099
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -165,22 +168,48 @@ def _address(value: Column, secret: str) -> Column:
     return _let(F.split(value, r"\."), numbers)
 
 
-def _day(value: Column, pattern: str, secret: str) -> Column:
-    """The pseudonym of a date written in ``pattern``; null if there is none."""
+def _permute_day(day: Column, secret: str) -> Column:
+    """Another day of the range. The first 65,536 days are permuted and then the
+    last, which together reach all of them."""
+
+    def block(first: int) -> Callable[[Column], Column]:
+        def moved(n: Column) -> Column:
+            new = permute_bits(F.floor((n - first) / 256), (n - first) % 256, 8, f"{secret}|{first}")
+            return F.when(n.between(first, first + 65_535), _let(new, lambda s: s["l"] * 256 + s["r"] + first)).otherwise(n)
+
+        return moved
+
+    return _let(_let(day.cast("long"), block(0)), block(DAYS - 65_536))
+
+
+def _day(value: Column, order: str, secret: str) -> Column:
+    """The pseudonym of a date written in ``order``, such as d.M.yyyy, with leading
+    zeros if ``value`` has them; null if there is no such date."""
     start = F.lit(FIRST_DAY).cast("date")
+    padded = order.replace("d", "dd").replace("M", "MM")
+
+    def written(n: Column) -> Column:
+        day = F.date_add(start, n.cast("int"))
+        return F.when(value.rlike(r"(?<!\d)\d(?!\d)"), F.date_format(day, order)).otherwise(F.date_format(day, padded))
 
     def moved(n: Column) -> Column:
-        new = permute_bits(F.floor(n / 256), n % 256, 8, secret)
-        day = _let(new, lambda s: F.date_format(F.date_add(start, (s["l"] * 256 + s["r"]).cast("int")), pattern))
-        return F.when(n.between(0, 65_535), day)
+        new = _permute_day(n, secret)
+        if order.startswith("M"):
+            # Permuted on until the day is above 12 again, so that the date still reads month first.
+            def on(m: Column, _: Column) -> Column:
+                return F.when(F.dayofmonth(F.date_add(start, m.cast("int"))) > 12, m).otherwise(_permute_day(m, secret))
+
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(64)), new, on)
+        return F.when(n.isNotNull(), _let(new, written))
 
-    return _let(F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), start), moved)
+    return _let(F.datediff(F.try_to_timestamp(value, F.lit(order)).cast("date"), start), moved)
 
 
 def _date(value: Column, secret: str) -> Column:
-    """Dates outside the permuted range, and impossible ones, stay."""
-    new = F.when(value.contains("-"), _day(value, "yyyy-MM-dd", secret)).when(value.contains("."), _day(value, "dd.MM.yyyy", secret))
-    return F.coalesce(new.otherwise(_day(value, "dd/MM/yyyy", secret)), value)
+    """Impossible dates stay."""
+    new = F.when(value.contains("-"), _day(value, "yyyy-M-d", secret)).when(value.contains("."), _day(value, "d.M.yyyy", secret))
+    new = new.when(value.rlike(f"^{MONTH_FIRST}$"), _day(value, "M/d/yyyy", secret))
+    return F.coalesce(new.otherwise(_day(value, "d/M/yyyy", secret)), value)
 
 
 def _email(value: Column, secret: str) -> Column:

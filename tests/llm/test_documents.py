@@ -200,6 +200,11 @@ PERSONAL = [
     ("at 10.20.30.40!!", r"at \d+\.\d+\.\d+\.\d+!!"),
     ("call +1 (017) 555-7713.", r"call \+1 \(\d{3}\) \d{3}-\d{4}\."),
     ("pay 4111 1111 1111 1111", r"pay \d{4} \d{4} \d{4} \d{4}"),
+    ("born 12/25/1980", r"born (0[1-9]|1[0-2])/(1[3-9]|2\d|3[01])/\d{4}"),
+    ("born 5.3.1980", r"born \d\d?\.\d\d?\.\d{4}"),
+    ("born 1900-01-01 or 31.12.2099", r"born \d{4}-\d\d-\d\d or \d\d\.\d\d\.\d{4}"),
+    ("pay 3782 822463 10005", r"pay \d{4} \d{6} \d{5}"),
+    ("call +33 1 23 45 67 89, 5 times", r"call \+\d\d \d \d\d \d\d \d\d \d\d, 5 times"),
 ]
 
 
@@ -240,6 +245,15 @@ def test_pseudonyms_are_one_to_one(spark):
     assert replace_personal_values(days, "k").select("text").distinct().count() == 3000
 
 
+def test_pseudonyms_of_all_days_are_one_to_one(spark):
+    day = F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int"))
+    days = spark.range(73_049).select("id", F.date_format(day, "yyyy-MM-dd").alias("text"))
+    new = replace_personal_values(days, "k").select("text")
+    assert new.distinct().count() == 73_049 and new.agg(F.min("text"), F.max("text")).first()[:] == ("1900-01-01", "2099-12-31")
+    month_first = spark.range(3000).select("id", F.date_format(day, "MM/dd/yyyy").alias("text")).where(F.dayofmonth(day) > 12)
+    assert replace_personal_values(month_first, "k").select("text").distinct().count() == month_first.count()
+
+
 def test_languages_of_held_out_texts(spark, docs):
     rng = random.Random(5)
     sounds = {"aa": "ka lo mi ru", "bb": "schn eit ung ach", "cc": "ción que ella ño"}
