@@ -5,13 +5,15 @@ cross-entropy with Adam and mini-batches, as it would be trained on one
 machine. Training rows never leave the executors; this uses local training with
 parameter averaging (Zinkevich et al. 2010; McMahan et al. 2017):
 
-1. Each row gets a shard from a hash of its key; the shard count follows the
-   row count so that one shard fits a Python worker. The sharded table is
-   hash-partitioned by shard and checkpointed once into the shared folder.
+1. Each row gets a shard from a hash of its key. The sharded table has one
+   partition for each shard, its rows in the order of their hash, and is
+   checkpointed once into the shared folder.
 2. Each epoch broadcasts the weights, both Adam moments and the step count.
    ``mapInPandas`` over the shard-partitioned table runs sequential Adam over
-   mini-batches of each shard, in an order fixed by (seed, epoch, shard); the
-   training rows are read where they lie and never shuffled again.
+   mini-batches of each shard as its rows arrive, so a worker holds one Arrow
+   batch however large the shard is. Rows of an Arrow batch are taken in an order
+   fixed by (seed, epoch, shard); they are read where they lie and never shuffled
+   again.
 3. Each shard returns its state, and Spark ML's ``Summarizer`` averages the
    states weighted by shard size in two levels (about sqrt(shards) groups of
    about sqrt(shards) shards), so no task receives every state. Only the
@@ -137,12 +139,13 @@ def batch_gradient_fn(sizes):
 
 
 def _epoch_fn(sizes, lr, batch_size, seed, epoch, state_bc):
-    """The per-shard training step of one epoch (self-contained for workers)."""
+    """The training of one shard for one epoch (self-contained for workers)."""
     n_params = sum(sizes[i] * sizes[i + 1] + sizes[i + 1] for i in range(len(sizes) - 1))
     beta1, beta2, eps = ADAM_BETA1, ADAM_BETA2, ADAM_EPS
     gradient = batch_gradient_fn(sizes)
 
-    def train_shard(pdf):
+    def train_partition(batches):
+        """One shard, trained on as its rows arrive."""
         import numpy as np
         import pandas as pd
 
@@ -151,18 +154,12 @@ def _epoch_fn(sizes, lr, batch_size, seed, epoch, state_bc):
         m = state[n_params : 2 * n_params].copy()
         v = state[2 * n_params : 3 * n_params].copy()
         t = int(state[3 * n_params])
-        pdf = pdf.sort_values("key", kind="mergesort")
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        shard = int(pdf["shard"].iloc[0])
-        n = len(y)
-        rng = np.random.default_rng([int(seed), int(epoch), shard])
-        order = rng.permutation(n)
-        loss_sum, correct, steps = 0.0, 0, 0
-        for start in range(0, n, batch_size):
-            idx = order[start : start + batch_size]
-            yb = y[idx]
-            loss, p, grad = gradient(theta, x[idx], yb)
+        n, loss_sum, correct, steps = 0, 0.0, 0, 0
+
+        def step(xb, yb):
+            nonlocal n, loss_sum, correct, steps, t, theta, m, v
+            loss, p, grad = gradient(theta, xb, yb)
+            n += len(yb)
             loss_sum += float(loss.sum())
             correct += int(((p > 0.5) == (yb == 1.0)).sum())
             t += 1
@@ -173,32 +170,42 @@ def _epoch_fn(sizes, lr, batch_size, seed, epoch, state_bc):
             v += (1.0 - beta2) * grad * grad
             alpha = lr * np.sqrt(1.0 - beta2**t) / (1.0 - beta1**t)
             theta -= alpha * m / (np.sqrt(v) + eps)
+
+        shard, x, y = None, None, None  # x and y: rows that did not fill a mini-batch
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if shard is None:
+                shard = int(pdf["shard"].iloc[0])
+                rng = np.random.default_rng([int(seed), int(epoch), shard])
+            pdf = pdf.sort_values("key", kind="mergesort")
+            order = rng.permutation(len(pdf))
+            new_x = np.stack(pdf["features"].to_numpy()).astype(np.float64)[order]
+            new_y = pdf["label"].to_numpy(dtype=np.float64)[order]
+            del pdf
+            x = new_x if x is None else np.concatenate([x, new_x])
+            y = new_y if y is None else np.concatenate([y, new_y])
+            full = len(y) - len(y) % batch_size
+            for start in range(0, full, batch_size):
+                step(x[start : start + batch_size], y[start : start + batch_size])
+            x, y = x[full:].copy(), y[full:].copy()
+        if shard is None:
+            return
+        if len(y):
+            step(x, y)
         if not np.all(np.isfinite(theta)):
             raise FloatingPointError("network weights became non-finite; check the inputs are finite")
-        out_state = np.concatenate([theta, m, v])
-        return pd.DataFrame(
+        yield pd.DataFrame(
             {
                 "shard": [shard],
                 "n": [n],
                 "loss_sum": [loss_sum],
                 "n_correct": [correct],
                 "steps": [steps],
-                "state": [out_state],
+                "state": [np.concatenate([theta, m, v])],
             }
         )
 
-    def train_partition(batches):
-        """All rows of a partition (one or a few whole shards, as the table
-        was hash-partitioned by shard); each shard trains on its own rows."""
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        for _, shard_rows in rows.groupby("shard", sort=True):
-            yield train_shard(shard_rows)
-
     return train_partition
 
 
@@ -214,6 +221,13 @@ EPOCH_SCHEMA = T.StructType(
 )
 
 
+def cluster_shards(matrix: DataFrame, min_shards: int = 4, rows_per_shard: int = 250_000) -> int:
+    """Shards to train ``matrix`` with: as many as the cluster has cores, but no more
+    than leave each enough rows to learn from between two averages."""
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    return max(min_shards, min(cores, matrix.count() // rows_per_shard))
+
+
 def dense_net_fit(
     matrix: DataFrame,
     hidden=(128, 64),
@@ -226,8 +240,8 @@ def dense_net_fit(
 ) -> DenseNet:
     """Train on ``matrix`` (key, features array<double>, label) and return the
     averaged network with one history row per epoch (epoch, n_rows, loss,
-    accuracy). ``shards`` is the number of workers that train side by side; each
-    holds its share of the rows, so choose more of them for larger tables."""
+    accuracy). ``shards`` is the number of workers that train side by side
+    (see ``cluster_shards``)."""
     spark = matrix.sparkSession
     shared_dir(spark)
     sharded = matrix.select(
@@ -236,7 +250,8 @@ def dense_net_fit(
         F.col("label").cast("double").alias("label"),
         F.pmod(F.xxhash64(F.col(key), F.lit(int(seed))), F.lit(shards)).cast("int").alias("shard"),
     )
-    sharded = sharded.repartitionById(shards, "shard").checkpoint(eager=True)
+    by_hash = [F.xxhash64("key", F.lit(int(seed))), "key"]
+    sharded = sharded.repartitionById(shards, "shard").sortWithinPartitions(*by_hash).checkpoint(eager=True)
     first = sharded.select(F.size("features").alias("k")).first()
     if first is None:
         raise ValueError("no training rows")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabclass.columns import FEATURES, KEY, LABEL
 from tabclass.functions.metrics import confusion_aggs, full_metrics, hard_auc_of, log_loss_term
-from tabclass.models.dense_net import DenseNet, dense_net_fit, history_table, net_probability
+from tabclass.models.dense_net import DenseNet, cluster_shards, dense_net_fit, history_table, net_probability
 from tabclass.models.forest import forest_estimator
 from tabclass.models.logreg import linear_probability, logreg_estimator, pipeline_fit, positive_probability
 from tabclass.operators.cleaning import clean_transactions, dedupe_txns, features_finite
@@ -197,9 +197,10 @@ def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, trai
 
 def train_dense_net(train_rows: DataFrame, hidden=(128, 64), lr=0.001, epochs=10, batch_size=32, seed=42,
                     key: str = KEY) -> DenseNet:
+    matrix = training_matrix(train_rows, key=key)
     return dense_net_fit(
-        training_matrix(train_rows, key=key), hidden=hidden, lr=lr, epochs=epochs,
-        batch_size=batch_size, seed=seed, key=key,
+        matrix, hidden=hidden, lr=lr, epochs=epochs,
+        batch_size=batch_size, seed=seed, key=key, shards=cluster_shards(matrix),
     )
 
 

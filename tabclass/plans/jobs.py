@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabclass.columns import CSV_COLUMNS, FEATURES, KEY, LABEL
 from tabclass.functions.metrics import full_metrics
 from tabclass.models import saved
-from tabclass.models.dense_net import dense_net_fit, history_table, net_weight_rows
+from tabclass.models.dense_net import cluster_shards, dense_net_fit, history_table, net_weight_rows
 from tabclass.models.forest import forest_estimator, forest_node_table
 from tabclass.models.logreg import (
     coefficient_rows,
@@ -334,7 +334,8 @@ def forest_fit(spark, base_dir, num_trees: int = 10, max_depth: int = 5, seed: i
 def _fit_net_on_clean(spark, base_dir, epochs=10):
     """Train the network on all clean rows."""
     clean = _clean_rows(spark, base_dir)
-    return dense_net_fit(features.training_matrix(clean), epochs=epochs)
+    matrix = features.training_matrix(clean)
+    return dense_net_fit(matrix, epochs=epochs, shards=cluster_shards(matrix))
 
 
 def dense_net_fit_job(spark, base_dir, model_id: str = "dense-net-trained"):

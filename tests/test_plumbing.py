@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import gc
+import weakref
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from tabclass.models.dense_net import ADAM_BETA1, ADAM_BETA2, ADAM_EPS, batch_gradient_fn, dense_net_fit, glorot_init
+from tabclass.models.dense_net import ADAM_BETA1, ADAM_BETA2, ADAM_EPS, _epoch_fn, batch_gradient_fn, dense_net_fit, glorot_init
 from tabclass.operators.features import label_indexer
 from tabclass.plans import experiments
 from tabclass.sources.tables import read_card_txns
@@ -45,6 +50,25 @@ def test_one_shard_equals_local_adam(spark):
     assert np.allclose(net.params, want, rtol=1e-9, atol=1e-12)
 
 
+def test_a_worker_lets_rows_go_as_it_trains():
+    sizes, rng, sent, alive = [3, 4, 1], np.random.default_rng(1), [], []
+
+    def batches():
+        for i in range(8):
+            frame = pd.DataFrame({"key": range(50), "features": list(rng.normal(size=(50, 3))), "label": rng.integers(0, 2, 50) * 1.0, "shard": 0})
+            sent.append(weakref.ref(frame))
+            yield frame
+            del frame
+            gc.collect()
+            alive.append(sum(ref() is not None for ref in sent))
+
+    theta = glorot_init(sizes, 1)
+    state = SimpleNamespace(value=np.concatenate([theta, np.zeros(2 * len(theta) + 1)]))
+    (out,) = _epoch_fn(sizes, 0.01, 16, 1, 1, state)(batches())
+    assert out["n"][0] == 400 and out["steps"][0] == 25
+    assert max(alive) <= 1
+
+
 def test_label_stage_refuses_unseen_labels(spark):
     df = spark.createDataFrame([(0.0,), (5.0,)], "Class double")
     with pytest.raises(Exception):
