@@ -112,6 +112,18 @@ def _probe_and_insert(new: pa.Table, old: pa.Table) -> pa.Table:
     )
 
 
+def _insert_confirmed(keys: pa.Table, old: pa.Table) -> pa.Table:
+    """Insert each key into the first filter that confirms it, where it is also removed."""
+    filters = [CuckooFilter.from_bytes(b) for b in old.column("filter").to_pylist()]
+    hashes = _hashes(keys.column("key"))
+    for f in filters:
+        held = f.contains(hashes)
+        if held.any():
+            f.insert(hashes[held])
+        hashes = hashes[~held]
+    return pa.table({"shard": old.column("shard"), "filter": pa.array([f.to_bytes() for f in filters], pa.binary())})
+
+
 def add_documents(index: LineIndex | None, docs: DataFrame) -> LineIndex:
     """The index with ``docs`` added; None starts a new one. The documents must
     not be in the index yet; rows that repeat a doc_id are one document."""
@@ -133,9 +145,14 @@ def add_documents(index: LineIndex | None, docs: DataFrame) -> LineIndex:
     if first:
         # No earlier counts: what a filter confirms here can only be a chance match within the batch.
         return LineIndex(postings, counts.unionByName(asked), filters, index.shards)
-    merged = index.counts.unionByName(asked).groupBy("shard", "key").agg(F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"))
-    counts = write_table(counts.unionByName(merged), f"{base}/counts")
-    return LineIndex(index.postings.unionByName(postings), counts, filters, index.shards)
+    both = index.counts.withColumn("counted", F.lit(True)).unionByName(asked.withColumn("counted", F.lit(False)))
+    sums = [F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"), F.max("counted").alias("counted")]
+    merged = write_table(both.groupBy("shard", "key").agg(*sums), f"{base}/merged")
+    # Keys confirmed by chance get a place of their own, which stays when the other key goes.
+    chance = merged.where("NOT counted").select("shard", "key")
+    filters = chance.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(_insert_confirmed, "shard int, filter binary")
+    counts = write_table(counts.unionByName(merged.select(*names)), f"{base}/counts")
+    return LineIndex(index.postings.unionByName(postings), counts, write_table(filters, f"{base}/filters"), index.shards)
 
 
 def _remove_keys(gone: pa.Table, old: pa.Table) -> pa.Table:

@@ -14,9 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass.llm import jobs
+from tabclass.llm.cuckoo import CuckooFilter
 from tabclass.llm.language_id import fit_languages, predict_languages
 from tabclass.llm.licenses import known_sentences, match_rules, scan_licenses
-from tabclass.llm.line_dedup import add_documents, dedup_lines, drop_shared_lines, remove_documents
+from tabclass.llm.line_dedup import add_documents, dedup_lines, drop_shared_lines, line_key, remove_documents
 from tabclass.llm.near_dup import keep_one_of_each_group, near_duplicates
 from tabclass.llm.packing import place_pieces, plan_packing, tokenize_pieces
 from tabclass.llm.pieces import encode_documents
@@ -124,6 +125,21 @@ def test_line_index_takes_additions_back(spark, docs, rows):
     assert sorted(again.counts.collect()) == sorted(both.counts.collect())
 
 
+def test_a_line_confirmed_by_chance_outlives_the_other(spark):
+    def table(*rows):
+        return spark.createDataFrame(list(rows), "doc_id long, text string")
+
+    first = add_documents(None, table((1, "\n".join(f"an early line {i}" for i in range(2000)))))
+    filters = [CuckooFilter.from_bytes(r.filter) for r in first.filters.collect()]
+    lines = [f"a late line {i}" for i in range(200_000)]
+    hashes = np.frombuffer(b"".join(line_key(line.encode())[3:11] for line in lines), np.uint64)
+    chance = [lines[i] for i in np.flatnonzero(np.any([f.contains(hashes) for f in filters], axis=0))]
+    assert chance
+    later = remove_documents(add_documents(first, table((2, "\n".join(chance)))), table((1, "")).select("doc_id"))
+    last = add_documents(later, table((3, "\n".join(chance))))
+    assert [r.n_docs for r in last.counts.collect()] == [2] * len(chance)
+
+
 def test_near_duplicates_against_all_pairs(docs, rows):
     sets = []
     for _, text in rows:
