@@ -9,14 +9,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabclass.llm.filter_audit import audit_filters
 from tabclass.llm.language_id import fit_languages, predict_languages
 from tabclass.llm.licenses import scan_licenses
 from tabclass.llm.line_dedup import dedup_lines
+from tabclass.llm.line_quality import fit_line_quality, score_by_lines
 from tabclass.llm.near_dup import near_duplicates
 from tabclass.llm.packing import place_pieces, tokenize_pieces
 from tabclass.llm.pieces import encode_documents
 from tabclass.llm.pseudonyms import replace_personal_values
 from tabclass.llm.quality import fit_quality, judge_quality
+from tabclass.llm.spelling import group_spellings
 from tabclass.llm.top_k import nearest_vectors
 from tabclass.llm.url_filter import apply_rules, fit_addresses, judge_addresses
 from tabclass.sources.tables import read_table
@@ -86,3 +89,22 @@ def encoded_documents(spark: SparkSession, base_dir: str, model_file: str | None
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences that each document names or quotes."""
     return scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters removes from each source in every order of them."""
+    return audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def spelling_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The usual form of each frequent word that may be a variant of another."""
+    return group_spellings(read_table(spark, base_dir, "documents"))
+
+
+def line_quality_scores(spark: SparkSession, base_dir: str, min_score: float = 0.3) -> DataFrame:
+    """The quality of each document by its lines, learned from labelled documents.
+    A fifth of the documents, chosen by their keys, is held out to measure it."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_by_lines(docs, fit_line_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= min_score).cast("int").alias("predicted"), "n_lines", "good_share")
