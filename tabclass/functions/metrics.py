@@ -247,7 +247,7 @@ def _roc_fn(nkeys: int):
             outs = []
             for key, sub in groups:
                 before = totals.get(key)
-                out = sub[[*key_cols, "s"]].copy()
+                out = sub[[*key_cols, "s", "pos", "neg"]].copy()
                 for name in ("pos", "neg"):
                     out[f"ge_{name}"] = sub[name].cumsum() + (0 if before is None else int(before[f"ge_{name}"].iloc[0]))
                 out["part"], out["is_total"] = part, False
@@ -260,20 +260,16 @@ def _roc_fn(nkeys: int):
     return curve
 
 
-def roc_curve(df: DataFrame, keys=None, label: str = "y", score: str = "score") -> DataFrame:
-    """(keys, threshold, tpr, fpr) at every distinct score: the shares of
-    positives and negatives scoring at or above the threshold."""
+def counts_above(df: DataFrame, keys=None, label: str = "y", score: str = "score") -> DataFrame:
+    """(keys, s, pos, neg, pos_from, neg_from, n_pos, n_neg) at every distinct score
+    ``s``: the positives and negatives with this score, with at least this score, and
+    in the whole group."""
     keys = _keys(keys)
     levels = score_levels(df, keys, label, score)
+    counts = [T.StructField(c, T.LongType()) for c in ("pos", "neg", "ge_pos", "ge_neg")]
     schema = T.StructType(
         [levels.schema[k] for k in keys]
-        + [
-            T.StructField("s", T.DoubleType()),
-            T.StructField("ge_pos", T.LongType()),
-            T.StructField("ge_neg", T.LongType()),
-            T.StructField("part", T.IntegerType()),
-            T.StructField("is_total", T.BooleanType()),
-        ]
+        + [T.StructField("s", T.DoubleType()), *counts, T.StructField("part", T.IntegerType()), T.StructField("is_total", T.BooleanType())]
     )
     ranged = levels.repartitionByRange(*keys, "s").sortWithinPartitions(*keys, F.col("s").desc())
     curve = ranged.mapInPandas(_roc_fn(len(keys)), schema)
@@ -292,12 +288,58 @@ def roc_curve(df: DataFrame, keys=None, label: str = "y", score: str = "score")
         F.sum("ge_neg").over(whole).alias("n_neg"),
     )
     rows = curve.where(~F.col("is_total")).join(offsets, [*keys, "part"], "inner")
-    return rows.select(
-        *keys,
+    reached = [(F.col(f"{c}_above") + F.col(f"ge_{c}")).alias(f"{c}_from") for c in ("pos", "neg")]
+    return rows.select(*keys, "s", "pos", "neg", *reached, "n_pos", "n_neg")
+
+
+def roc_curve(df: DataFrame, keys=None, label: str = "y", score: str = "score") -> DataFrame:
+    """(keys, threshold, tpr, fpr) at every distinct score: the shares of
+    positives and negatives scoring at or above the threshold."""
+    return counts_above(df, keys, label, score).select(
+        *_keys(keys),
         F.col("s").alias("threshold"),
-        F.try_divide((F.col("pos_above") + F.col("ge_pos")).cast("double"), F.col("n_pos")).alias("tpr"),
-        F.try_divide((F.col("neg_above") + F.col("ge_neg")).cast("double"), F.col("n_neg")).alias("fpr"),
+        F.try_divide(F.col("pos_from").cast("double"), F.col("n_pos")).alias("tpr"),
+        F.try_divide(F.col("neg_from").cast("double"), F.col("n_neg")).alias("fpr"),
+    )
+
+
+def paired_difference(scores: DataFrame, key: str, scorer: str, label: str = "y", score: str = "score") -> DataFrame:
+    """For each two scorers that share a ``key``: their ROC areas over the shared rows,
+    the difference, its standard error and their quotient (DeLong et al. 1988).
+
+    A positive's placement is the share of negatives below it, and a negative's the share of
+    positives above it, ties counting half; the error follows from how much the placements
+    under both scorers differ. One pass ranks the rows of all pairs of scorers under both."""
+    known = scores.where(F.col(score).isNotNull() & ~F.isnan(score))
+    a = known.select(key, F.col(scorer).alias("model_a"), F.col(label).alias("y"), F.col(score).alias("score_a"))
+    b = known.select(key, F.col(scorer).alias("model_b"), F.col(score).alias("score_b"))
+    both = a.join(b, key).where("model_a < model_b").drop(key)
+    both = write_table(both, f"{run_dir(scores.sparkSession, 'paired')}/both")
+    pair = ["model_a", "model_b"]
+    sides = [F.struct(F.lit(side).alias("side"), F.col(f"score_{side}").alias("s")) for side in "ab"]
+    levels = counts_above(both.select(*pair, "y", F.inline(F.array(*sides))), [*pair, "side"], "y", "s")
+    for side in "ab":
+        placed = levels.where(F.col("side") == side).select(
+            *pair,
+            F.col("s").alias(f"score_{side}"),
+            (1 - F.try_divide(F.col("neg_from") - F.col("neg") / 2, "n_neg")).alias(f"pos_{side}"),
+            F.try_divide(F.col("pos_from") - F.col("pos") / 2, "n_pos").alias(f"neg_{side}"),
+        )
+        both = both.join(placed, [*pair, f"score_{side}"])
+    pos, neg = F.col("y") == 1.0, F.col("y") == 0.0
+    found = both.groupBy(*pair).agg(
+        F.count_if(pos).alias("n_pos"),
+        F.count_if(neg).alias("n_neg"),
+        F.avg(F.when(pos, F.col("pos_a"))).alias("auc_a"),
+        F.avg(F.when(pos, F.col("pos_b"))).alias("auc_b"),
+        F.var_samp(F.when(pos, F.col("pos_a") - F.col("pos_b"))).alias("_pos"),
+        F.var_samp(F.when(neg, F.col("neg_a") - F.col("neg_b"))).alias("_neg"),
     )
+    found = found.withColumns({
+        "auc_diff": F.col("auc_a") - F.col("auc_b"),
+        "std_error": F.sqrt(F.try_divide("_pos", "n_pos") + F.try_divide("_neg", "n_neg")),
+    })
+    return found.select(*pair, "n_pos", "n_neg", "auc_a", "auc_b", "auc_diff", "std_error", F.try_divide("auc_diff", "std_error").alias("z"))
 
 
 def ranking_auc_binned(

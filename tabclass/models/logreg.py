@@ -55,15 +55,20 @@ def positive_probability(labels: list[str], positive: str = "1.0", col: str = "p
     return vector_to_array(F.col(col))[labels.index(positive)]
 
 
-def fit_logreg(train: DataFrame, max_iter: int = 10, label: str = LABEL) -> LogisticRegressionModel:
+def _assembled(train: DataFrame, label: str, features: list[str] | None) -> DataFrame:
+    features = features or FEATURES
+    return feature_vector_assembler(features).transform(train.select(*features, F.col(label).cast("double").alias("y")))
+
+
+def fit_logreg(train: DataFrame, max_iter: int = 10, label: str = LABEL, features: list[str] | None = None) -> LogisticRegressionModel:
     """Fit on a 0/1 label column directly (no dictionary)."""
-    assembled = feature_vector_assembler().transform(train.select(*FEATURES, F.col(label).cast("double").alias("y")))
+    assembled = _assembled(train, label, features)
     return logreg_estimator(max_iter, "y").fit(assembled)
 
 
-def fit_logreg_converged(train: DataFrame, label: str = LABEL, tol: float = 1e-12, max_iter: int = 100):
+def fit_logreg_converged(train: DataFrame, label: str = LABEL, tol: float = 1e-12, max_iter: int = 100, features: list[str] | None = None):
     """Maximum-likelihood coefficients (intercept, weights) by IRLS."""
-    assembled = feature_vector_assembler().transform(train.select(*FEATURES, F.col(label).cast("double").alias("y")))
+    assembled = _assembled(train, label, features)
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", labelCol="y", featuresCol="features",
         fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=tol,

@@ -9,11 +9,12 @@ whatever its value. Its text form is Spark's cast of the double to a string
 from __future__ import annotations
 
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.columns import FEATURES, KEY, LABEL
 from tabclass.functions.joins import join_small
+from tabclass.functions.ordered import with_rank
 
 MAX_CLASSES = 10_000
 
@@ -48,24 +49,25 @@ def label_text(c: Column) -> Column:
     return c.cast("double").cast("string")
 
 
+def label_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """(label, n_rows) for each distinct label."""
+    return df.groupBy(label_text(F.col(label)).alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def label_index_fit(df: DataFrame, label: str = LABEL) -> DataFrame:
     """The dictionary as a table: (label, n_rows, label_index).
 
-    The count is a partial-then-final aggregate; the ranking window then runs
-    over one row per distinct label, which is bounded by the class count.
-    """
-    counts = df.groupBy(label_text(F.col(label)).alias("label")).agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    rank = Window.orderBy(F.col("n_rows").desc(), F.col("label").asc())
-    return counts.withColumn("label_index", (F.row_number().over(rank) - 1).cast("int"))
+    Labels are counted and then ranked across ranges of their counts, so however
+    many there are, no task sees them all."""
+    ranked = with_rank(label_counts(df, label), [F.col("n_rows").desc(), F.col("label").asc()], "label_index")
+    return ranked.withColumn("label_index", F.col("label_index").cast("int"))
 
 
-def label_dictionary(dictionary: DataFrame) -> list[str]:
-    """The fitted labels in index order. This is a model parameter, one entry
-    per class, and is the only thing that reaches the driver. More than
+def label_dictionary(counts: DataFrame) -> list[str]:
+    """The labels of ``label_counts`` in index order. This is a model parameter, one
+    entry per class, and is the only thing that reaches the driver. More than
     ``MAX_CLASSES`` labels are no classes to fit and raise an error."""
-    rows = dictionary.orderBy("label_index").select("label").limit(MAX_CLASSES + 1).collect()
+    rows = counts.orderBy(F.col("n_rows").desc(), "label").select("label").limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} distinct labels; filter the label column before fitting")
     return [r["label"] for r in rows]

@@ -14,7 +14,7 @@ from tabclass.functions.numbers import is_finite
 from tabclass.models.forest import forest_estimator
 from tabclass.models.logreg import logreg_estimator, pipeline_fit, positive_probability
 from tabclass.operators.cleaning import dedupe_txns, scorable_transactions
-from tabclass.operators.features import label_dictionary, label_index_fit
+from tabclass.operators.features import label_counts, label_dictionary
 from tabclass.operators.sampling import split_bucket
 from tabclass.plans.experiments import experiment_rows, fit_and_score, materialize
 from tabclass.runtime import run_dir, write_table
@@ -40,7 +40,7 @@ def archive_backtest(spark: SparkSession, base_dir: str, seed: int = 42) -> Data
     test = materialize(experiment_rows(feed))
     train = experiment_rows(read_card_txns(spark, base_dir, ARCHIVE)).join(feed.select(KEY), KEY, "left_anti")
     train = materialize(train)
-    labels, folder = label_dictionary(label_index_fit(train)), run_dir(spark, "archive_backtest")
+    labels, folder = label_dictionary(label_counts(train)), run_dir(spark, "archive_backtest")
     scored = []
     for model in MODELS:
         scores = fit_and_score(spark, model, train, test, labels, seed).withColumn("model", F.lit(model))
@@ -58,7 +58,7 @@ def cross_validate_models(spark: SparkSession, base_dir: str, folds: int = 5, se
     folds of the archive. A row's fold follows from its key and the seed. One
     row per model and fold is written beside the result."""
     rows = materialize(experiment_rows(read_card_txns(spark, base_dir, ARCHIVE)))
-    labels, folder = label_dictionary(label_index_fit(rows)), run_dir(spark, "cross_validate")
+    labels, folder = label_dictionary(label_counts(rows)), run_dir(spark, "cross_validate")
     fold = split_bucket(F.col(KEY), seed) % folds
     scored = []
     for i in range(folds):
@@ -81,7 +81,7 @@ def fit_reload_decode(spark: SparkSession, base_dir: str, seed: int = 42) -> Dat
     feed are not looked at."""
     rows = materialize(experiment_rows(read_card_txns(spark, base_dir, ARCHIVE)))
     asked = materialize(scorable_transactions(read_card_txns(spark, base_dir), [KEY, *FEATURES]))
-    labels, folder = label_dictionary(label_index_fit(rows)), run_dir(spark, "fit_reload_decode")
+    labels, folder = label_dictionary(label_counts(rows)), run_dir(spark, "fit_reload_decode")
     scored = []
     for name, estimator in (("logreg", logreg_estimator()), ("forest", forest_estimator(seed=seed))):
         pipeline_fit(rows, labels, estimator).save(f"{folder}/{name}")

@@ -26,9 +26,9 @@ from tabclass.operators.cleaning import clean_transactions, dedupe_txns, feature
 from tabclass.operators.features import (
     feature_array,
     label_decode,
+    label_counts,
     label_dictionary,
     label_encode,
-    label_index_fit,
     training_matrix,
 )
 from tabclass.operators.sampling import is_train
@@ -117,7 +117,7 @@ def logistic_experiment(
     fitted coefficients as a column expression (an infinite feature gives a
     probability of 0 or 1, an undefined one predicts genuine)."""
     rows = materialize(rows)
-    labels = label_dictionary(label_index_fit(rows))
+    labels = label_dictionary(label_counts(rows))
     train_mask = is_train(F.col(key), train_share, seed)
     if "1.0" in labels and len(labels) > 1:
         fit_rows = rows.where(train_mask & features_finite())
@@ -154,7 +154,7 @@ def forest_experiment(spark: SparkSession, card_txns: DataFrame, train_share: fl
                       num_trees: int = 10, max_depth: int = 5) -> DataFrame:
     """The same flow with a forest of ten Gini trees of depth five."""
     rows = materialize(experiment_rows(card_txns))
-    labels = label_dictionary(label_index_fit(rows))
+    labels = label_dictionary(label_counts(rows))
     est = forest_estimator(num_trees, max_depth, seed)
     _, scored = _fit_and_score_pipeline(rows, labels, est, KEY, train_share, seed)
     p = positive_probability(labels)
@@ -176,7 +176,7 @@ def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, trai
     projected = card_txns.select(KEY, *FEATURES, LABEL)
     kept = projected.where(features_finite() & F.col(LABEL).isNotNull() & ~F.isnan(LABEL))
     rows = materialize(dedupe_txns(kept))
-    labels = label_dictionary(label_index_fit(rows))
+    labels = label_dictionary(label_counts(rows))
     est = forest_estimator(num_trees, max_depth, seed)
     _, scored = _fit_and_score_pipeline(rows, labels, est, KEY, train_share, seed)
     test_scores = scored.select(
@@ -275,7 +275,7 @@ def compare_models(spark: SparkSession, card_txns: DataFrame, models=("logreg",
     hard AUC, ranking AUC, accuracy, log loss, seconds of fit and score, and
     rank by ranking AUC."""
     rows = materialize(experiment_rows(card_txns))
-    labels = label_dictionary(label_index_fit(rows))
+    labels = label_dictionary(label_counts(rows))
     out_dir = run_dir(spark, "compare_models")
     scored_tables, seconds = [], []
     for model in models:
@@ -304,7 +304,7 @@ def experiment_test_scores(spark: SparkSession, card_txns: DataFrame, model: str
     probability of Class 1, prediction and predictedLabel."""
     share = 0.8 if model == "dense_net" else 0.7
     rows = materialize(experiment_rows(card_txns))
-    labels = label_dictionary(label_index_fit(rows))
+    labels = label_dictionary(label_counts(rows))
     scores = _score_test_rows(spark, model, rows, labels, share, 42, {})
     scores = scores.withColumnRenamed("y", LABEL)
     scores = label_encode(scores, labels)

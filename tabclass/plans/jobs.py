@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabclass.columns import CSV_COLUMNS, FEATURES, KEY, LABEL
 from tabclass.functions.metrics import full_metrics
-from tabclass.models import saved
+from tabclass.models import release, saved
 from tabclass.models.dense_net import cluster_shards, dense_net_fit, history_table, net_weight_rows
 from tabclass.models.forest import forest_estimator, forest_node_table
 from tabclass.models.logreg import (
@@ -28,13 +28,15 @@ from tabclass.models.logreg import (
     linear_probability,
     weight_rows,
 )
-from tabclass.operators import cleaning, features, reports, sampling, scores
+from tabclass.operators import cleaning, features, history, reports, sampling, scores
 from tabclass.operators.features import feature_vector_assembler
 from tabclass.plans import experiments, monitoring
 from tabclass.runtime import commit_part, committed_parts, input_key, job_dir, run_dir, write_table
 from tabclass.sources import landing
 from tabclass.sources.tables import read_card_txns, read_table
 
+FIRST_CHARGE_SECONDS = 28 * 86_400.0
+
 
 # ---------------------------------------------------------------- cleaning
 
@@ -111,7 +113,7 @@ def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score-log predictions decoded through the dictionary of clean rows."""
     clean = cleaning.clean_transactions(read_card_txns(spark, base_dir).select(KEY, *FEATURES, LABEL))
-    labels = features.label_dictionary(features.label_index_fit(clean))
+    labels = features.label_dictionary(features.label_counts(clean))
     log = read_table(spark, base_dir, "score_log").where(F.col("score").isNotNull())
     pred = log.select(
         "score_id", "model_id", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0).alias("prediction")
@@ -206,6 +208,21 @@ def merchant_capture_rates(spark, base_dir):
     return monitoring.merchant_capture_rates(_pairs(spark, base_dir, ["merchant_id"]))
 
 
+def calibrate_scorers(spark, base_dir):
+    """Per scorer, the fraud probability that each range of its scores stands for."""
+    return monitoring.calibrate_scorers(_pairs(spark, base_dir))
+
+
+def compare_scorers_paired(spark, base_dir):
+    """Difference of each two scorers' ranking AUC on shared transactions, with its error."""
+    return monitoring.compare_scorers_paired(_pairs(spark, base_dir))
+
+
+def card_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known of each transaction's card and merchant when the card was charged."""
+    return history.card_history_features(read_card_txns(spark, base_dir), read_table(spark, base_dir, "label_feedback"))
+
+
 # -------------------------------------------------------------- experiments
 
 
@@ -266,6 +283,26 @@ def relabelled_logreg_experiment(spark, base_dir, train_share: float = 0.7, seed
     )
 
 
+def history_logreg_experiment(spark, base_dir, train_share: float = 0.7, seed: int = 42, max_iter: int = 10):
+    """The logistic experiment without and with the card's and merchant's past, on the
+    same rows: how much the past helps. A card's first charge counts as one after
+    ``FIRST_CHARGE_SECONDS``. The scored test rows are written beside the result."""
+    seen = card_history_features(spark, base_dir).fillna(FIRST_CHARGE_SECONDS, ["seconds_since_last"])
+    rows = experiments.materialize(_clean_rows(spark, base_dir).join(seen, KEY), "history_experiment")
+    train = sampling.is_train(F.col(KEY), train_share, seed)
+    sets = {"base": FEATURES, "history": FEATURES + history.HISTORY}
+    scores = []
+    for name, columns in sets.items():
+        model = fit_logreg(rows.where(train), max_iter, features=columns)
+        p = linear_probability(model.intercept, list(model.coefficients), columns)
+        scores.append(F.struct(F.lit(name).alias("feature_set"), p.alias("score")))
+    scored = rows.where(~train).select(KEY, F.col(LABEL).alias("y"), F.inline(F.array(*scores)))
+    scored = write_table(scored, f"{run_dir(spark, 'history_experiment')}/test_scores")
+    n_train = F.lit(rows.where(train).count()).cast("long").alias("n_train")
+    columns = ["tp", "fp", "fn", "tn", "hard_auc", "ranking_auc", "log_loss"]
+    return full_metrics(scored, ["feature_set"]).select("feature_set", n_train, F.col("n").alias("n_test"), *columns)
+
+
 def _clean_rows(spark, base_dir):
     """The clean table projected to the key, the 29 features and the label."""
     return cleaning.clean_transactions(read_card_txns(spark, base_dir).select(KEY, *FEATURES, LABEL))
@@ -416,6 +453,15 @@ def saved_model_validate(spark, base_dir):
     )
 
 
+def release_saved_models(spark, base_dir):
+    """Release the delivered model versions over the saved ones and compare both on
+    clean transactions. The saved tables are the first version of a fresh store."""
+    store = f"{run_dir(spark, 'release_saved_models')}/models"
+    release.publish({kind: read_table(spark, base_dir, name) for kind, name in release.TABLES.items()}, store)
+    delivered = {kind: read_table(spark, base_dir, f"{name}_new") for kind, name in release.TABLES.items()}
+    return release.release_models(store, delivered, _clean_rows(spark, base_dir))
+
+
 # ----------------------------------------------------------------- landing
 
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabclass.functions.isotonic import isotonic_blocks
 from tabclass.functions.metrics import (
     binary_accuracy,
     binary_cross_entropy,
     binary_summary,
     confusion_at_thresholds,
     full_metrics,
+    paired_difference,
     ranking_auc,
     ranking_auc_binned,
     roc_curve,
@@ -98,3 +100,16 @@ def merchant_capture_rates(pairs: DataFrame) -> DataFrame:
         F.count_if(~y & flagged).cast("long").alias("false_alarms"),
     )
     return agg.withColumn("capture_rate", F.try_divide(F.col("caught").cast("double"), F.col("n_fraud")))
+
+
+def calibrate_scorers(pairs: DataFrame) -> DataFrame:
+    """Per scorer, ranges of scores with the share of fraud among them, rising
+    from range to range: the best such map by squared error."""
+    blocks = isotonic_blocks(pairs, ["model_id"])
+    return blocks.select("model_id", "score_from", "score_to", "n", F.col("n_pos").alias("n_fraud"), "probability")
+
+
+def compare_scorers_paired(pairs: DataFrame) -> DataFrame:
+    """For each two scorers, whether one ranks fraud better than the other on the
+    transactions that both scored."""
+    return paired_difference(pairs, "txn_id", "model_id")

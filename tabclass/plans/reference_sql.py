@@ -420,6 +420,48 @@ LANDING_CLEAN = (
     f"WHERE {FINITE_FEATURES} AND Class IN (0.0, 1.0)"
 )
 
+CARD_HISTORY_FEATURES = f"""
+WITH txns AS (SELECT txn_id, card_id, merchant_id, event_ts, Amount FROM ({DEDUPED})),
+frauds AS (
+  SELECT t.merchant_id, min(r.reported_ts) AS reported_ts
+  FROM ({CAST_LABEL}) r JOIN txns t ON r.txn_id = t.txn_id WHERE r.label = 1 GROUP BY t.merchant_id, t.txn_id
+)
+SELECT txn_id,
+       count(*) OVER day AS card_n_24h,
+       coalesce(sum(CASE WHEN isfinite(Amount) THEN Amount END) OVER day, 0) AS card_amount_24h,
+       epoch_us(event_ts) / 1e6 - max(epoch_us(event_ts)) OVER earlier / 1e6 AS seconds_since_last,
+       (SELECT count(*) FROM frauds f WHERE f.merchant_id = txns.merchant_id AND f.reported_ts < txns.event_ts) AS merchant_frauds_known
+FROM txns
+WINDOW day AS (PARTITION BY card_id ORDER BY event_ts RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       earlier AS (PARTITION BY card_id ORDER BY event_ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+# Each two scorers on the transactions both scored; a window up to the current score counts
+# ties whole, so half of them is taken back.
+_PLACED = ", ".join(
+    f"(sum({other}) OVER (PARTITION BY a, b ORDER BY s{x} {order}) - sum({other}) OVER (PARTITION BY a, b, s{x}) / 2) "
+    f"/ nullif(sum({other}) OVER (PARTITION BY a, b), 0) AS {name}_{x}"
+    for name, other, order in (("pos", "1 - y", ""), ("neg", "y", "DESC"))
+    for x in "ab"
+)
+COMPARE_SCORERS_PAIRED = f"""
+WITH pairs AS ({PAIRS}),
+shared AS (
+  SELECT p.model_id AS a, q.model_id AS b, p.y, p.score AS sa, q.score AS sb
+  FROM pairs p JOIN pairs q ON p.txn_id = q.txn_id AND p.model_id < q.model_id
+),
+placed AS (SELECT a, b, y, {_PLACED} FROM shared),
+found AS (
+  SELECT a AS model_a, b AS model_b, count(*) FILTER (WHERE y = 1) AS n_pos, count(*) FILTER (WHERE y = 0) AS n_neg,
+         avg(pos_a) FILTER (WHERE y = 1) AS auc_a, avg(pos_b) FILTER (WHERE y = 1) AS auc_b,
+         var_samp(pos_a - pos_b) FILTER (WHERE y = 1) AS s_pos, var_samp(neg_a - neg_b) FILTER (WHERE y = 0) AS s_neg
+  FROM placed GROUP BY a, b
+)
+SELECT model_a, model_b, n_pos, n_neg, auc_a, auc_b, auc_a - auc_b AS auc_diff, sqrt(s_pos / n_pos + s_neg / n_neg) AS std_error,
+       (auc_a - auc_b) / nullif(sqrt(s_pos / n_pos + s_neg / n_neg), 0) AS z
+FROM found
+"""
+
 # Query name -> reference SQL.
 ALL: dict[str, str] = {
     "txn_dedupe": TXN_DEDUPE,
@@ -446,6 +488,8 @@ ALL: dict[str, str] = {
     "model_metrics_from_log": MODEL_METRICS_FROM_LOG,
     "daily_model_metrics": DAILY_MODEL_METRICS,
     "merchant_capture_rates": MERCHANT_CAPTURE_RATES,
+    "card_history_features": CARD_HISTORY_FEATURES,
+    "compare_scorers_paired": COMPARE_SCORERS_PAIRED,
     "logreg_score_saved": LOGREG_SCORE_SAVED,
     "forest_score_saved": FOREST_SCORE_SAVED,
     "dense_net_score_saved": DENSE_NET_SCORE_SAVED,

@@ -20,7 +20,7 @@ from tabclass.models.dense_net import net_probability
 from tabclass.models.forest import forest_estimator
 from tabclass.models.logreg import logreg_estimator, pipeline_fit, positive_probability
 from tabclass.operators import cleaning
-from tabclass.operators.features import feature_array, label_dictionary, label_index_fit
+from tabclass.operators.features import feature_array, label_counts, label_dictionary
 from tabclass.operators.sampling import is_train
 from tabclass.plans.experiments import materialize, train_dense_net
 from tabclass.runtime import commit_part, committed_parts
@@ -59,7 +59,7 @@ def run_one(spark: SparkSession, spec: dict, rows: DataFrame) -> DataFrame:
         )
         p = net_probability(spark, net.sizes, net.params, feature_array())
     else:
-        labels = label_dictionary(label_index_fit(rows))
+        labels = label_dictionary(label_counts(rows))
         if model == "logreg":
             est = logreg_estimator(int(spec["max_iter"] or 10))
         elif model == "forest":

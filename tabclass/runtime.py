@@ -81,16 +81,22 @@ def committed_parts(spark: SparkSession, table: str, column: str) -> list[str]:
     return sorted(n.partition("=")[2] for n in names if n.startswith(f"{column}="))
 
 
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a written folder its final name, in one step on shared file systems."""
+    jvm = spark.sparkContext._jvm
+    path, target_path = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target_path) or not fs.rename(path, target_path):
+        raise RuntimeError(f"could not finish {target}")
+
+
 def commit_part(df: DataFrame, table: str, column: str, value: str) -> None:
     """Add ``df`` to ``table`` as the part ``column=value``. It is written under
     a name that readers skip and then renamed, so a stopped write leaves nothing
     that counts, whether or not the cluster writes success markers."""
-    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    unfinished, part = f"{table}/_writing-{uuid.uuid4().hex}", f"{table}/{column}={value}"
+    unfinished = f"{table}/_writing-{uuid.uuid4().hex}"
     df.write.parquet(unfinished)
-    path = jvm.org.apache.hadoop.fs.Path(unfinished)
-    if not path.getFileSystem(conf).rename(path, jvm.org.apache.hadoop.fs.Path(part)):
-        raise RuntimeError(f"could not finish {part}")
+    rename_folder(df.sparkSession, unfinished, f"{table}/{column}={value}")
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -73,3 +73,22 @@ def test_depth_one_forest_splits_on_best_gini_gain(spark, sf001):
     leaves = {r.node: r.fraud_share for r in nodes if r.feature is None}
     assert leaves[root.left_child] == pytest.approx(shares[0], abs=1e-9)
     assert leaves[root.right_child] == pytest.approx(shares[1], abs=1e-9)
+
+
+def test_jobs_on_the_archive_reach_their_closed_forms(spark, sf001):
+    from tabclass.plans import fit_checks
+
+    for row in fit_checks.logreg_single_feature_log_odds(spark, sf001).collect():
+        assert row.coefficient == pytest.approx(row.log_odds, rel=1e-6)
+    rows = cleaning.clean_transactions(read_card_txns(spark, sf001, "card_txns_archive")).select(*FEATURES, LABEL).toPandas()
+    flags, fraud = rows[FEATURES] > 0, rows[LABEL]
+
+    def impurity(share):
+        return 2 * share * (1 - share)
+
+    gains = [impurity(fraud.mean()) - sum(side.mean() * impurity(fraud[side].mean()) for side in (flags[f], ~flags[f]) if side.any()) for f in FEATURES]
+    best = FEATURES[max(range(len(FEATURES)), key=lambda i: gains[i])]
+    found = fit_checks.forest_depth1_closed_form(spark, sf001).orderBy("tree").collect()
+    assert [r.tree for r in found] == list(range(10)) and {r.feature for r in found} == {best}
+    assert found[0].gain == pytest.approx(max(gains), rel=1e-9)
+    assert (found[0].share_0, found[0].share_1) == pytest.approx((fraud[~flags[best]].mean(), fraud[flags[best]].mean()))

@@ -51,7 +51,7 @@ def test_exact_auc_and_hard_auc(spark, rows):
 @given(labels=st.lists(st.sampled_from([0.0, 1.0, 2.0, -1.0, 10.0]), min_size=1, max_size=40))
 def test_decode_inverts_encode(spark, labels):
     df = spark.createDataFrame([(v,) for v in labels], "Class double")
-    dictionary = features.label_dictionary(features.label_index_fit(df))
+    dictionary = features.label_dictionary(features.label_counts(df))
     enc = features.label_encode(df, dictionary)
     dec = features.label_decode(enc, dictionary, index_col="indexedLabel").collect()
     assert all(r.predictedLabel == str(r.Class) for r in dec)
