@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ BANDS, ROWS = 40, 4  # two sets at 75 % meet in no band once in four million tim
 BASE, RATE = 1.001, 20.0  # of the registers' logarithmic scale
 MIN_ESTIMATE = 0.55  # five standard deviations below 0.75
 LEADERS = 3
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 _rng = np.random.default_rng(20_240_229)
 _FACTORS = _rng.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -138,16 +139,6 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.filter(pa.array(j >= MIN_ESTIMATE)).select(["a", "b"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        good = []
-        for x, y in zip(batch.column("sa").to_pylist(), batch.column("sb").to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            good.append(100 * both >= MIN_PERCENT * (len(x) + len(y) - both))
-        yield batch.filter(pa.array(good, pa.bool_())).select(["a", "b"])
-
-
 def class_sets(asked: DataFrame, classes: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """(class, shingles) for the classes in ``asked``, from their texts. A doc_id
     may stand for several texts, so the set's digest picks the right one."""
@@ -156,13 +147,13 @@ def class_sets(asked: DataFrame, classes: DataFrame, docs: DataFrame, folder: st
         for batch in tb.pieces(batches):
             found = list(shingle_sets(*tb.flat(batch.column("text"))))
             same = [digest(s) == d for s, d in zip(found, zip(batch.column("d1").to_pylist(), batch.column("d2").to_pylist()))]
-            out = pa.RecordBatch.from_arrays([batch.column("class"), pa.array([s.tobytes() for s in found], pa.binary())], ["class", "shingles"])
+            out = pa.RecordBatch.from_arrays([batch.column("class"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["class", "shingles"])
             yield out.filter(pa.array(same))
 
     asked = asked.join(classes.select("class", "source_id", "d1", "d2"), "class")
     texts = docs.select(F.col("doc_id").alias("text_id"), "text")
     texts = texts.join(asked, F.col("text_id").eqNullSafe(F.col("source_id"))).select("class", "d1", "d2", "text")
-    return write_table(texts.mapInArrow(run, "class long, shingles binary"), folder)
+    return write_table(texts.mapInArrow(run, "class long, shingles array<long>"), folder)
 
 
 def confirm_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
@@ -172,17 +163,21 @@ def confirm_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, folder:
     likely = write_table(sized.mapInArrow(_likely, "a long, b long"), f"{folder}/likely")
     full = class_sets(likely.select(F.explode(F.array("a", "b")).alias("class")).distinct(), classes, docs, f"{folder}/sets")
     sides = [full.select(F.col("class").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"]
-    both = likely.join(sides[0], "a").join(sides[1], "b").select("a", "b", "sa", "sb")
-    return write_table(both.mapInArrow(_confirmed, "a long, b long").distinct(), f"{folder}/links")
+    both = likely.join(sides[0], "a").join(sides[1], "b").withColumn("shared", F.size(F.array_intersect("sa", "sb")))
+    similar = 100 * F.col("shared") >= MIN_PERCENT * (F.size("sa") + F.size("sb") - F.col("shared"))
+    return write_table(both.where(similar).select("a", "b").distinct(), f"{folder}/links")
 
 
 def _links_across(rows: pa.Table) -> pa.Table:
     """Links that connect different groups among the classes of one block."""
     classes, groups = rows.column("class").to_numpy(), rows.column("group").to_numpy().copy()
-    sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
-    sizes = np.array([len(s) for s in sets])
-    order = np.argsort(np.concatenate(sets), kind="stable")
-    shingles, owner = np.concatenate(sets)[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    column = rows.column("shingles")
+    sizes = pc.list_value_length(column).to_numpy().astype(np.int64)
+    shingles = pc.list_flatten(column).to_numpy()
+    sets = np.split(shingles, np.cumsum(sizes)[:-1])
+    order = np.argsort(shingles)
+    shingles, owner = shingles[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
     names, count = np.unique(groups, return_counts=True)
     found = []
     # Every pair across groups has a member outside the largest group.

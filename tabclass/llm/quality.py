@@ -16,12 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tabclass.llm import textbytes as tb
 from tabclass.llm.samples import bounded_sample
+from tabclass.runtime import run_dir, write_table
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -71,23 +74,24 @@ def hashed_buckets(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarr
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(label, fold, features), with features in the fields that store a sparse vector."""
     for batch in tb.pieces(batches):
         data, offsets = tb.flat(batch.column("text"))
         blocks = hashed_buckets(data, offsets)
         at, shares = [], []
-        for i in range(batch.num_rows):
+        n = batch.num_rows
+        for i in range(n):
             a, s = [], []
             for bucket, by_text in blocks:
                 own = bucket[by_text[i] : by_text[i + 1]]
-                which, n = np.unique(own, return_counts=True)
+                which, count = np.unique(own, return_counts=True)
                 a.append(which)
-                s.append(n * SHARE_SCALE / max(len(own), 1))
+                s.append(count * SHARE_SCALE / max(len(own), 1))
             at.append(np.concatenate(a).astype(np.int32))
             shares.append(np.concatenate(s))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), batch.column("fold"), pa.array(at, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float64()))],
-            ["label", "fold", "at", "shares"],
-        )
+        vector = [pa.array(np.zeros(n, np.int8)), pa.array(np.full(n, 2 << BUCKET_BITS, np.int32)), pa.array(at, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float64()))]
+        features = pa.StructArray.from_arrays(vector, ["type", "size", "indices", "values"])
+        yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("fold"), features], ["label", "fold", "features"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
@@ -99,17 +103,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         F.col("doc_id"), F.col("quality").cast("double").alias("label"), F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)).alias("fold")
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "fold", "text")
-    width = 2 << BUCKET_BITS
-    vector = F.udf(lambda at, shares: Vectors.sparse(width, at, shares), VectorUDT())
-    rows = texts.mapInArrow(_training_rows, "label double, fold long, at array<int>, shares array<double>")
-    rows = rows.repartition(FIT_PARTS).select("label", "fold", vector("at", "shares").alias("features")).persist()
+    stored = f"{run_dir(docs.sparkSession, 'quality')}/rows"
+    fields = VectorUDT.sqlType().simpleString()
+    write_table(texts.mapInArrow(_training_rows, f"label double, fold long, features {fields}").repartition(FIT_PARTS), stored)
+    # The stored fields are read back as the vectors that they stand for.
+    schema = StructType([StructField("label", DoubleType()), StructField("fold", LongType()), StructField("features", VectorUDT())])
+    rows = docs.sparkSession.read.schema(schema).parquet(stored).persist()
     try:
         kinds = {(r.fold == 0, r.label) for r in rows.groupBy("fold", "label").count().collect()}
         if len(kinds) < 4:
             return None
         model = LogisticRegression(maxIter=60, regParam=1e-3, standardization=False).fit(rows.where("fold <> 0"))
-        margin = F.udf(lambda v: Vectors.dense([float(v[1])]), VectorUDT())
-        held = model.transform(rows.where("fold = 0")).select("label", margin("rawPrediction").alias("features"))
+        margin = array_to_vector(F.slice(vector_to_array("rawPrediction"), 2, 1))
+        held = model.transform(rows.where("fold = 0")).select("label", margin.alias("features"))
         curve = LogisticRegression(maxIter=60, regParam=1e-3).fit(held)
         return QualityModel(model.coefficients.toArray(), model.intercept, float(curve.coefficients[0]), curve.intercept)
     finally:
