@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm import textbytes as tb
+from tabclass.runtime import run_dir, write_table
 
 FILTERS = "ABCDE"
 MIN_WORDS = 200
@@ -65,7 +66,8 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     part = F.coalesce(F.col("source").cast("string"), F.lit(""))
     rows = docs.select("doc_id", part.alias("part"), text.alias("text"), F.length(text).alias("code_points"), F.unhex(F.sha2(text, 256)).alias("digest"))
     rows = rows.mapInArrow(_failures, "doc_id long, part string, digest binary, failed int")
-    rows = rows.groupBy("doc_id", "part", "digest", "failed").agg(F.count(F.lit(1)).alias("n"))
+    # Written once, so that texts are read once.
+    rows = write_table(rows.groupBy("doc_id", "part", "digest", "failed").agg(F.count(F.lit(1)).alias("n")), f"{run_dir(docs.sparkSession, 'filter_audit')}/failures")
     first = rows.groupBy(F.col("digest").alias("same")).agg(F.min("doc_id").alias("first_id"))
     rows = rows.join(first, (F.col("digest") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
     return rows.select("doc_id", "part", F.when(F.col("same").isNull(), F.col("failed") + COPY).otherwise(F.col("failed")).alias("failed"), "n")

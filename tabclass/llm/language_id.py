@@ -26,6 +26,7 @@ def fold(key: str = "doc_id") -> F.Column:
 def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ContextModels:
     """Models of the languages in ``lang``, each from at most ``per_language``
     documents outside the held-out fold."""
+    docs = docs.select("doc_id", "lang", "text")
     known = docs.select("doc_id", "lang").where((fold() != HELD_OUT) & F.col("lang").isNotNull())
     languages = [r.lang for r in known.select("lang").distinct().collect()]
     chosen = known.limit(0)

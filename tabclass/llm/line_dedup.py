@@ -195,16 +195,16 @@ def _kept(text: bytes, drop: list[bytes] | None) -> tuple[int, int, bytes]:
     return len(lines), len(lines) - len(stay), b"\n".join(stay)
 
 
-def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, index: LineIndex, counted: bool = True) -> DataFrame:
     """``docs`` with all columns; each text without the lines that a document
-    with a smaller doc_id holds too. Two columns are added: ``n_lines`` (before)
-    and ``n_dropped``; columns of these names are replaced.
+    with a smaller doc_id holds too. If ``counted``, two columns are added: ``n_lines``
+    (before) and ``n_dropped``; columns of these names are replaced.
 
     Null texts count as one empty line and stay null. A null doc_id stands for
     one document after all others. Rows that repeat a doc_id are one document,
     so neither loses a line to the other. Of a document all of whose lines go,
     an empty text stays."""
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    names = [c for c in docs.columns if not counted or c not in ("n_lines", "n_dropped")]
     at = names.index("text")
     joined = docs.select(
         F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names))).alias("row")
@@ -222,10 +222,11 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "n_lines", "n_dropped"])
 
     schema = ", ".join([*(f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(fields)), "n_lines long", "n_dropped long"])
-    return flat.mapInArrow(run, schema).toDF(*names, "n_lines", "n_dropped")
+    result = flat.mapInArrow(run, schema)
+    return result.toDF(*names, "n_lines", "n_dropped") if counted else result.drop("n_lines", "n_dropped").toDF(*names)
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
+def dedup_lines(docs: DataFrame, counted: bool = True) -> DataFrame:
     """``drop_shared_lines`` of ``docs`` against an index of themselves."""
-    return drop_shared_lines(docs, add_documents(None, docs))
+    return drop_shared_lines(docs, add_documents(None, docs), counted)
 

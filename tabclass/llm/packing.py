@@ -4,9 +4,9 @@ Only the histogram of piece lengths decides the packing, and it has at most as
 many entries as a sequence has tokens. Filling sequences is then a covering
 problem over configurations (multisets of lengths that fit together). It is
 solved by multiplicative weights: a knapsack table finds the configurations of
-highest weight, lengths that they cover lose weight, and so on; rounded counts
-are committed, and what is left over is solved again and at last placed by best
-fit. The resulting plan says, for the r-th piece of each length, in which
+highest weight, whole numbers of them are used, lengths that they cover lose weight,
+and so on until the demand is covered. A remainder that does not grow with the number
+of pieces is placed by best fit. The resulting plan says, for the r-th piece of each length, in which
 sequence and where it goes; pieces look their place up where they are.
 """
 
@@ -32,7 +32,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 
 BATCH_BYTES = 2_000_000
-ROUNDS = 12
+NEAR_BEST = 0.98
 # Punctuation that always starts a new token after a letter; apostrophes and the signs of special tokens may not.
 IS_MARK = np.isin(np.arange(256), list(b".,!?;:%$*&#"))
 # Byte-level tokenizers spell bytes that are no printable character as letters from code point 256 on.
@@ -150,27 +150,37 @@ def best_fill(lengths: np.ndarray, weight: np.ndarray, room: int) -> tuple[np.nd
     return best, take
 
 
-def weigh_configurations(lengths: np.ndarray, demand: np.ndarray, room: int) -> Counter:
-    """Configurations (sorted tuples of length indexes) with fractional counts
-    that together cover about the demand, most of them completely full."""
-    weight, amount = lengths / room, Counter()
-    for _ in range(ROUNDS):
-        best, take = best_fill(lengths, weight, room)
-        value = weight + best[room - lengths]
-        covered = np.zeros(len(lengths))
-        for i in np.flatnonzero(value >= (1 - 1 / ROUNDS) * value.max()):
-            items, left = [int(i)], room - lengths[i]
-            while take[left] >= 0:
-                items.append(int(take[left]))
-                left -= lengths[take[left]]
+def cover_demand(lengths: np.ndarray, demand: np.ndarray, room: int) -> tuple[Counter, np.ndarray]:
+    """(configurations with their counts, demand that is left), where a configuration is
+    a tuple of indexes into the sorted ``lengths``.
+
+    In each pass a knapsack table finds, for every length, the best sequence that holds
+    it. Those close to the best of all are used as often as the demand allows, and what
+    they cover loses weight. Only lengths of which there are enough to fill a whole
+    sequence take part, so every pass makes progress, and what is left is bounded by
+    ``room`` alone: fewer than ``room // length`` pieces of each length."""
+    weight, left, used = lengths / room, demand.copy(), Counter()
+    while True:
+        live = np.flatnonzero(left >= room // lengths)
+        if not len(live):
+            return used, left
+        own = lengths[live]
+        best, take = best_fill(own, weight[live], room)
+        value, covered = weight[live] + best[room - own], np.zeros(len(live))
+        for i in np.flatnonzero(value >= NEAR_BEST * value.max())[::-1].tolist():
+            items, free = [i], room - own[i]
+            while take[free] >= 0:
+                items.append(int(take[free]))
+                free -= own[take[free]]
             need = Counter(items)
-            n = min(demand[k] / c for k, c in need.items()) / ROUNDS
-            amount[tuple(sorted(items, reverse=True))] += n
-            for k, c in need.items():
-                covered[k] += n * c
-        weight = weight * np.exp(-covered / demand)
-        weight *= 1 / weight.max()
-    return amount
+            n = min(int(left[live[k]]) // c for k, c in need.items())
+            if n:
+                used[tuple(live[sorted(items, reverse=True)].tolist())] += n
+                for k, c in need.items():
+                    left[live[k]] -= n * c
+                    covered[k] += n * c
+        weight[live] *= np.exp(-covered / demand[live])
+        weight /= weight.max()
 
 
 def best_fit(lengths: list[int], room: int) -> list[list[int]]:
@@ -195,21 +205,10 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
 def plan_packing(histogram: dict[int, int], room: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
     """(lengths in a sequence, number of such sequences) that hold every piece
     counted in ``histogram`` exactly once."""
-    left, plan = Counter({k: n for k, n in histogram.items() if n}), Counter()
-    while sum(left.values()) > room:
-        lengths = np.array(sorted(left))
-        amount = weigh_configurations(lengths, np.array([left[k] for k in lengths.tolist()], float), room)
-        before = sum(left.values())
-        for items, n in amount.most_common():
-            need = Counter(int(lengths[i]) for i in items)
-            n = min(int(n + 0.5), *(left[k] // c for k, c in need.items()))
-            if n > 0:
-                plan[tuple(sorted(need.elements(), reverse=True))] += n
-                left.subtract({k: n * c for k, c in need.items()})
-        left = +left
-        if sum(left.values()) > 0.9 * before:
-            break
-    plan.update(map(tuple, best_fit(list(left.elements()), room)))
+    lengths = np.array(sorted(k for k, n in histogram.items() if n), np.int64)
+    used, left = cover_demand(lengths, np.array([histogram[k] for k in lengths.tolist()], np.int64), room)
+    plan = Counter({tuple(lengths[list(items)].tolist()): n for items, n in used.items()})
+    plan.update(map(tuple, best_fit(np.repeat(lengths, left).tolist(), room)))
     return list(plan.items())
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 6
+BLOCK = 128  # characters that the key stream of a round covers
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
@@ -59,7 +60,7 @@ def _feistel(left: Column, right: Column, step: Callable[[Column, Column, Column
 
 def permute_characters(value: Column, secret: str, alphabets: tuple[str, ...]) -> Column:
     """Permute texts of one pattern: each character moves within its alphabet;
-    characters of none stay. Values hold up to 128 characters."""
+    characters of none stay. Values hold up to ``BLOCK`` characters."""
 
     def step(half: Column, other: Column, turn: Column) -> Column:
         def moved(stream: Column) -> Column:
@@ -217,8 +218,13 @@ def _email(value: Column, secret: str) -> Column:
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     domain = F.substring_index(host, ".", -2)
     below = F.substring(host, F.lit(1), F.length(host) - F.length(domain))
-    change = [permute_characters(part, secret, (DIGITS, *LETTERS)) for part in (name, below)]
-    return F.concat(change[0], F.lit("@"), change[1], domain)
+
+    def change(part: Column) -> Column:
+        return permute_characters(part, secret, (DIGITS, *LETTERS))
+
+    # Hosts can be longer than what one permutation holds.
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(below) / BLOCK)), lambda i: change(F.substring(below, (i * BLOCK + 1).cast("int"), F.lit(BLOCK))))
+    return F.concat(change(name), F.lit("@"), F.array_join(blocks, ""), domain)
 
 
 def pseudonym(value: Column, secret: str) -> Column:

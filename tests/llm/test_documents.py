@@ -19,7 +19,7 @@ from tabclass.llm.language_id import fit_languages, predict_languages
 from tabclass.llm.licenses import known_sentences, match_rules, scan_licenses
 from tabclass.llm.line_dedup import add_documents, dedup_lines, drop_shared_lines, line_key, remove_documents
 from tabclass.llm.near_dup import keep_one_of_each_group, near_duplicates
-from tabclass.llm.packing import place_pieces, plan_packing, tokenize_pieces
+from tabclass.llm.packing import cover_demand, place_pieces, plan_packing, tokenize_pieces
 from tabclass.llm.pieces import encode_documents
 from tabclass.llm.pseudonyms import replace_personal_values
 from tabclass.llm.quality import fit_quality, judge_quality, keep_good
@@ -199,6 +199,20 @@ def test_packing_plan_is_near_the_lower_bound(seed):
     assert plan_packing({}) == []
 
 
+def test_what_the_packing_program_leaves_does_not_grow_with_the_pieces():
+    rng = random.Random(9)
+    few = Counter(min(4096, int(rng.lognormvariate(6, 1.2)) + 1) for _ in range(3_000))
+    lengths = np.array(sorted(few))
+    for times in (1, 10, 1000):
+        demand = times * np.array([few[k] for k in lengths.tolist()])
+        used, left = cover_demand(lengths, demand, 4096)
+        covered = np.zeros(len(lengths), int)
+        for items, n in used.items():
+            assert lengths[list(items)].sum() <= 4096
+            np.add.at(covered, list(items), n)
+        assert used and (covered + left == demand).all() and (left < 4096 // lengths).all()
+
+
 def test_pieces_equal_the_library_and_decode(docs, rows):
     import sentencepiece
 
@@ -239,6 +253,14 @@ def test_pseudonyms(spark):
     assert other[4] != out[4]
 
 
+def test_long_mail_hosts_keep_their_format(spark):
+    # Addresses made up for the test.
+    hosts = [".".join([letter * 60] * 4) + ".example.org" for letter in "ab"]
+    df = spark.createDataFrame([(i, f"write to me@{h} now") for i, h in enumerate(hosts)], "doc_id long, text string")
+    out = [r.text for r in replace_personal_values(df, "k").orderBy("doc_id").collect()]
+    assert all(re.fullmatch(r"write to [a-z]{2}@([a-z]{60}\.){4}example\.org now", t) for t in out) and out[0] != out[1]
+
+
 def test_only_valid_card_numbers_change(spark):
     # Numbers made up for the test; 4111111111111111 has a valid check digit.
     card, spaced = "4111111111111111", "4111 1111 1111 1111"
