@@ -29,18 +29,26 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that pass the fixed rules and that the model of labelled ones finds good.
+    Repeated rows are judged one by one; null and empty texts go."""
     return keep_good(docs, fit_quality(docs, read_table(spark, base_dir, "labels")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return _as_documents(dedup_lines(docs), docs)
+    """Texts without the lines that an earlier document has too. No document goes; of one
+    that loses all lines an empty text stays, and null texts stay null."""
+    return _as_documents(dedup_lines(docs, counted=False), docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each group of near-copies, that with the smallest doc_id. Null and
+    empty texts are no copies of each other and stay; rows that repeat a doc_id stay or go
+    together."""
     return keep_one_of_each_group(docs)
 
 
 def pseudonyms(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Texts with pseudonyms in place of personal values. No document goes."""
     return _as_documents(replace_personal_values(docs, EXAMPLE_SECRET), docs)
 
 
