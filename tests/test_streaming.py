@@ -68,6 +68,49 @@ def test_very_late_rows_are_kept_and_counted_whatever_the_micro_batches(spark):
         assert clean.count() == 8
 
 
+def test_an_hour_is_written_once_when_no_counted_row_can_follow(spark):
+    base = tempfile.mkdtemp(prefix="stream-hours-")
+    # Minutes after 10:00 at which transactions arrive; all are charged within the first hour but two.
+    arrivals = [[1, 5], [60, 179], [180], [185, 200], [340]]
+
+    def written():
+        return [(r.window_start.hour, r.n_txn) for r in spark.read.schema(streams.HOURS).parquet(f"{base}/table/hours").orderBy("window_start").collect()]
+
+    seen, key = [], 0
+    for i, minutes in enumerate(arrivals):
+        rows = []
+        for minute in minutes:
+            key += 1
+            row = list(txn(key, float(key % 2), minute))
+            if minute in (185, 340):
+                row[3] = dt.datetime(2026, 3, 2, 13, 1)
+            rows.append(tuple(row))
+        spark.createDataFrame(rows, TXN_SCHEMA).coalesce(1).write.parquet(f"{base}/in/c{i:04d}")
+        hours = streams.hourly_monitor(spark, f"{base}/in/c*", f"{base}/table", f"{base}/ck", ended=i == 4)
+        seen.append(written())
+    assert seen == [[], [], [(10, 4)], [(10, 4)], [(10, 4), (13, 2)]]
+    assert sorted((r.window_start.hour, r.n_txn, r.n_fraud, r.n_late) for r in hours.collect()) == [(10, 4, 2, 2), (13, 2, 0, 0)]
+
+
+def test_rescored_pairs_move_between_days_in_each_micro_batch(spark):
+    from tabclass.columns import SCORE_LOG_SCHEMA
+
+    feed = spark.createDataFrame([txn(i, float(i == 1), 1) for i in (1, 2)], TXN_SCHEMA)
+    day = [dt.datetime(2026, 3, d, 12) for d in range(1, 5)]
+    batches = [
+        [(1, 1, "m", day[0], 0.9), (2, 2, "m", day[0], 0.1)], [(3, 1, "m", day[1], 0.2)], [(4, 1, "m", day[0], 0.7), (5, 2, "m", day[2], None)],
+        [(6, 2, "m", day[2], 0.8), (7, 2, "m", day[3], 0.3), (8, 9, "m", day[3], 0.3)],
+    ]
+    want = [{(1, 2, 1, 0, 0, 1)}, {(1, 1, 0, 0, 0, 1), (2, 1, 0, 0, 1, 0)}, {(1, 1, 0, 0, 0, 1), (2, 1, 0, 0, 1, 0)}, {(2, 1, 0, 0, 1, 0), (4, 1, 0, 0, 0, 1)}]
+    for together in (False, True):
+        base = tempfile.mkdtemp(prefix="stream-days-")
+        for i, rows in enumerate(batches):
+            spark.createDataFrame(rows, SCORE_LOG_SCHEMA).coalesce(1).write.parquet(f"{base}/in/c{i:04d}")
+            if not together or i == 3:
+                days = streams.daily_confusion(spark, f"{base}/in/c*", feed, f"{base}/days", f"{base}/ck").collect()
+                assert {(r.day.day, r.n, r.tp, r.fp, r.fn, r.tn) for r in days} == want[i]
+
+
 def test_a_delivery_spread_over_micro_batches_parses_like_a_whole_one(spark):
     from tabclass.columns import CSV_COLUMNS, LINES_SCHEMA
     from tabclass.sources import landing
