@@ -40,6 +40,7 @@ from tabclass.runtime import shared_dir
 ADAM_BETA1 = 0.9
 ADAM_BETA2 = 0.999
 ADAM_EPS = 1e-7
+SHARDS = 4
 
 
 def layer_sizes(n_in: int, hidden) -> list[int]:
@@ -221,13 +222,6 @@ EPOCH_SCHEMA = T.StructType(
 )
 
 
-def cluster_shards(matrix: DataFrame, min_shards: int = 4, rows_per_shard: int = 250_000) -> int:
-    """Shards to train ``matrix`` with: as many as the cluster has cores, but no more
-    than leave each enough rows to learn from between two averages."""
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    return max(min_shards, min(cores, matrix.count() // rows_per_shard))
-
-
 def dense_net_fit(
     matrix: DataFrame,
     hidden=(128, 64),
@@ -236,12 +230,13 @@ def dense_net_fit(
     batch_size: int = 32,
     seed: int = 42,
     key: str = "txn_id",
-    shards: int = 4,
+    shards: int = SHARDS,
 ) -> DenseNet:
     """Train on ``matrix`` (key, features array<double>, label) and return the
     averaged network with one history row per epoch (epoch, n_rows, loss,
-    accuracy). ``shards`` is the number of workers that train side by side
-    (see ``cluster_shards``)."""
+    accuracy). ``shards`` is the number of workers that train side by side. It
+    shapes the result, so it is a setting of the job and follows neither the table nor
+    the cluster; raise it for large tables."""
     spark = matrix.sparkSession
     shared_dir(spark)
     sharded = matrix.select(

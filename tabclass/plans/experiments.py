@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabclass.columns import FEATURES, KEY, LABEL
 from tabclass.functions.metrics import confusion_aggs, full_metrics, hard_auc_of, log_loss_term
-from tabclass.models.dense_net import DenseNet, cluster_shards, dense_net_fit, history_table, net_probability
+from tabclass.models.dense_net import SHARDS, DenseNet, dense_net_fit, history_table, net_probability
 from tabclass.models.forest import forest_estimator
 from tabclass.models.logreg import linear_probability, logreg_estimator, pipeline_fit, positive_probability
 from tabclass.operators.cleaning import clean_transactions, dedupe_txns, features_finite
@@ -196,22 +196,22 @@ def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, trai
 
 
 def train_dense_net(train_rows: DataFrame, hidden=(128, 64), lr=0.001, epochs=10, batch_size=32, seed=42,
-                    key: str = KEY) -> DenseNet:
-    matrix = training_matrix(train_rows, key=key)
+                    key: str = KEY, shards: int = SHARDS) -> DenseNet:
     return dense_net_fit(
-        matrix, hidden=hidden, lr=lr, epochs=epochs,
-        batch_size=batch_size, seed=seed, key=key, shards=cluster_shards(matrix),
+        training_matrix(train_rows, key=key), hidden=hidden, lr=lr, epochs=epochs,
+        batch_size=batch_size, seed=seed, key=key, shards=shards,
     )
 
 
 def dense_net_experiment(spark: SparkSession, card_txns: DataFrame, train_share: float = 0.8, seed: int = 42,
-                         hidden=(128, 64), lr: float = 0.001, epochs: int = 10, batch_size: int = 32) -> DataFrame:
+                         hidden=(128, 64), lr: float = 0.001, epochs: int = 10, batch_size: int = 32,
+                         shards: int = SHARDS) -> DataFrame:
     """Clean, split 80/20, train the network across the cluster, and report
     test loss and one minus accuracy. The per-epoch history and the scored
     test rows are written beside the result."""
     rows = materialize(experiment_rows(card_txns))
     train_mask = is_train(F.col(KEY), train_share, seed)
-    net = train_dense_net(rows.where(train_mask), hidden, lr, epochs, batch_size, seed)
+    net = train_dense_net(rows.where(train_mask), hidden, lr, epochs, batch_size, seed, shards=shards)
     out_dir = run_dir(spark, "dense_net")
     write_table(history_table(spark, net), f"{out_dir}/history")
     test = rows.where(~train_mask)
@@ -253,7 +253,7 @@ def fit_and_score(spark: SparkSession, model: str, train: DataFrame, test: DataF
     if model == "dense_net":
         net = train_dense_net(
             train, settings.get("hidden", (128, 64)), settings.get("lr", 0.001), settings.get("epochs", 10),
-            settings.get("batch_size", 32), seed,
+            settings.get("batch_size", 32), seed, shards=settings.get("shards", SHARDS),
         )
         p = net_probability(spark, net.sizes, net.params, feature_array())
         return test.select(KEY, F.col(LABEL).alias("y"), p.alias("probability"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabclass.columns import CSV_COLUMNS, FEATURES, KEY, LABEL
 from tabclass.functions.metrics import full_metrics
 from tabclass.models import release, saved
-from tabclass.models.dense_net import cluster_shards, dense_net_fit, history_table, net_weight_rows
+from tabclass.models.dense_net import SHARDS, dense_net_fit, history_table, net_weight_rows
 from tabclass.models.forest import forest_estimator, forest_node_table
 from tabclass.models.logreg import (
     coefficient_rows,
@@ -241,9 +241,9 @@ def forest_experiment_all_labels(spark, base_dir):
     return experiments.forest_experiment_all_labels(spark, read_card_txns(spark, base_dir))
 
 
-def dense_net_experiment(spark, base_dir):
+def dense_net_experiment(spark, base_dir, shards: int = SHARDS):
     """The 29-128-64-1 network trained across the cluster, 80/20 split: test loss and error."""
-    return experiments.dense_net_experiment(spark, read_card_txns(spark, base_dir))
+    return experiments.dense_net_experiment(spark, read_card_txns(spark, base_dir), shards=shards)
 
 
 def compare_models(spark, base_dir):
@@ -368,24 +368,22 @@ def forest_fit(spark, base_dir, num_trees: int = 10, max_depth: int = 5, seed: i
     return write_table(nodes, f"{path}-nodes")
 
 
-def _fit_net_on_clean(spark, base_dir, epochs=10):
+def _fit_net_on_clean(spark, base_dir, shards, epochs=10):
     """Train the network on all clean rows."""
-    clean = _clean_rows(spark, base_dir)
-    matrix = features.training_matrix(clean)
-    return dense_net_fit(matrix, epochs=epochs, shards=cluster_shards(matrix))
+    return dense_net_fit(features.training_matrix(_clean_rows(spark, base_dir)), epochs=epochs, shards=shards)
 
 
-def dense_net_fit_job(spark, base_dir, model_id: str = "dense-net-trained"):
+def dense_net_fit_job(spark, base_dir, model_id: str = "dense-net-trained", shards: int = SHARDS):
     """Train on all clean rows; save the weights; return the epoch history."""
-    net = _fit_net_on_clean(spark, base_dir)
+    net = _fit_net_on_clean(spark, base_dir, shards)
     models_dir = f"{job_dir(spark, 'saved_models', input_key(base_dir))}/model_weights"
     save_model_rows(spark, net_weight_rows(spark, model_id, net), models_dir)
     return history_table(spark, net)
 
 
-def dense_net_weights(spark, base_dir, model_id: str = "dense-net-trained"):
+def dense_net_weights(spark, base_dir, model_id: str = "dense-net-trained", shards: int = SHARDS):
     """Train the network on all clean rows and return its saved weights."""
-    net = _fit_net_on_clean(spark, base_dir)
+    net = _fit_net_on_clean(spark, base_dir, shards)
     models_dir = f"{job_dir(spark, 'saved_models', input_key(base_dir))}/model_weights"
     return save_model_rows(spark, net_weight_rows(spark, model_id, net), models_dir)
 
