@@ -129,8 +129,7 @@ def fit_contexts(texts: DataFrame) -> ContextModels:
     """Models of the labels in ``texts`` (label, text), which must be a bounded
     sample, as the counts of its byte sequences reach the driver."""
     counts = texts.mapInArrow(_sequences, "label string, key long, n long").groupBy("label", "key").agg(F.sum("n").alias("n"))
-    # Long sequences that occur once say little and are most of the table.
-    rows = counts.where("n > 1 OR shiftright(key, 56) <= 3").toArrow()
+    rows = counts.toArrow()
     names = sorted(set(rows.column("label").unique().to_pylist()))
     number = {name: i for i, name in enumerate(names)}
     label = rows.column("label").combine_chunks().dictionary_encode()

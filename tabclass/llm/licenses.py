@@ -2,23 +2,29 @@
 
 Texts are cut where sentences or lines end, and the normalised pieces, alone or
 joined with those after them, are looked up among known licence sentences. So it
-does not matter how a text is wrapped or commented out. A licence is a rule: known sentences that follow each other in a given
-order, with any other text between them. Longer rules are tried first, and a
-sentence serves one rule only, so a text under three clauses is not also reported
-under two.
+does not matter how a text is wrapped or commented out. Some sentences have a gap
+for the name of a holder. A licence is a rule: known sentences that follow each
+other in a given order, with any other text between them. Longer rules are tried
+first, and a sentence serves one rule only, so a text under three clauses is not
+also reported under two.
+
+Sentences that only name a licence count too: its title, "licensed under the ..."
+within any sentence, and SPDX lines.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabclass.llm import textbytes as tb
 
-# Known sentences by identifier, in lower case with single spaces for all other signs.
+# Known sentences by identifier, in lower case with single spaces for all other signs;
+# GAP stands for the name of a person or organisation.
+GAP = "*"
 SENTENCES = {
     "apache-2-short": "licensed under the apache license version 2 0",
     "apache-2-header": "licensed under the apache license version 2 0 the license",
@@ -37,8 +43,10 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
     "following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "bsd-endorse": "neither the name of * nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission",
+    "bsd-endorse-author": "the name of * may not be used to endorse or promote products derived from this software without "
+    "specific prior written permission",
     "gpl-3-short": "this work is licensed under the gnu general public license version 3",
     "lgpl-3-title": "gnu lesser general public license version 3 29 june 2007",
     "mpl-2-form": "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -69,6 +77,7 @@ GNU = [
 # Licence and the sentences that make it, in order.
 RULES = [
     ("BSD-3-Clause", ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-3-Clause", ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-endorse-author")),
     ("BSD-2-Clause", ("bsd-conditions", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("Apache-2.0", ("apache-2-header", "apache-2-comply")),
@@ -95,8 +104,59 @@ RULES = [
     ("all rights reserved", ("reserved",)),
 ]
 
+# Licences by the names that texts call them, without the word "license" at the end.
+NAMES = {
+    "mit": "MIT",
+    "expat": "MIT",
+    "isc": "ISC",
+    "apache license version 2 0": "Apache-2.0",
+    "apache license v2 0": "Apache-2.0",
+    "apache license 2 0": "Apache-2.0",
+    "apache version 2 0": "Apache-2.0",
+    "apache 2 0": "Apache-2.0",
+    "apache 2": "Apache-2.0",
+    "bsd 2 clause": "BSD-2-Clause",
+    "2 clause bsd": "BSD-2-Clause",
+    "simplified bsd": "BSD-2-Clause",
+    "bsd 3 clause": "BSD-3-Clause",
+    "3 clause bsd": "BSD-3-Clause",
+    "new bsd": "BSD-3-Clause",
+    "modified bsd": "BSD-3-Clause",
+    "mozilla public license version 2 0": "MPL-2.0",
+    "mozilla public license v 2 0": "MPL-2.0",
+    "mozilla public license 2 0": "MPL-2.0",
+    "mpl 2 0": "MPL-2.0",
+    "cc0 1 0": "CC0-1.0",
+    "cc0": "CC0-1.0",
+    "cc by 4 0": "CC-BY-4.0",
+    "cc by sa 4 0": "CC-BY-SA-4.0",
+    "cc by nc 4 0": "CC-BY-NC-4.0",
+    "creative commons attribution 4 0": "CC-BY-4.0",
+    "creative commons attribution sharealike 4 0": "CC-BY-SA-4.0",
+    "creative commons attribution noncommercial 4 0": "CC-BY-NC-4.0",
+    "boost software license version 1 0": "BSL-1.0",
+    "boost software license 1 0": "BSL-1.0",
+    "eclipse public license version 2 0": "EPL-2.0",
+    "eclipse public license v 2 0": "EPL-2.0",
+    "eclipse public license 2 0": "EPL-2.0",
+}
+GNU_SHORT = {"": "gpl", "library ": "lgpl", "lesser ": "lgpl", "affero ": "agpl"}
+# Dates in the titles of licence texts.
+TITLE_DATES = {
+    "apache license version 2 0": "january 2004",
+    "boost software license version 1 0": "august 17th 2003",
+    "gnu general public license version 2": "june 1991",
+    "gnu general public license version 3": "29 june 2007",
+    "gnu lesser general public license version 2 1": "february 1999",
+    "gnu affero general public license version 3": "19 november 2007",
+}
+NAMED = "named "
+
 # Every known sentence has one of these; texts without any are not cut up.
-MARKERS = re.compile(r"licen[sc]ed|license|permission|redistribution|all[^a-z0-9]+rights|public[^a-z0-9]+domain|cc0", re.IGNORECASE)
+MARKERS = re.compile(
+    r"licen[sc]e|(?:released|distributed|available|published|provided|covered)[^a-z0-9]+(?:under|by)|name[^a-z0-9]+of|permission|redistribution|all[^a-z0-9]+rights|public[^a-z0-9]+domain|cc0",
+    re.IGNORECASE,
+)
 
 
 def _gnu_sentences() -> Iterator[tuple[str, str]]:
@@ -111,7 +171,30 @@ def _gnu_sentences() -> Iterator[tuple[str, str]]:
                 yield terms + only, f"{name}-only"
 
 
-_IDS = {sentence: name for name, sentence in SENTENCES.items()} | dict(_gnu_sentences())
+def _gnu_names() -> Iterator[tuple[str, str]]:
+    """(name, licence) for the GNU licences, without what follows the version."""
+    for _, licence, kind, version in GNU:
+        short = GNU_SHORT[kind]
+        for name in (f"gnu {kind}general public license", f"{kind}general public license", f"gnu {short}", short):
+            for number in (version, f"{version} 0"):
+                for sign in (" version ", " v", " v ", " ", "v"):
+                    yield f"{name}{sign}{number}", licence
+
+
+_GNU_NAMES = dict(_gnu_names())
+
+
+def _titles() -> Iterator[tuple[str, str]]:
+    """(sentence, identifier) of the lines that stand over licence texts or say
+    which licence holds."""
+    for name, licence in (NAMES | {name: f"{licence}-only" for name, licence in _GNU_NAMES.items()}).items():
+        full = name if "license" in name else f"{name} license"
+        for title in (full, f"the {full}", f"license {name}", f"license {full}", f"{full} {TITLE_DATES.get(name, '')}".strip()):
+            yield title, NAMED + licence
+    yield "the mit license mit", f"{NAMED}MIT"
+
+
+_IDS = dict(_titles()) | {sentence: name for name, sentence in SENTENCES.items()} | dict(_gnu_sentences())
 # Known sentences by their first two words.
 _BY_START: dict[str, list[str]] = {}
 for _sentence in _IDS:
@@ -122,16 +205,71 @@ _OTHER = re.compile(r"[^a-z0-9]+")
 _STARTS = re.compile(rf"[^a-z0-9]{{0,80}}+({'|'.join(words.replace(' ', '[^a-z0-9]+') for words in _BY_START)})(?![a-z0-9])", re.IGNORECASE)
 
 
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n]{1,200})")
+_SPDX_NAME = re.compile(r"(WITH +)?([A-Za-z0-9][A-Za-z0-9.-]*\+?)")
+_SPDX_OLD = re.compile(r"(A?GPL|LGPL)-\d\.\d")
+_BETWEEN = r"[^a-z0-9]{1,60}+"
+
+
+def _any_name(names: Iterable[str]) -> str:
+    return "|".join(_BETWEEN.join(name.split()) for name in sorted(names, key=len, reverse=True))
+
+
+# "Licensed under the terms of the ..." and the like, within any sentence.
+_MENTION = re.compile(
+    rf"(?<![a-z0-9])(?:licen[sc]ed|released|distributed|available|published|provided|covered){_BETWEEN}(?:under|by){_BETWEEN}"
+    rf"(?:(?:the|a|an|terms|conditions|and|of){_BETWEEN}){{0,7}}({_any_name(NAMES | _GNU_NAMES)})(?![a-z0-9]|\.\d)"
+    rf"({_BETWEEN}or{_BETWEEN}(?:at{_BETWEEN}your{_BETWEEN}option{_BETWEEN})?(?:any{_BETWEEN})?(?:later|newer))?",
+    re.IGNORECASE,
+)
+LONGEST_NAME = 120
+
+
 def _normal(text: str) -> str:
     return _OTHER.sub(" ", text.lower()).strip()
 
 
+def _begins(sentence: str, words: str) -> bool:
+    """Whether ``words`` are the start of ``sentence``, or all of it. A gap holds
+    up to LONGEST_NAME characters."""
+    head, gap, tail = sentence.partition(GAP)
+    if not gap or len(words) <= len(head):
+        return head.startswith(words)
+    if not words.startswith(head):
+        return False
+    after = " ".join(tail.split()[:2])
+    at = words.find(f" {after} ", len(head))
+    return len(words) - len(head) <= LONGEST_NAME if at < 0 else at - len(head) <= LONGEST_NAME and tail.startswith(words[at:])
+
+
+def _identifier(known: list[str], words: str) -> str | None:
+    """The sentence that ``words`` are, if any."""
+    if words in _IDS:
+        return _IDS[words]
+    return next((_IDS[s] for s in known if GAP in s and words.endswith(s.partition(GAP)[2]) and _begins(s, words)), None)
+
+
+def _named_licences(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, identifier) of each licence that SPDX lines and other
+    sentences name."""
+    for line in _SPDX.finditer(text):
+        for exception, name in _SPDX_NAME.findall(line[1]):
+            if exception or name in ("AND", "OR"):
+                continue
+            if _SPDX_OLD.fullmatch(name.rstrip("+")):
+                name = f"{name.rstrip('+')}-{'or-later' if name.endswith('+') else 'only'}"
+            yield *line.span(), NAMED + name
+    for mention in _MENTION.finditer(text):
+        name = _normal(mention[1])
+        yield *mention.span(), NAMED + (NAMES.get(name) or f"{_GNU_NAMES[name]}-{'or-later' if mention[2] else 'only'}")
+
+
 def known_sentences(text: str) -> list[tuple[int, str]]:
     """(place, identifier) of the known sentences in order. A sentence may run
     over several lines, which may start with comment signs, or be a line of its own."""
     if not MARKERS.search(text):
         return []
-    found: list[tuple[int, str]] = []
+    found: list[tuple[int, int, str]] = []
     edges = sorted({0, len(text)}.union(*(m.span() for m in _EDGES.finditer(text))))
     done = 0
     for i, edge in enumerate(edges):
@@ -142,19 +280,20 @@ def known_sentences(text: str) -> list[tuple[int, str]]:
         known = _BY_START[_normal(start[1])]
         for k in range(i + 1, len(edges)):
             words = _normal(text[place : edges[k]])
-            if not any(sentence.startswith(words) for sentence in known):
+            if not any(_begins(sentence, words) for sentence in known):
                 break
-            if words in _IDS:
-                name, done = _IDS[words], edges[k]
+            if whole := _identifier(known, words):
+                name, done = whole, edges[k]
         if name:
-            found.append((place, name))
-    return found
+            found.append((place, done, name))
+    named = [n for n in _named_licences(text) if not any(n[0] < end and start < n[1] for start, end, _ in found)]
+    return [(start, name) for start, _, name in sorted(found + named, key=lambda f: f[0])]
 
 
 def match_rules(names: list[str]) -> list[tuple[int, str]]:
     """(index of its first sentence, licence) for every rule that ``names``
     follow, in order of appearance."""
-    free, out = [True] * len(names), []
+    free, out = [True] * len(names), [(i, name.removeprefix(NAMED)) for i, name in enumerate(names) if name.startswith(NAMED)]
     for licence, sentences in sorted(RULES, key=lambda r: -len(r[1])):
         while True:
             taken = []
