@@ -36,6 +36,7 @@ from tabclass.runtime import run_dir, write_table
 
 MIN_CHARS = 10
 KEYS_PER_SHARD = 1 << 17
+PARTS = 2
 NO_ID = (1 << 63) - 1  # stands for a null doc_id: one document, after all others
 
 _LOWER = bytes(tb.ASCII_LOWER)
@@ -78,6 +79,10 @@ def postings_of(docs: DataFrame) -> DataFrame:
     return _with_doc(docs).mapInArrow(_keys, "doc long, key binary").distinct()
 
 
+def _shards_for(keys: int) -> int:
+    return 1 << max(0, (keys // KEYS_PER_SHARD).bit_length())
+
+
 def _shard(shards: int) -> F.Column:
     return (F.conv(F.hex(F.substring("key", 1, 3)), 16, 10).cast("int") % shards).alias("shard")
 
@@ -112,6 +117,24 @@ def _probe_and_insert(new: pa.Table, old: pa.Table) -> pa.Table:
     )
 
 
+def _fresh_filters(keys: pa.Table) -> pa.Table:
+    """One filter with all keys of a shard."""
+    f = CuckooFilter.sized_for(2 * len(keys))
+    f.insert(_hashes(keys.column("key")))
+    return pa.table({"shard": keys.column("shard")[:1], "filter": pa.array([f.to_bytes()], pa.binary())})
+
+
+def _grown(index: LineIndex, more: int, base: str) -> LineIndex:
+    """The index with enough shards for ``more`` further keys; its filters are
+    built anew from the exact counts if it had too few."""
+    shards = _shards_for(index.counts.count() + more)
+    if shards <= index.shards:
+        return index
+    counts = index.counts.select(_shard(shards), "key", "n_docs", "first_doc")
+    filters = counts.select("shard", "key").groupBy("shard").applyInArrow(_fresh_filters, "shard int, filter binary")
+    return LineIndex(index.postings, counts, write_table(filters, f"{base}/regrown"), shards)
+
+
 def _insert_confirmed(keys: pa.Table, old: pa.Table) -> pa.Table:
     """Insert each key into the first filter that confirms it, where it is also removed."""
     filters = [CuckooFilter.from_bytes(b) for b in old.column("filter").to_pylist()]
@@ -131,10 +154,11 @@ def add_documents(index: LineIndex | None, docs: DataFrame) -> LineIndex:
     base = run_dir(spark, "line_index")
     postings = write_table(postings_of(docs), f"{base}/postings")
     first = index is None
+    keys = postings.agg(F.approx_count_distinct("key")).first()[0]
     if first:
-        keys = postings.agg(F.approx_count_distinct("key")).first()[0]
-        shards = 1 << max(0, (keys // KEYS_PER_SHARD).bit_length())
-        index = LineIndex(*(spark.createDataFrame([], s) for s in ("doc long, key binary", _COUNTED, "shard int, filter binary")), shards)
+        index = LineIndex(*(spark.createDataFrame([], s) for s in ("doc long, key binary", _COUNTED, "shard int, filter binary")), _shards_for(keys))
+    else:
+        index = _grown(index, keys, base)
     new = _counts(postings, index.shards)
     probed = new.groupBy("shard").cogroup(index.filters.groupBy("shard")).applyInArrow(_probe_and_insert, f"{_COUNTED}, known boolean, filter binary")
     probed = write_table(probed, f"{base}/probed")
@@ -227,6 +251,11 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, counted: bool = True) -
 
 
 def dedup_lines(docs: DataFrame, counted: bool = True) -> DataFrame:
-    """``drop_shared_lines`` of ``docs`` against an index of themselves."""
-    return drop_shared_lines(docs, add_documents(None, docs), counted)
+    """``drop_shared_lines`` of ``docs`` against an index of themselves. They are
+    added in PARTS parts, so that most lines of the later ones, which the filters
+    deny, need no merge with the counts before them."""
+    index, part = None, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    for i in range(PARTS):
+        index = add_documents(index, docs.where(part == i))
+    return drop_shared_lines(docs, index, counted)
 

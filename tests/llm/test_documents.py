@@ -125,6 +125,19 @@ def test_line_index_takes_additions_back(spark, docs, rows):
     assert sorted(again.counts.collect()) == sorted(both.counts.collect())
 
 
+def test_line_index_grows_with_its_keys(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr("tabclass.llm.line_dedup.KEYS_PER_SHARD", 20)
+    unique = docs.where("doc_id IS NOT NULL AND doc_id NOT IN (5, 303)")
+    early, late = unique.where("doc_id < 20"), unique.where("doc_id >= 20")
+    small = add_documents(None, early)
+    grown = add_documents(small, late)
+    assert grown.shards > small.shards
+    assert {r.shard for r in grown.filters.collect()} == {r.shard for r in grown.counts.collect()}
+    assert line_results(drop_shared_lines(unique, grown)) == expected_lines([(i, t) for i, t in rows if i not in (None, 5, 303)])
+    back = remove_documents(grown, late.select("doc_id"))
+    assert sorted(r.key for r in back.counts.collect()) == sorted(r.key for r in small.counts.collect())
+
+
 def test_a_line_confirmed_by_chance_outlives_the_other(spark):
     def table(*rows):
         return spark.createDataFrame(list(rows), "doc_id long, text string")
