@@ -99,10 +99,11 @@ def forward_numpy(sizes: list[int], flat: np.ndarray, x: np.ndarray) -> np.ndarr
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-def batch_gradient_fn(sizes):
+def batch_gradient_fn(sizes, fraud_weight: float = 1.0):
     """A function (theta, x, y) -> (loss per row, p, flat gradient of the mean
     loss), self-contained so that it ships to the workers by value. The loss
-    is binary cross-entropy computed from the logit."""
+    is binary cross-entropy computed from the logit. In the gradient, a row with label 1
+    counts ``fraud_weight`` times."""
     sizes = [int(s) for s in sizes]
     n_params = sum(sizes[i] * sizes[i + 1] + sizes[i + 1] for i in range(len(sizes) - 1))
 
@@ -128,7 +129,7 @@ def batch_gradient_fn(sizes):
         logit = zs[-1][:, 0]
         p = 0.5 * (1.0 + np.tanh(0.5 * logit))
         loss = np.maximum(logit, 0.0) - logit * y + np.log1p(np.exp(-np.abs(logit)))
-        delta = ((p - y) / len(y))[:, None]
+        delta = (np.where(y == 1.0, fraud_weight, 1.0) * (p - y) / len(y))[:, None]
         for li in range(nl - 1, -1, -1):
             gws[li][...] = acts[li].T @ delta
             gbs[li][...] = delta.sum(axis=0)
@@ -139,11 +140,11 @@ def batch_gradient_fn(sizes):
     return gradient
 
 
-def _epoch_fn(sizes, lr, batch_size, seed, epoch, state_bc):
+def _epoch_fn(sizes, lr, batch_size, seed, epoch, state_bc, fraud_weight=1.0):
     """The training of one shard for one epoch (self-contained for workers)."""
     n_params = sum(sizes[i] * sizes[i + 1] + sizes[i + 1] for i in range(len(sizes) - 1))
     beta1, beta2, eps = ADAM_BETA1, ADAM_BETA2, ADAM_EPS
-    gradient = batch_gradient_fn(sizes)
+    gradient = batch_gradient_fn(sizes, fraud_weight)
 
     def train_partition(batches):
         """One shard, trained on as its rows arrive."""
@@ -231,6 +232,7 @@ def dense_net_fit(
     seed: int = 42,
     key: str = "txn_id",
     shards: int = SHARDS,
+    fraud_weight: float = 1.0,
 ) -> DenseNet:
     """Train on ``matrix`` (key, features array<double>, label) and return the
     averaged network with one history row per epoch (epoch, n_rows, loss,
@@ -262,7 +264,7 @@ def dense_net_fit(
         try:
             # The table is already partitioned by shard, so the epoch reads it
             # in place: no shuffle of training rows.
-            shard_states = sharded.mapInPandas(_epoch_fn(sizes, lr, batch_size, seed, epoch, bc), EPOCH_SCHEMA)
+            shard_states = sharded.mapInPandas(_epoch_fn(sizes, lr, batch_size, seed, epoch, bc, fraud_weight), EPOCH_SCHEMA)
             # Two-level weighted average: about sqrt(shards) groups, each
             # averaging about sqrt(shards) states, then the group means. No
             # task ever receives more than ~sqrt(shards) states.

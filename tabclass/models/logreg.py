@@ -26,12 +26,12 @@ from tabclass.columns import FEATURES, LABEL
 from tabclass.operators.features import feature_vector_assembler, label_indexer
 
 
-def logreg_estimator(max_iter: int = 10, label_col: str = "indexedLabel") -> LogisticRegression:
+def logreg_estimator(max_iter: int = 10, label_col: str = "indexedLabel", penalty: float = 0.0) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features",
         labelCol=label_col,
         maxIter=max_iter,
-        regParam=0.0,
+        regParam=penalty,
         elasticNetParam=0.0,
         fitIntercept=True,
         standardization=True,

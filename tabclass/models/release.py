@@ -45,7 +45,7 @@ def checked(models: dict[str, DataFrame]) -> DataFrame:
     return counts[0].unionByName(counts[1]).join(verdicts, ["model_id", "kind"])
 
 
-def _probability(models: dict[str, DataFrame], kind: str, model_id: str) -> F.Column | None:
+def model_probability(models: dict[str, DataFrame], kind: str, model_id: str) -> F.Column | None:
     """Fraud probability under a well-formed model; None if it has several outputs."""
     if kind == "forest":
         return saved.forest_probability_saved(models[kind], model_id)
@@ -60,7 +60,7 @@ def version_aucs(clean: DataFrame, versions: dict[str, tuple[dict[str, DataFrame
         (version, model_id, kind, p)
         for version, (models, names) in versions.items()
         for model_id, kind in names
-        if (p := _probability(models, kind, model_id)) is not None
+        if (p := model_probability(models, kind, model_id)) is not None
     ]
     if not probabilities:
         return clean.sparkSession.createDataFrame([], "version string, model_id string, kind string, auc double")

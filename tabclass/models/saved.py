@@ -24,8 +24,8 @@ N_FEATURES = len(FEATURES)
 MAX_TREE_DEPTH = 5
 
 
-def logreg_probability_saved(weights: DataFrame, model_id: str) -> Column:
-    """sigmoid(bias + sum w_i x_i) of a one-layer, one-unit saved model."""
+def linear_weights_saved(weights: DataFrame, model_id: str) -> tuple[float, list[float]]:
+    """(intercept, weight of each feature) of a one-layer, one-unit saved model."""
     rows = (
         weights.where((F.col("model_id") == model_id) & (F.col("layer") == 1) & (F.col("unit") == 0))
         .select("input", "weight")
@@ -34,9 +34,12 @@ def logreg_probability_saved(weights: DataFrame, model_id: str) -> Column:
     if not rows:
         raise ValueError(f"no linear model named {model_id!r}")
     by_input = {int(r["input"]): float(r["weight"]) for r in rows}
-    intercept = by_input.get(-1, 0.0)
-    coefs = [by_input.get(i, 0.0) for i in range(N_FEATURES)]
-    return linear_probability(intercept, coefs)
+    return by_input.get(-1, 0.0), [by_input.get(i, 0.0) for i in range(N_FEATURES)]
+
+
+def logreg_probability_saved(weights: DataFrame, model_id: str) -> Column:
+    """sigmoid(bias + sum w_i x_i) of a one-layer, one-unit saved model."""
+    return linear_probability(*linear_weights_saved(weights, model_id))
 
 
 def net_probability_saved(weights: DataFrame, model_id: str) -> Column:

@@ -22,6 +22,13 @@ def split_bucket(key: Column, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % BUCKETS
 
 
+def is_drawn(key: Column, chance: float | Column, seed: int) -> Column:
+    """Whether ``key`` is in a sample that takes each key with ``chance``. The draw has 32
+    bits, so that it also fits small chances, and is independent of the split."""
+    digest = F.md5(F.concat(F.lit(f"draw{int(seed)}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") < F.lit(chance) * 2.0**32
+
+
 def is_train(key: Column, train_share: float, seed: int) -> Column:
     return split_bucket(key, seed) < F.lit(int(round(train_share * BUCKETS)))
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.columns import FEATURES, KEY, LABEL
-from tabclass.functions.metrics import full_metrics, roc_curve
+from tabclass.functions.distance import fit_spread, mahalanobis
+from tabclass.functions.metrics import counts_above, full_metrics, roc_curve
 from tabclass.functions.numbers import is_finite
 from tabclass.models.forest import forest_estimator
 from tabclass.models.logreg import logreg_estimator, pipeline_fit, positive_probability
@@ -25,28 +26,33 @@ MODELS = ("logreg", "forest", "dense_net")
 KS_LIMIT = 1.358  # times sqrt(1/n + 1/m): the two-sample distance that chance exceeds in 5 % of cases
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
+def union(tables: list[DataFrame]) -> DataFrame:
     out = tables[0]
     for table in tables[1:]:
         out = out.unionByName(table)
     return out
 
 
+def archive_and_feed(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """The clean rows of the archive, without transactions that the feed holds too, and
+    those of the feed; each written once."""
+    feed = read_card_txns(spark, base_dir)
+    archived = experiment_rows(read_card_txns(spark, base_dir, ARCHIVE), extra).join(feed.select(KEY), KEY, "left_anti")
+    return materialize(archived), materialize(experiment_rows(feed, extra))
+
+
 def archive_backtest(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Each model trained on the archive and tested on the current feed.
     Transactions that the feed holds too never train. The scored test rows are
     written by model."""
-    feed = read_card_txns(spark, base_dir)
-    test = materialize(experiment_rows(feed))
-    train = experiment_rows(read_card_txns(spark, base_dir, ARCHIVE)).join(feed.select(KEY), KEY, "left_anti")
-    train = materialize(train)
+    train, test = archive_and_feed(spark, base_dir)
     labels, folder = label_dictionary(label_counts(train)), run_dir(spark, "archive_backtest")
     scored = []
     for model in MODELS:
         scores = fit_and_score(spark, model, train, test, labels, seed).withColumn("model", F.lit(model))
         scored.append(write_table(scores, f"{folder}/scores/{model}"))
     best_first = Window.orderBy(F.col("ranking_auc").desc_nulls_last())
-    result = full_metrics(_union(scored), ["model"], "y", "probability").select(
+    result = full_metrics(union(scored), ["model"], "y", "probability").select(
         "model", F.lit(train.count()).cast("long").alias("n_train"), F.col("n").alias("n_test"), "tp", "fp", "fn", "tn",
         "hard_auc", "ranking_auc", "accuracy", "log_loss", F.rank().over(best_first).cast("int").alias("auc_rank"),
     )
@@ -66,7 +72,7 @@ def cross_validate_models(spark: SparkSession, base_dir: str, folds: int = 5, se
             scores = fit_and_score(spark, model, rows.where(fold != i), rows.where(fold == i), labels, seed)
             scores = scores.withColumns({"model": F.lit(model), "fold": F.lit(i)})
             scored.append(write_table(scores, f"{folder}/scores/{model}-{i}"))
-    by_fold = full_metrics(_union(scored), ["model", "fold"], "y", "probability")
+    by_fold = full_metrics(union(scored), ["model", "fold"], "y", "probability")
     by_fold = write_table(by_fold.withColumn("error", 1 - F.col("hard_auc")), f"{folder}/folds")
     return by_fold.groupBy("model").agg(
         F.sum("n").alias("n_tested"), F.count("error").cast("int").alias("n_folds"),
@@ -89,7 +95,7 @@ def fit_reload_decode(spark: SparkSession, base_dir: str, seed: int = 42) -> Dat
         scored.append(found.select(
             F.lit(name).alias("model"), KEY, positive_probability(labels).alias("probability"), "prediction", "predictedLabel"
         ))
-    return write_table(_union(scored), f"{folder}/scored")
+    return write_table(union(scored), f"{folder}/scored")
 
 
 def _usable_counts(rows: DataFrame, side: str) -> DataFrame:
@@ -112,7 +118,7 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     largest gap between its two rates."""
     sides = {"archive": ARCHIVE, "feed": "card_txns"}
     rows = {s: materialize(dedupe_txns(read_card_txns(spark, base_dir, t).select(KEY, *FEATURES))) for s, t in sides.items()}
-    values = _union([
+    values = union([
         table.select(F.lit(float(side == "archive")).alias("y"), F.inline(F.array(*(
             F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES
         )))).where(is_finite(F.col("value")))
@@ -124,3 +130,23 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.join(gaps, "feature", "left").select(
         "feature", "n_archive", "n_feed", "unusable_archive", "unusable_feed", "ks", (F.col("ks") > limit).alias("drifted")
     )
+
+
+def unusual_transactions(spark: SparkSession, base_dir: str, decimals: int = 9) -> DataFrame:
+    """How far each transaction lies from those of the archive, and the share of the archive that
+    lies at least as far. Labels are not looked at. Both are null if the archive's features do not
+    vary independently. Distances are compared to ``decimals`` places."""
+    archive, feed = (
+        materialize(scorable_transactions(read_card_txns(spark, base_dir, table), [KEY, *FEATURES])) for table in (ARCHIVE, "card_txns")
+    )
+    spread = fit_spread(archive, FEATURES)
+    if spread is None:
+        missing = F.lit(None).cast("double")
+        return feed.select(KEY, missing.alias("distance"), missing.alias("tail_share"))
+    sides = [
+        rows.select(KEY, F.lit(in_archive).alias("y"), mahalanobis(spread).alias("distance")).withColumn("s", F.round("distance", decimals))
+        for rows, in_archive in ((archive, 1.0), (feed, 0.0))
+    ]
+    placed = materialize(union(sides))
+    shares = counts_above(placed, None, "y", "s").select("s", (F.col("pos_from") / F.col("n_pos")).alias("tail_share"))
+    return placed.where("y = 0").join(shares, "s").select(KEY, "distance", "tail_share")

@@ -34,10 +34,10 @@ from tabclass.operators.features import (
 from tabclass.operators.sampling import is_train
 from tabclass.runtime import run_dir, write_table
 
-def experiment_rows(card_txns: DataFrame) -> DataFrame:
-    """The model columns of the clean table (key, 29 features, label),
-    projected before the de-duplicating shuffle."""
-    return clean_transactions(card_txns.select(KEY, *FEATURES, LABEL))
+def experiment_rows(card_txns: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The model columns of the clean table (key, 29 features, label) and those in
+    ``extra``, projected before the de-duplicating shuffle."""
+    return clean_transactions(card_txns.select(KEY, *extra, *FEATURES, LABEL))
 
 
 def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -196,10 +196,10 @@ def forest_experiment_all_labels(spark: SparkSession, card_txns: DataFrame, trai
 
 
 def train_dense_net(train_rows: DataFrame, hidden=(128, 64), lr=0.001, epochs=10, batch_size=32, seed=42,
-                    key: str = KEY, shards: int = SHARDS) -> DenseNet:
+                    key: str = KEY, shards: int = SHARDS, fraud_weight: float = 1.0) -> DenseNet:
     return dense_net_fit(
         training_matrix(train_rows, key=key), hidden=hidden, lr=lr, epochs=epochs,
-        batch_size=batch_size, seed=seed, key=key, shards=shards,
+        batch_size=batch_size, seed=seed, key=key, shards=shards, fraud_weight=fraud_weight,
     )
 
 
@@ -248,21 +248,26 @@ def _score_test_rows(spark, model: str, rows: DataFrame, labels: list[str], trai
 def fit_and_score(spark: SparkSession, model: str, train: DataFrame, test: DataFrame, labels: list[str], seed: int,
                   settings: dict | None = None) -> DataFrame:
     """(txn_id, y, probability) of the test rows under one model fitted on
-    the training rows."""
+    the training rows. With ``fraud_weight`` among the settings, each fraud counts
+    that many times in the fit."""
     settings = settings or {}
+    fraud_weight = settings.get("fraud_weight", 1.0)
     if model == "dense_net":
         net = train_dense_net(
             train, settings.get("hidden", (128, 64)), settings.get("lr", 0.001), settings.get("epochs", 10),
-            settings.get("batch_size", 32), seed, shards=settings.get("shards", SHARDS),
+            settings.get("batch_size", 32), seed, shards=settings.get("shards", SHARDS), fraud_weight=fraud_weight,
         )
         p = net_probability(spark, net.sizes, net.params, feature_array())
         return test.select(KEY, F.col(LABEL).alias("y"), p.alias("probability"))
     if model == "logreg":
-        est = logreg_estimator(settings.get("max_iter", 10))
+        est = logreg_estimator(settings.get("max_iter", 10), penalty=settings.get("penalty", 0.0))
     elif model == "forest":
         est = forest_estimator(settings.get("num_trees", 10), settings.get("max_depth", 5), seed)
     else:
         raise ValueError(f"unknown model {model!r}")
+    if fraud_weight != 1.0:
+        train = train.withColumn("weight", F.when(F.col(LABEL) == 1.0, fraud_weight).otherwise(1.0))
+        est = est.setWeightCol("weight")
     fitted = pipeline_fit(train, labels, est)
     # Without the label column the encoding stage passes rows on, so labels that training lacked are no error.
     scored = fitted.transform(test.withColumnRenamed(LABEL, "y"))

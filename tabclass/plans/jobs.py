@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabclass.columns import CSV_COLUMNS, FEATURES, KEY, LABEL
 from tabclass.functions.metrics import full_metrics
-from tabclass.models import release, saved
+from tabclass.models import explain, release, saved
 from tabclass.models.dense_net import SHARDS, dense_net_fit, history_table, net_weight_rows
 from tabclass.models.forest import forest_estimator, forest_node_table
 from tabclass.models.logreg import (
@@ -444,6 +444,18 @@ def score_all_saved_models(spark, base_dir):
     return m.select("model_id", "n", "tp", "fp", "fn", "tn", "hard_auc", "ranking_auc", "accuracy", "log_loss")
 
 
+def alert_reasons(spark, base_dir, model_id: str = "lr-2026-02"):
+    """Why a saved linear model flags a transaction: the three features that raise its score most."""
+    rows = write_table(_scorable(spark, base_dir), f"{run_dir(spark, 'alert_reasons')}/rows")
+    return explain.alert_reasons(rows, *saved.linear_weights_saved(read_table(spark, base_dir, "model_weights"), model_id))
+
+
+def saved_model_importance(spark, base_dir):
+    """How much worse each saved model ranks the archive's fraud once a feature is mixed up."""
+    models = {kind: read_table(spark, base_dir, name) for kind, name in release.TABLES.items()}
+    return explain.feature_importance(models, experiments.experiment_rows(read_card_txns(spark, base_dir, "card_txns_archive")))
+
+
 def saved_model_validate(spark, base_dir):
     """Whether each saved model is complete and well formed, with the first problem found."""
     return saved.saved_model_validate(
