@@ -277,6 +277,19 @@ SELECT txn_id, probability, CASE WHEN probability > 0.5 THEN CAST(1 AS DOUBLE) E
 FROM (SELECT txn_id, 1 / (1 + exp(-({_LR_Z}))) AS probability FROM ({_SCORABLE}))
 """
 
+_PARTS = " UNION ALL ".join(
+    f"SELECT txn_id, probability, {i} AS place, '{c}' AS feature, {c} AS value, "
+    f"{_weight('lr-2026-02', 1, 0, i)} * ({c} - (SELECT avg({c}) FROM scorable)) AS contribution FROM flagged"
+    for i, c in enumerate(FEATURES)
+)
+
+ALERT_REASONS = f"""
+WITH scorable AS MATERIALIZED ({_SCORABLE}),
+flagged AS MATERIALIZED (SELECT *, 1 / (1 + exp(-({_LR_Z}))) AS probability FROM scorable WHERE 1 / (1 + exp(-({_LR_Z}))) > 0.5)
+SELECT txn_id, row_number() OVER (PARTITION BY txn_id ORDER BY contribution DESC, place) AS reason_rank, probability, feature, value, contribution
+FROM ({_PARTS}) WHERE contribution > 0 QUALIFY reason_rank <= 3
+"""
+
 FOREST_SCORE_SAVED = f"""
 WITH RECURSIVE s AS (SELECT txn_id, {_FEATURE_LIST} AS x FROM ({_SCORABLE})),
 n AS (SELECT * FROM forest_nodes WHERE model_id = 'rf-2026-02'),
@@ -491,6 +504,7 @@ ALL: dict[str, str] = {
     "card_history_features": CARD_HISTORY_FEATURES,
     "compare_scorers_paired": COMPARE_SCORERS_PAIRED,
     "logreg_score_saved": LOGREG_SCORE_SAVED,
+    "alert_reasons": ALERT_REASONS,
     "forest_score_saved": FOREST_SCORE_SAVED,
     "dense_net_score_saved": DENSE_NET_SCORE_SAVED,
     "landing_positional_scan": LANDING_POSITIONAL_SCAN,
