@@ -23,6 +23,7 @@ from tabclass.sources.tables import read_card_txns
 
 ARCHIVE = "card_txns_archive"
 MODELS = ("logreg", "forest", "dense_net")
+SLOWEST_FIRST = MODELS[::-1]  # the order in which fits that run side by side end soonest
 KS_LIMIT = 1.358  # times sqrt(1/n + 1/m): the two-sample distance that chance exceeds in 5 % of cases
 
 

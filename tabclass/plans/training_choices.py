@@ -6,6 +6,7 @@ and tested on the current feed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from tabclass.columns import KEY, LABEL
 from tabclass.functions.metrics import binary_cross_entropy, full_metrics, ranking_auc
 from tabclass.operators.features import label_counts, label_dictionary
 from tabclass.operators.sampling import is_drawn
-from tabclass.plans.archive import MODELS, archive_and_feed, union
+from tabclass.plans.archive import MODELS, SLOWEST_FIRST, archive_and_feed, union
 from tabclass.plans.experiments import fit_and_score
-from tabclass.runtime import run_dir, write_table
+from tabclass.runtime import run_dir, side_by_side, write_table
 
 WEEK = 7 * 86_400
 FIRST_WEEK = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -80,17 +81,26 @@ def weekly_retraining_backtest(spark: SparkSession, base_dir: str, first_week: d
         known[w] = feed.where((F.col("event_ts") < begins) & (F.col("ingest_ts") < begins))
     n_known = {w: rows.count() for w, rows in known.items()}
     week_of = feed.select(KEY, F.timestamp_seconds(week.cast("long")).alias("week_start"))
+
+    def score_once(model: str) -> DataFrame:
+        return write_table(_scores(spark, model, archive, feed, seed).join(week_of, KEY), f"{folder}/{model}/once")
+
+    def score_week(model: str, w: int) -> DataFrame:
+        scores = _scores(spark, model, archive.unionByName(known[w]), feed.where(week == w), seed)
+        return write_table(scores, f"{folder}/{model}/{w}")
+
+    fits = {}
+    for model in SLOWEST_FIRST:  # and the latest week first, as it trains on most rows
+        fits |= {(model, w): partial(score_week, model, w) for w in reversed(weeks) if n_known[w]}
+        fits[model, None] = partial(score_once, model)
+    found = dict(zip(fits, side_by_side(spark, list(fits.values()))))
     for model in MODELS:
-        once = _scores(spark, model, archive, feed, seed).join(week_of, KEY)
-        once = write_table(once, f"{folder}/{model}/once")
+        once = found[model, None]
         scored.append(once.select(F.lit(model).alias("model"), F.lit("once").alias("policy"), "week_start", "y", "probability"))
         for w in weeks:
             begins = F.timestamp_seconds(F.lit(w))
-            if n_known[w]:
-                scores = _scores(spark, model, archive.unionByName(known[w]), feed.where(week == w), seed)
-                scores = write_table(scores, f"{folder}/{model}/{w}")
-            else:  # nothing to add to the archive: the same model
-                scores = once.where(F.col("week_start") == begins)
+            # With nothing to add to the archive, the model is the same.
+            scores = found[model, w] if n_known[w] else once.where(F.col("week_start") == begins)
             scored.append(scores.select(F.lit(model).alias("model"), F.lit("weekly").alias("policy"), begins.alias("week_start"), "y", "probability"))
             trained += [(model, "once", w, n_archive), (model, "weekly", w, n_archive + n_known[w])]
     if not weeks:

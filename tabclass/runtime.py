@@ -12,9 +12,14 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+AT_ONCE = 4
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -72,6 +77,19 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def side_by_side(spark: SparkSession, tasks: Sequence[Callable], at_once: int = AT_ONCE) -> list:
+    """What each of ``tasks`` returns. They start in their order, up to ``at_once`` at a
+    time, so that one that keeps few cores busy leaves the others to the next. They must
+    not need one another. When one fails, those that have begun still end, no other
+    begins, and its error is raised."""
+    with_settings = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(with_settings(task)) for task in tasks]
+        wait(running, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    return [task.result() for task in running]
+
+
 def committed_parts(spark: SparkSession, table: str, column: str) -> list[str]:
     """Values of ``column`` for which ``table`` has a finished part."""
     jvm = spark.sparkContext._jvm
