@@ -11,6 +11,8 @@ restart, runs whose row is already in the table are skipped.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tabclass.operators import cleaning
 from tabclass.operators.features import feature_array, label_counts, label_dictionary
 from tabclass.operators.sampling import is_train
 from tabclass.plans.experiments import materialize, train_dense_net
-from tabclass.runtime import commit_part, committed_parts
+from tabclass.runtime import commit_part, committed_parts, side_by_side
 
 RESULT_COLUMNS = [
     "run_id", "model", "n_train", "n_test", "tp", "fp", "fn", "tn", "hard_auc", "ranking_auc", "accuracy",
@@ -88,13 +90,12 @@ def run_spec_experiments(
     """Run every spec not yet in ``results_dir``; return the results table."""
     done = {int(run_id) for run_id in committed_parts(spark, results_dir, "run_id")}
     specs = [r.asDict() for r in run_specs.orderBy("requested_ts", "run_id").collect()]
-    cache: dict[bool, DataFrame] = {}
-    for spec in specs:
-        if int(spec["run_id"]) in done:
-            continue
-        binary = bool(spec["binary_only"])
-        if binary not in cache:
-            cache[binary] = materialize(_rows_for(card_txns, binary))
-        row = run_one(spark, spec, cache[binary])
+    specs = [spec for spec in specs if int(spec["run_id"]) not in done]
+    rows = {binary: materialize(_rows_for(card_txns, binary)) for binary in {bool(spec["binary_only"]) for spec in specs}}
+
+    def run(spec: dict) -> None:
+        row = run_one(spark, spec, rows[bool(spec["binary_only"])])
         commit_part(row.select(*RESULT_COLUMNS[1:]), results_dir, "run_id", str(int(spec["run_id"])))
+
+    side_by_side(spark, [partial(run, spec) for spec in specs])
     return spark.read.schema(RESULT_SCHEMA).parquet(results_dir).select(*RESULT_COLUMNS)

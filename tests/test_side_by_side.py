@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import tempfile
 import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabclass.columns import KEY, LABEL
-from tabclass.plans import training_choices
+from tabclass.plans import runs, training_choices
 from tabclass.runtime import side_by_side
+from tabclass.sources.tables import read_card_txns, read_table
 from tests.conftest import data_dir
 
 
@@ -44,3 +46,11 @@ def test_results_keep_their_order_and_a_failure_stops_the_rest(spark):
 def test_weeks_are_fitted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(training_choices, "fit_and_score", first_two_meet(constant_scores))
     assert not training_choices.weekly_retraining_backtest(spark, data_dir("sf0.001")).isEmpty()
+
+
+def test_requested_runs_are_fitted_side_by_side(spark, monkeypatch):
+    base = data_dir("sf0.001")
+    monkeypatch.setattr(runs, "run_one", first_two_meet(runs.run_one))
+    specs = read_table(spark, base, "run_specs").where("model = 'logreg'")
+    found = runs.run_spec_experiments(spark, specs, read_card_txns(spark, base), tempfile.mkdtemp(prefix="runs-") + "/results")
+    assert sorted(r.run_id for r in found.collect()) == sorted(r.run_id for r in specs.collect())
