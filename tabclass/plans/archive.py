@@ -4,6 +4,8 @@ hold up on the current feed, and whether the feed still looks like them.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tabclass.operators.cleaning import dedupe_txns, scorable_transactions
 from tabclass.operators.features import label_counts, label_dictionary
 from tabclass.operators.sampling import split_bucket
 from tabclass.plans.experiments import experiment_rows, fit_and_score, materialize
-from tabclass.runtime import run_dir, write_table
+from tabclass.runtime import run_dir, side_by_side, write_table
 from tabclass.sources.tables import read_card_txns
 
 ARCHIVE = "card_txns_archive"
@@ -67,12 +69,12 @@ def cross_validate_models(spark: SparkSession, base_dir: str, folds: int = 5, se
     rows = materialize(experiment_rows(read_card_txns(spark, base_dir, ARCHIVE)))
     labels, folder = label_dictionary(label_counts(rows)), run_dir(spark, "cross_validate")
     fold = split_bucket(F.col(KEY), seed) % folds
-    scored = []
-    for i in range(folds):
-        for model in MODELS:
-            scores = fit_and_score(spark, model, rows.where(fold != i), rows.where(fold == i), labels, seed)
-            scores = scores.withColumns({"model": F.lit(model), "fold": F.lit(i)})
-            scored.append(write_table(scores, f"{folder}/scores/{model}-{i}"))
+
+    def score(model: str, i: int) -> DataFrame:
+        scores = fit_and_score(spark, model, rows.where(fold != i), rows.where(fold == i), labels, seed)
+        return write_table(scores.withColumns({"model": F.lit(model), "fold": F.lit(i)}), f"{folder}/scores/{model}-{i}")
+
+    scored = side_by_side(spark, [partial(score, model, i) for model in SLOWEST_FIRST for i in range(folds)])
     by_fold = full_metrics(union(scored), ["model", "fold"], "y", "probability")
     by_fold = write_table(by_fold.withColumn("error", 1 - F.col("hard_auc")), f"{folder}/folds")
     return by_fold.groupBy("model").agg(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass.columns import KEY, LABEL
-from tabclass.plans import runs, training_choices
+from tabclass.plans import archive, runs, training_choices
 from tabclass.runtime import side_by_side
 from tabclass.sources.tables import read_card_txns, read_table
 from tests.conftest import data_dir
@@ -54,3 +54,11 @@ def test_requested_runs_are_fitted_side_by_side(spark, monkeypatch):
     specs = read_table(spark, base, "run_specs").where("model = 'logreg'")
     found = runs.run_spec_experiments(spark, specs, read_card_txns(spark, base), tempfile.mkdtemp(prefix="runs-") + "/results")
     assert sorted(r.run_id for r in found.collect()) == sorted(r.run_id for r in specs.collect())
+
+
+def test_folds_are_fitted_side_by_side(spark, monkeypatch):
+    base = data_dir("sf0.001")
+    monkeypatch.setattr(archive, "fit_and_score", first_two_meet(constant_scores))
+    rows = archive.cross_validate_models(spark, base).collect()
+    n = archive.experiment_rows(read_card_txns(spark, base, archive.ARCHIVE)).count()
+    assert {(r.model, r.n_tested, r.auc_mean) for r in rows} == {(m, n, 0.5) for m in archive.MODELS}
