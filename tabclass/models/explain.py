saved_model_importance: hold fewer scores in each task

Symptom: Tasks that count and order the scores hold so many at once that they spill to disk when the archive grows.
Evidence: Each row becomes 90 scores (3 models, 30 versions), each with two names beside it. With 101,056 archived rows the largest task of that stage held 237 MB; nothing spilled at this size.
Fix: A task makes about 500,000 scores however large the table is, and a score carries one number instead of the names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1614 -> 1377 s, shuffle 2.73 -> 2.62 GB, spill 0.83 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 79 -> 21 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 8084 -> 6369 s, shuffle 15.52 -> 15.31 GB, spill 6.26 -> 0.00 GB, read 7.28 -> 7.28 GB, longest task 124 -> 33 s, peak JVM execution memory of a task 1250 -> 638 MB; with hot keys, at 1 GB of input CPU 1603 -> 1255 s, shuffle 2.73 -> 2.62 GB, spill 0.83 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 79 -> 18 s, peak JVM execution memory of a task 738 -> 403 MB.

@@ -3,6 +3,8 @@ model's ranking as a whole."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tabclass.models.release import checked, model_probability
 from tabclass.runtime import run_dir, write_table
 
 UNMIXED = -1
+SCORES_PER_TASK = 500_000
 
 
 def alert_reasons(rows: DataFrame, intercept: float, weights: list[float], reasons: int = 3) -> DataFrame:
@@ -39,15 +42,18 @@ def alert_reasons(rows: DataFrame, intercept: float, weights: list[float], reaso
     )
 
 
-def with_mixed_features(rows: DataFrame) -> DataFrame:
+def with_mixed_features(rows: DataFrame, rows_per_task: int) -> DataFrame:
     """30 versions of every row: as it is (``mixed`` = -1), and for each feature one in which
-    this feature's value comes from the row with the next larger key (the last row takes the first one's)."""
+    this feature's value comes from the row with the next larger key (the last row takes the first one's).
+
+    A task makes the versions of about ``rows_per_task`` rows, however many rows there are."""
     ranked = with_rank(rows, [F.col(KEY)], "place")
     ranked = write_table(ranked, f"{run_dir(rows.sparkSession, 'importance')}/ranked")
-    n = F.lit(max(ranked.count(), 1))
-    following = ranked.select(F.pmod(F.col("place") - 1, n).alias("place"), *(F.col(f).alias(f"next_{f}") for f in FEATURES))
+    n = max(ranked.count(), 1)
+    following = ranked.select(F.pmod(F.col("place") - 1, F.lit(n)).alias("place"), *(F.col(f).alias(f"next_{f}") for f in FEATURES))
+    tasks = math.ceil(n / rows_per_task)
     versions = F.explode(F.sequence(F.lit(UNMIXED), F.lit(len(FEATURES) - 1))).alias("mixed")
-    both = ranked.join(following, "place").select("*", versions)
+    both = ranked.repartition(tasks, "place").join(following.repartition(tasks, "place"), "place").select("*", versions)
     return both.select(
         KEY, LABEL, "mixed", *(F.when(F.col("mixed") == i, F.col(f"next_{f}")).otherwise(F.col(f)).alias(f) for i, f in enumerate(FEATURES))
     )
@@ -63,21 +69,27 @@ def feature_importance(models: dict[str, DataFrame], clean: DataFrame, decimals:
     # One row for each model.
     names = [(r.model_id, r.kind) for r in checked(models).where("ok").orderBy("model_id", "kind").collect()]
     usable = [(m, k, p) for m, k in names if (p := model_probability(models, k, m)) is not None]
+    # A model's scores with one feature mixed, or none, are a case. Its number stands for all
+    # names, since the scores that are counted and ordered are many times the rows.
+    cases = len(FEATURES) + 1
     asked = spark.createDataFrame(
-        [(m, k, i, f) for m, k, _ in usable for i, f in enumerate(FEATURES)], "model_id string, kind string, mixed int, feature string"
+        [(m, k, f, i * cases + UNMIXED, i * cases + j) for i, (m, k, _) in enumerate(usable) for j, f in enumerate(FEATURES)],
+        "model_id string, kind string, feature string, whole int, case int",
     )
+    name = ["model_id", "kind", "feature"]
     if not usable:
-        return asked.selectExpr("model_id", "kind", "feature", "double(null) auc", "double(null) auc_mixed", "double(null) importance")
-    wide = with_mixed_features(clean).select("mixed", F.col(LABEL).alias("y"), *(p.alias(f"p{i}") for i, (*_, p) in enumerate(usable)))
+        return asked.selectExpr(*name, "double(null) auc", "double(null) auc_mixed", "double(null) importance")
+    versions = with_mixed_features(clean, math.ceil(SCORES_PER_TASK / (cases * len(usable))))
+    wide = versions.select("mixed", F.col(LABEL).alias("y"), *(p.alias(f"p{i}") for i, (*_, p) in enumerate(usable)))
+    # Whole numbers take fewer bytes in a shuffle than the same scores with decimals.
     scores = [
-        F.struct(F.lit(m).alias("model_id"), F.lit(k).alias("kind"), F.round(f"p{i}", decimals).alias("score"))
-        for i, (m, k, _) in enumerate(usable)
+        F.struct((F.lit(i * cases) + F.col("mixed")).alias("case"), F.rint(F.round(f"p{i}", decimals) * 10.0**decimals).alias("score"))
+        for i in range(len(usable))
     ]
-    name = ["model_id", "kind"]
-    aucs = ranking_auc(wide.select("mixed", "y", F.inline(F.array(*scores))), [*name, "mixed"])
+    aucs = ranking_auc(wide.select("y", F.inline(F.array(*scores))), ["case"])
     aucs = write_table(aucs, f"{run_dir(spark, 'importance')}/aucs")
-    whole = aucs.where(F.col("mixed") == UNMIXED).select(*name, F.col("ranking_auc").alias("auc"))
-    mixed = aucs.select(*name, "mixed", F.col("ranking_auc").alias("auc_mixed"))
-    return asked.join(whole, name, "left").join(mixed, [*name, "mixed"], "left").select(
-        *name, "feature", "auc", "auc_mixed", (F.col("auc") - F.col("auc_mixed")).alias("importance")
+    whole = aucs.select(F.col("case").alias("whole"), F.col("ranking_auc").alias("auc"))
+    mixed = aucs.select("case", F.col("ranking_auc").alias("auc_mixed"))
+    return asked.join(whole, "whole", "left").join(mixed, "case", "left").select(
+        *name, "auc", "auc_mixed", (F.col("auc") - F.col("auc_mixed")).alias("importance")
     )

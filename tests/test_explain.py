@@ -34,11 +34,15 @@ def models(spark):
     return {"layers": layers.unionByName(broken), "forest": read_table(spark, data_dir("sf0.001"), "forest_nodes")}, np.array(weights)
 
 
-def test_importance_equals_direct_mixing(models, clean):
+@pytest.mark.parametrize("odd_keys", [False, True])
+def test_importance_equals_direct_mixing(models, clean, odd_keys):
     tables, weights = models
+    if odd_keys:  # a row comes twice, and once more without a key
+        first = clean.orderBy(KEY).limit(1)
+        clean = clean.unionByName(first).unionByName(first.withColumn(KEY, F.lit(None).cast("long")))
     got = {(r.model_id, r.feature): r for r in explain.feature_importance(tables, clean).collect()}
     assert {m for m, _ in got} == {"linear", "rf-2026-02"} and len(got) == 2 * len(FEATURES)
-    rows = clean.toPandas().sort_values(KEY)
+    rows = clean.toPandas().sort_values(KEY, na_position="first")
     x, y = rows[FEATURES].to_numpy(float), rows[LABEL].to_numpy()
 
     def auc_of(values):
@@ -53,6 +57,13 @@ def test_importance_equals_direct_mixing(models, clean):
     assert len({r.auc for (m, _), r in got.items() if m == "rf-2026-02"}) == 1
 
 
+def test_versions_of_many_rows_are_made_in_many_tasks(spark):
+    rows = spark.range(3_000).select(F.col("id").alias(KEY), F.lit(0.0).alias(LABEL), *(F.rand(i).alias(f) for i, f in enumerate(FEATURES)))
+    by_task = explain.with_mixed_features(rows, 100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in by_task) == 30 * 3_000
+    assert max(r["count"] for r in by_task) < 2 * 30 * 100
+
+
 def test_importance_is_null_without_fraud_or_rows(models, clean):
     for rows in (clean.where("Class = 0"), clean.limit(0)):
         got = explain.feature_importance(models[0], rows).collect()
