@@ -260,11 +260,8 @@ def _roc_fn(nkeys: int):
     return curve
 
 
-def counts_above(df: DataFrame, keys=None, label: str = "y", score: str = "score") -> DataFrame:
-    """(keys, s, pos, neg, pos_from, neg_from, n_pos, n_neg) at every distinct score
-    ``s``: the positives and negatives with this score, with at least this score, and
-    in the whole group."""
-    keys = _keys(keys)
+def _stored_curve(df: DataFrame, keys: list[str], label: str, score: str) -> tuple[DataFrame, DataFrame]:
+    """The levels with their counts from the top of their part of the order, and each part's totals."""
     levels = score_levels(df, keys, label, score)
     counts = [T.StructField(c, T.LongType()) for c in ("pos", "neg", "ge_pos", "ge_neg")]
     schema = T.StructType(
@@ -276,7 +273,45 @@ def counts_above(df: DataFrame, keys=None, label: str = "y", score: str = "score
     # Written once: the level rows and the per-partition totals below must
     # come from the same pass, and the curve has one row per distinct score.
     curve = write_table(curve, f"{run_dir(df.sparkSession, 'roc_curve')}/levels")
-    totals = curve.where("is_total").select(*keys, "part", F.col("s").alias("lo"), "ge_pos", "ge_neg")
+    return curve.where(~F.col("is_total")), curve.where("is_total").select(*keys, "part", F.col("s").alias("lo"), "ge_pos", "ge_neg")
+
+
+def _with_part(df: DataFrame, keys: list[str], score: str) -> DataFrame:
+    """``df`` with ``part``: which of up to 512 stretches of its group's order a score lies in,
+    counted from the lowest. Equal scores share a part.
+
+    Parts hold about as many rows each. Their upper ends are found once and sorted, and a
+    score's part is the number of ends below it, found digit by digit to the base 8."""
+    group = keys or ["_all"]
+    known = df.where(F.col(score).isNotNull() & ~F.isnan(F.col(score)))
+    known = known if keys else known.withColumn("_all", F.lit(0))
+    ends = F.array_sort(F.array_distinct(F.percentile_approx(score, [i / 512 for i in range(1, 512)], 1_000)))
+    placed = join_small(known, known.groupBy(*group).agg(ends.alias("_ends")), group).withColumn("part", F.lit(0))
+    for step in (64, 8, 1):
+        below = [F.try_element_at("_ends", F.col("part") + i * step) < F.col(score) for i in range(1, 8)]
+        placed = placed.withColumn("part", F.col("part") + sum(F.when(b, step).otherwise(0) for b in below))
+    return placed
+
+
+def _curve(df: DataFrame, keys: list[str], label: str, score: str) -> tuple[DataFrame, DataFrame]:
+    """What ``_stored_curve`` returns, from parts that depend on the score alone, so that
+    nothing needs to be stored."""
+    part = [*keys, "part"]
+    levels = score_levels(_with_part(df, keys, score), part, label, score)
+    from_top = Window.partitionBy(*part).orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = levels.withColumns({f"ge_{c}": F.sum(c).over(from_top) for c in ("pos", "neg")})
+    return rows, levels.groupBy(*part).agg(F.min("s").alias("lo"), F.sum("pos").alias("ge_pos"), F.sum("neg").alias("ge_neg"))
+
+
+def counts_above(df: DataFrame, keys=None, label: str = "y", score: str = "score", store: bool = True) -> DataFrame:
+    """(keys, s, pos, neg, pos_from, neg_from, n_pos, n_neg) at every distinct score
+    ``s``: the positives and negatives with this score, with at least this score, and
+    in the whole group.
+
+    All levels are written once and read back. Without ``store``, ``df`` is read twice
+    instead, which is cheaper if its scores come from a table with many of them in a row."""
+    keys = _keys(keys)
+    curve, totals = (_stored_curve if store else _curve)(df, keys, label, score)
     above = Window.partitionBy(*keys).orderBy(F.col("lo").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     offsets = totals.select(
@@ -287,15 +322,16 @@ def counts_above(df: DataFrame, keys=None, label: str = "y", score: str = "score
         F.sum("ge_pos").over(whole).alias("n_pos"),
         F.sum("ge_neg").over(whole).alias("n_neg"),
     )
-    rows = curve.where(~F.col("is_total")).join(offsets, [*keys, "part"], "inner")
+    rows = curve.join(offsets, [*keys, "part"], "inner")
     reached = [(F.col(f"{c}_above") + F.col(f"ge_{c}")).alias(f"{c}_from") for c in ("pos", "neg")]
     return rows.select(*keys, "s", "pos", "neg", *reached, "n_pos", "n_neg")
 
 
-def roc_curve(df: DataFrame, keys=None, label: str = "y", score: str = "score") -> DataFrame:
+def roc_curve(df: DataFrame, keys=None, label: str = "y", score: str = "score", store: bool = True) -> DataFrame:
     """(keys, threshold, tpr, fpr) at every distinct score: the shares of
-    positives and negatives scoring at or above the threshold."""
-    return counts_above(df, keys, label, score).select(
+    positives and negatives scoring at or above the threshold. ``store`` is that of
+    ``counts_above``."""
+    return counts_above(df, keys, label, score, store).select(
         *_keys(keys),
         F.col("s").alias("threshold"),
         F.try_divide(F.col("pos_from").cast("double"), F.col("n_pos")).alias("tpr"),

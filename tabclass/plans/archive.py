@@ -123,11 +123,12 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = {s: materialize(dedupe_txns(read_card_txns(spark, base_dir, t).select(KEY, *FEATURES))) for s, t in sides.items()}
     values = union([
         table.select(F.lit(float(side == "archive")).alias("y"), F.inline(F.array(*(
-            F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES
+            F.struct(F.lit(i).alias("place"), F.col(f).alias("value")) for i, f in enumerate(FEATURES, 1)
         )))).where(is_finite(F.col("value")))
         for side, table in rows.items()
     ])
-    gaps = roc_curve(values, ["feature"], "y", "value").groupBy("feature").agg(F.max(F.abs(F.col("tpr") - F.col("fpr"))).alias("ks"))
+    gaps = roc_curve(values, ["place"], "y", "value", store=False).groupBy("place").agg(F.max(F.abs(F.col("tpr") - F.col("fpr"))).alias("ks"))
+    gaps = gaps.select(F.element_at(F.lit(FEATURES), F.col("place")).alias("feature"), "ks")
     counts = _usable_counts(rows["archive"], "archive").join(_usable_counts(rows["feed"], "feed"), "feature")
     limit = KS_LIMIT * F.sqrt(F.try_divide(F.lit(1.0), "n_archive") + F.try_divide(F.lit(1.0), "n_feed"))
     return counts.join(gaps, "feature", "left").select(

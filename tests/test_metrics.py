@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import itertools
+import math
 import random
 
 import pytest
@@ -103,3 +105,29 @@ def test_log_loss_clips(spark):
     rows = [(0.0, 1.0), (1.0, 0.0)]
     ll = metrics.binary_cross_entropy(frame(spark, rows)).first().log_loss
     assert ll == pytest.approx(-__import__("math").log(1e-7), rel=1e-6)
+
+
+@pytest.mark.parametrize("store", [True, False])
+@pytest.mark.parametrize("keys", [["g"], None])
+def test_counts_above_equal_direct_counts(spark, monkeypatch, keys, store):
+    def refuse(*_):
+        raise AssertionError("scores were written")
+
+    if not store:
+        monkeypatch.setattr(metrics, "write_table", refuse)
+    rng = random.Random(3)
+    odd = [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
+    rows = [(g, float(rng.random() < 0.3), rng.choice([rng.random(), 0.5, rng.choice(odd)])) for g in "aaab" for _ in range(2_000)]
+    rows += [("c", 1.0, 0.25), ("c", 1.0, 0.25), ("c", 2.0, 0.75), ("d", 0.0, None)]
+    if keys:
+        rows += [(None, 1.0, 0.5)]  # rows without a key have no group
+    got = metrics.counts_above(spark.createDataFrame(rows, "g string, y double, score double"), keys, store=store).collect()
+    want = {}
+    for group in ("a", "b", "c", "d") if keys else [None]:
+        known = [(y, s) for g, y, s in rows if s is not None and not math.isnan(s) and (g == group or not keys)]
+        pos, neg = (sorted(s for y, s in known if y == label) for label in (1.0, 0.0))
+        for s in {s for _, s in known}:
+            at_least = [len(side) - bisect.bisect_left(side, s) for side in (pos, neg)]
+            want[group, s] = (pos.count(s), neg.count(s), *at_least, len(pos), len(neg))
+    assert len(got) == len(want)
+    assert {(r.g if keys else None, r.s): (r.pos, r.neg, r.pos_from, r.neg_from, r.n_pos, r.n_neg) for r in got} == want
